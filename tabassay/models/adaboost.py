@@ -100,7 +100,8 @@ def fit_adaboost_classifier(examples: Examples, n_trees: int = 100) -> Model:
 def fit_adaboost_regressor(examples: Examples, n_trees: int = 100, depth: int = 3) -> Model:
     """Boost trees by lowering the weight of well-predicted rows, and predict with their weighted median.
 
-    Boosting ends early once a tree's weighted error reaches half of its largest (Drucker, 1997).
+    Boosting ends early once a tree's weighted error reaches half of its largest (Drucker, 1997). A few wild labels
+    can take over nearly all weight before that, so only as many leading trees are kept as fit the training rows best.
     """
     edges = _bin_edges(examples)
     trees, says = [], []
@@ -130,14 +131,17 @@ def fit_adaboost_regressor(examples: Examples, n_trees: int = 100, depth: int =
             says.append(np.log((1 - loss) / loss))
             rows.reweight(partial(factors, tree, loss / (1 - loss), largest, weight / examples.size))
 
-    def weighted_median(features: np.ndarray) -> np.ndarray:
-        bins, rows_here = _to_bins(features, edges), np.arange(len(features))
-        predictions = np.column_stack([tree.predict(bins) for tree in trees])
+    def weighted_median(count: int, features: np.ndarray) -> np.ndarray:
+        bins = _to_bins(features, edges)
+        predictions = np.column_stack([tree.predict(bins) for tree in trees[:count]])
         order = np.argsort(predictions, axis=1, kind="stable")
-        middle = (np.cumsum(np.array(says)[order], axis=1) >= sum(says) / 2).argmax(axis=1)
-        return predictions[rows_here, order[rows_here, middle]]
+        middle = (np.cumsum(np.array(says)[order], axis=1) >= sum(says[:count]) / 2).argmax(axis=1)
+        return np.take_along_axis(predictions, order, axis=1)[np.arange(len(features)), middle]
 
-    return lambda frame: frame.withColumn("prediction", matrix_udf(weighted_median, "double"))
+    counts = np.unique(np.geomspace(1, len(trees), 12).round().astype(int))
+    misfits = examples.blocks.reduce(lambda _, x, y: [np.sum((weighted_median(count, x) - y) ** 2) for count in counts])
+    predict = partial(weighted_median, counts[np.argmin(misfits)])
+    return lambda frame: frame.withColumn("prediction", matrix_udf(predict, "double"))
 
 
 def _bin_edges(examples: Examples) -> np.ndarray:

@@ -16,8 +16,8 @@ from tabassay.models.linear import LinearModel, OneAgainstRest, fit_ridge, fit_r
 from tabassay.models.moments import solve_symmetric
 
 MAX_PASSES = 100
-# Corners of a loss are rounded off over these widths in turn, each fit starting from the one before.
-SMOOTHING_WIDTHS = (1.0, 0.1, 0.01, 0.002)
+# The corner of a loss is rounded off, in the end over this share of the margin or of an ordinary error.
+FINAL_SMOOTHING = 0.002
 
 # Takes the parameters, a block's centred features with a last column of ones, and its labels.
 Loss = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[float, np.ndarray, np.ndarray]]
@@ -53,8 +53,13 @@ def fit_huber(examples: Examples, epsilon: float = 1.35, alpha: float = 1e-4) ->
 def fit_linear_svr(examples: Examples) -> LinearModel:
     """Minimise the summed absolute error plus half the squared slopes."""
     start = fit_ridge(examples)
-    typical_error = np.sqrt(squared_error(examples.moments, start.slopes) / examples.size)
-    return fit_cornered(examples, start, lambda labels: (labels, -1.0, 1.0), typical_error) if typical_error else start
+    start_error = np.sqrt(squared_error(examples.moments, start.slopes) / examples.size)
+    if not start_error:
+        return start
+    # Wild labels inflate the starting error, but not the labels' median deviation.
+    _, drawn = examples.draw(1000)
+    ordinary_error = min(start_error, np.median(np.abs(drawn - np.median(drawn))) or start_error)
+    return fit_cornered(examples, start, lambda labels: (labels, -1.0, 1.0), start_error, FINAL_SMOOTHING * ordinary_error)
 
 
 def fit_linear_svc(examples: Examples) -> OneAgainstRest:
@@ -73,11 +78,13 @@ def fit_linear_svc(examples: Examples) -> OneAgainstRest:
 
 
 def fit_cornered(
-    examples: Examples, start: LinearModel, shape: Callable[[np.ndarray], tuple], unit: float = 1.0
+    examples: Examples, start: LinearModel, shape: Callable[[np.ndarray], tuple], widest: float = 1.0,
+    narrowest: float = FINAL_SMOOTHING,
 ) -> LinearModel:
     """Minimise a loss of two straight pieces, plus half the squared slopes.
 
-    `shape` maps labels to each row's target and to the slopes of its loss for errors below and above 0.
+    `shape` maps labels to each row's target and to the slopes of its loss for errors below and above 0. The corner is
+    rounded off over ever smaller widths, each fit starting from the one before.
     """
 
     def loss(width, parameters, design, labels):
@@ -88,8 +95,8 @@ def fit_cornered(
         return pull @ (errors - width * pull / 2), -pull @ design, curved.T @ curved / width
 
     parameters = _parameters(examples, start)
-    for width in SMOOTHING_WIDTHS:
-        parameters = minimize(examples, partial(loss, width * unit), parameters, 1.0, tolerance=width / 1000)
+    for width in np.geomspace(widest, narrowest, 2 + int(np.log10(widest / narrowest))):
+        parameters = minimize(examples, partial(loss, width), parameters, 1.0, tolerance=width / widest / 1000)
     return _plane(examples, parameters)
 
 

@@ -23,6 +23,8 @@ MAX_FOREST_DEPTH = 12
 MIN_LEAF_ROWS = 5
 # Candidate cuts per feature. Forests have thousands of times more nodes to search than boosted trees have.
 FOREST_BINS, FINE_BINS = 48, 128
+# Boosting runs hundreds of short jobs, so smaller tasks would spend their time on being scheduled.
+LEAST_BOOSTED_ROWS_PER_TASK = 25_000
 
 _VECTOR = "_vector"
 
@@ -90,12 +92,13 @@ def fit_extra_trees(examples: Examples) -> SparkModel:
 def fit_boosting(examples: Examples, depth: int = 3, rate: float = 0.1, n_trees: int = N_TREES) -> Model:
     """Gradient-boosted trees. More than two classes are boosted one against the rest, side by side."""
     settings = {"maxIter": n_trees, **_tree_settings(examples, depth, FINE_BINS, leaf_rows=4 * MIN_LEAF_ROWS)}
+    vectors = _vectors(examples).coalesce(math.ceil(examples.size / LEAST_BOOSTED_ROWS_PER_TASK))
     if not examples.classes:
         # Spark fits each tree to twice the residuals.
-        return SparkModel(GBTRegressor(stepSize=rate / 2, **settings).fit(_vectors(examples)))
+        return SparkModel(GBTRegressor(stepSize=rate / 2, **settings).fit(vectors))
 
     def fit_class(code: int) -> SparkModel:
-        binary = _vectors(examples).withColumn("label", F.expr(f"double(label = {code})"))
+        binary = vectors.withColumn("label", F.expr(f"double(label = {code})"))
         return SparkModel(GBTClassifier(stepSize=rate, **settings).fit(binary))
 
     if len(examples.classes) == 2:

@@ -4,9 +4,14 @@ They double as worked examples of the library. Where plain SQL can state a resul
 dialect, and the tests compare the two.
 """
 
+import re
 from importlib.resources import files
 
 
 def equivalent_sql(name: str) -> str:
-    """DuckDB SQL that computes the same rows as the query `name`, over views named like the tables."""
-    return files(__name__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    """DuckDB SQL that computes the same rows as the query `name`, over views named like the tables.
+
+    In a file, ${other} stands for the text of other.sql.
+    """
+    text = files(__name__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\$\{(\w+)\}", lambda match: equivalent_sql(match[1]), text)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tabassay.models import adaboost, convex, generative, linear, online, robust, spark_ml
 from tabassay.models.examples import Examples, Learner, Model, with_scores
+from tabassay.models.kernels import cubic, fit_with_kernel
 from tabassay.models.nearest import fit_neighbors
 from tabassay.models.neural import fit_network
 
@@ -61,6 +62,20 @@ CLASSIFIERS: Mapping[str, Learner] = {
     "nearest_centroid": generative.fit_nearest_centroid,
 }
 
+# Kernel models cost many times more per row, so benchmarks include them only when asked to. The posterior mean of a
+# Gaussian process is kernel ridge regression, and its posterior mode for classes is kernel logistic regression.
+KERNEL_REGRESSORS: Mapping[str, Learner] = {
+    "svr_rbf": partial(fit_with_kernel, learner=convex.fit_linear_svr),
+    "svr_poly": partial(fit_with_kernel, learner=convex.fit_linear_svr, kernel=cubic),
+    "gaussian_process": partial(fit_with_kernel, learner=linear.fit_bayesian),
+}
+
+KERNEL_CLASSIFIERS: Mapping[str, Learner] = {
+    "svc_rbf": partial(fit_with_kernel, learner=convex.fit_linear_svc),
+    "svc_poly": partial(fit_with_kernel, learner=convex.fit_linear_svc, kernel=cubic),
+    "gaussian_process": partial(fit_with_kernel, learner=spark_ml.fit_logistic),
+}
+
 
 def suitable_learners(examples: Examples) -> dict[str, Learner]:
     if examples.classes is not None:

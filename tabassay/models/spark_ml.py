@@ -47,11 +47,10 @@ class SparkModel:
         return with_scores(predicted.select(*frame.columns, "probability"), vector_to_array("probability")).drop("probability")
 
 
-def fit_logistic(examples: Examples, c: float = 1.0) -> SparkModel:
+def fit_logistic(examples: Examples, c: float = 1.0, tolerance: float = 1e-7) -> SparkModel:
     """Minimise the summed log loss plus the squared slopes over 2c."""
     estimator = LogisticRegression(
-        featuresCol=_VECTOR, regParam=1 / (c * examples.size), standardization=False, maxIter=2000,
-        tol=1e-14 if len(examples.classes) == 2 else 1e-7,
+        featuresCol=_VECTOR, regParam=1 / (c * examples.size), standardization=False, maxIter=2000, tol=tolerance
     )
     return SparkModel(estimator.fit(_vectors(examples)))
 
@@ -68,10 +67,10 @@ def fit_forest(
 ) -> SparkModel:
     """A random forest. Each node tries the root of the number of features for classes, and half of them for values.
 
-    By default trees get one level deeper whenever the rows quadruple.
+    By default trees get one level deeper for every eightfold of rows.
     """
     kind = RandomForestClassifier if examples.classes else RandomForestRegressor
-    depth = depth or min(MAX_FOREST_DEPTH, 2 + int(math.log(examples.size, 4)))
+    depth = depth or min(MAX_FOREST_DEPTH, 4 + int(math.log(examples.size, 8)))
     estimator = kind(
         numTrees=n_trees, bootstrap=resample, **_tree_settings(examples, depth, FOREST_BINS),
         featureSubsetStrategy=feature_share or ("sqrt" if examples.classes else "0.5"),

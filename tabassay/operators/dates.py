@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabassay.functions.frames import aggregate
+from tabassay.functions.frames import aggregate, with_columns
 from tabassay.functions.ordered import SLICE, sorted_slices
 from tabassay.functions.sql import has_type, literal, quoted
 
@@ -40,10 +40,10 @@ def useful_parts(frame: DataFrame, columns: Sequence[str]) -> dict[str, list[str
 
 def split_dates(frame: DataFrame, parts: dict[str, list[str]]) -> DataFrame:
     """Replace each datetime column c by the integer columns c_PART."""
-    return frame.selectExpr(
+    return with_columns(frame, {name: as_timestamp(frame, name) for name in parts}).selectExpr(
         *(quoted(name) for name in frame.columns if name not in parts),
         *(
-            f"{_PARTS[part].format(as_timestamp(frame, name))} AS {quoted(f'{name}_{part}')}"
+            f"{_PARTS[part].format(quoted(name))} AS {quoted(f'{name}_{part}')}"
             for name, wanted in parts.items()
             for part in wanted
         ),

@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabassay.anomalies.boundary import boundary_distances
 from tabassay.anomalies.envelope import robust_distances
 from tabassay.anomalies.isolation import isolation_scores
 from tabassay.anomalies.local_density import NEIGHBOR_COUNTS, local_outlier_factors
@@ -49,3 +50,9 @@ def elliptic_envelope(spark: SparkSession, sf_dir: str) -> DataFrame:
     except SingularCovariance as reason:
         log.warning("no envelope: %s", reason)
         return small_table(spark, [], "check_id long, in_support boolean, distance double, is_anomaly boolean")
+
+
+def one_class_boundary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each check lies beyond a smooth boundary that a one-class support vector machine draws around 95%."""
+    with engine_points(spark, sf_dir) as points:
+        return boundary_distances(points).withColumnRenamed("row_id", "check_id")

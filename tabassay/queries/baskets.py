@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabassay.operators import transactions
-from tabassay.operators.itemsets import apriori, association_rules
+from tabassay.operators.itemsets import apriori, association_rules, fp_growth
 from tabassay.operators.roles import infer_roles
 from tabassay.plans.association import mine_rules
 from tabassay.queries.inputs import ENGINE_MEASURES
 from tabassay.sources.outputs import OutputFolder
-from tabassay.sources.tables import read_table
+from tabassay.sources.tables import read_table, spread
 
 
 def association_rules_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rules among the categories of shipments. Itemsets, rules and a summary are saved."""
-    shipments = read_table(spark, sf_dir, "shipments")
+    shipments = spread(read_table(spark, sf_dir, "shipments"))
     outputs = OutputFolder.for_job(spark, "association_rules_report")
     return mine_rules(shipments, infer_roles(shipments, "shipment_id"), outputs)
 
@@ -31,3 +31,9 @@ def quartile_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def basket_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sets of products that are often bought together at the counter."""
     return apriori(transactions.from_lines(read_table(spark, sf_dir, "basket_lines"), "basket_id", "product")).table()
+
+
+def basket_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which purchases at the counter lead to which others, from itemsets mined by FP-growth."""
+    baskets = transactions.from_lines(read_table(spark, sf_dir, "basket_lines"), "basket_id", "product")
+    return association_rules(fp_growth(baskets))

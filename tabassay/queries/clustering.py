@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabassay.clustering.agglomerative import merged_labels
 from tabassay.clustering.density import dbscan, stable_clusters
 from tabassay.clustering.hierarchy import fit_hierarchy
-from tabassay.clustering.kmeans import assign, fit_kmeans, fit_mini_batch
+from tabassay.clustering.kmeans import Centers, assign, fit_kmeans, fit_mini_batch
+from tabassay.clustering.mean_shift import find_peaks
 from tabassay.clustering.mixture import fit_mixtures
 from tabassay.clustering.projection import with_projection
 from tabassay.clustering.quality import judge_column
@@ -79,6 +81,20 @@ def hierarchical_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
         return fit_hierarchy(points).describe(points.frame).withColumnRenamed("row_id", "check_id")
 
 
+def agglomerative_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Five clusters merged bottom-up by Ward, complete and average linkage."""
+    with engine_points(spark, sf_dir) as points:
+        return merged_labels(points, N_CLUSTERS).withColumnRenamed("row_id", "check_id")
+
+
+def mean_shift_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One cluster per peak of the checks' density, with every check's distance from its peak."""
+    with engine_points(spark, sf_dir) as points:
+        if not points.size:
+            return small_table(spark, [], "check_id long, cluster_no int, distance double")
+        return assign(points, Centers(find_peaks(points))).withColumnRenamed("row_id", "check_id")
+
+
 def cluster_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well the van types separate the checks."""
     return judge_column(read_table(spark, sf_dir, "engine_checks"), "check_id", ENGINE_MEASURES, "van_type")

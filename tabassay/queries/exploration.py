@@ -14,12 +14,12 @@ from tabassay.plans.exploration import explore
 from tabassay.plans.features import analyze_features
 from tabassay.queries.inputs import BATTERY_FEATURES
 from tabassay.sources.outputs import OutputFolder
-from tabassay.sources.tables import read_table
+from tabassay.sources.tables import read_table, spread
 
 
 def eda_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The statistical summary of shipments. Distributions, correlations and a study of the charge are saved."""
-    shipments = read_table(spark, sf_dir, "shipments")
+    shipments = spread(read_table(spark, sf_dir, "shipments"))
     return explore(shipments, infer_roles(shipments, "shipment_id"), OutputFolder.for_job(spark, "eda_report"), "charge")
 
 
@@ -30,13 +30,13 @@ def target_class_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def target_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The charge within each value of the shipments' low-cardinality columns."""
-    shipments = read_table(spark, sf_dir, "shipments")
+    shipments = spread(read_table(spark, sf_dir, "shipments"))
     return target_per_category(shipments, group_columns(infer_roles(shipments, "shipment_id"), "charge"), "charge")
 
 
 def class_crosstab(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The shares of the outcomes within each value of the shipments' low-cardinality columns."""
-    shipments = read_table(spark, sf_dir, "shipments")
+    shipments = spread(read_table(spark, sf_dir, "shipments"))
     return class_shares(shipments, group_columns(infer_roles(shipments, "shipment_id"), "outcome"), "outcome")
 
 

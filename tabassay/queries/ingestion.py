@@ -10,7 +10,7 @@ from tabassay.plans.ingest import ingest_layout, report_uploads
 from tabassay.plans.metadata import describe_table
 from tabassay.sources.csv_text import infer_schemas, parse_uploads
 from tabassay.sources.outputs import OutputFolder
-from tabassay.sources.tables import read_table
+from tabassay.sources.tables import read_table, spread
 
 # The columns of the scanners' exports, and their kinds.
 SCAN_COLUMNS = {
@@ -60,14 +60,14 @@ def merge_chain(spark: SparkSession, sf_dir: str) -> DataFrame:
 def metadata_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An exact profile of every column of shipments merged with accounts."""
     outputs = OutputFolder.for_job(spark, "metadata_report")
-    merged = merge(read_table(spark, sf_dir, "shipments"), read_table(spark, sf_dir, "accounts"))
+    merged = merge(spread(read_table(spark, sf_dir, "shipments")), read_table(spark, sf_dir, "accounts"))
     working = outputs.save_parquet("working_table", merged)
     return describe_table(working, infer_roles(working, "shipment_id"), outputs)
 
 
 def column_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each shipment column's role, and what kind of target it would make."""
-    facts = infer_roles(read_table(spark, sf_dir, "shipments"), "shipment_id", exact_counts=True)
+    facts = infer_roles(spread(read_table(spark, sf_dir, "shipments")), "shipment_id", exact_counts=True)
     return small_table(
         spark,
         [

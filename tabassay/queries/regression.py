@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabassay.functions.frames import aggregate, small_table
 from tabassay.functions.sql import literal
 from tabassay.models import linear, robust, spark_ml
-from tabassay.models.catalog import REGRESSORS
+from tabassay.models.catalog import KERNEL_REGRESSORS, REGRESSORS
 from tabassay.models.examples import Learner
 from tabassay.models.nearest import mean_label, with_neighbors
 from tabassay.queries.inputs import capacity_dataset, charge_dataset, fit_all, predictions_by_model, predictions_side_by_side
@@ -19,12 +19,12 @@ SPARSE_MIXES = {"lasso": 1.0, "elastic_net": 0.5}
 
 def linear_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Least squares and three strengths of ridge penalty, all from one pass over the training rows."""
-    return charges(spark, sf_dir, "linear", "ridge", "sgd", "tweedie")
+    return _charges(spark, sf_dir, "linear", "ridge", "sgd", "tweedie")
 
 
 def polynomial_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A second-degree polynomial with all interactions."""
-    return charges(spark, sf_dir, "polynomial").drop("model")
+    return _charges(spark, sf_dir, "polynomial").drop("model")
 
 
 def huber_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -48,27 +48,32 @@ def ransac_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def theil_sen_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The spatial median of the planes through many small sets of shipments."""
-    return charges(spark, sf_dir, theil_sen=robust.fit_theil_sen).drop("model")
+    return _charges(spark, sf_dir, theil_sen=robust.fit_theil_sen).drop("model")
 
 
 def tree_regressors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One regression tree and three kinds of forest."""
-    return charges(spark, sf_dir, "decision_tree", "random_forest", "bagging", "extra_trees")
+    return _charges(spark, sf_dir, "decision_tree", "random_forest", "bagging", "extra_trees")
 
 
 def boosted_regressors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gradient-boosted trees, shallow and deep."""
-    return charges(spark, sf_dir, "gradient_boosting", deep_boosting=spark_ml.fit_deep_boosting)
+    return _charges(spark, sf_dir, "gradient_boosting", deep_boosting=spark_ml.fit_deep_boosting)
 
 
 def adaboost_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The weighted median of shallow trees that each attend to the shipments predicted worst so far."""
-    return charges(spark, sf_dir, "adaboost").drop("model")
+    return _charges(spark, sf_dir, "adaboost").drop("model")
 
 
 def neural_regressor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A network with hidden layers of 100 and 50 units."""
-    return charges(spark, sf_dir, "mlp").drop("model")
+    return _charges(spark, sf_dir, "mlp").drop("model")
+
+
+def kernel_regressors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Support vector regression with a radial and a cubic kernel, and a Gaussian process."""
+    return _charges(spark, sf_dir, **KERNEL_REGRESSORS)
 
 
 def knn_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -102,7 +107,7 @@ def bayesian_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predicted.selectExpr("row_id AS test_id", "actual", *learners)
 
 
-def charges(spark: SparkSession, sf_dir: str, *names: str, **others: Learner) -> DataFrame:
+def _charges(spark: SparkSession, sf_dir: str, *names: str, **others: Learner) -> DataFrame:
     """The actual and predicted charge of every held-out shipment, by catalogue models and by `others`."""
     predicted = predictions_by_model(charge_dataset(spark, sf_dir), {name: REGRESSORS[name] for name in names} | others)
     return predicted.selectExpr("row_id AS shipment_id", "model", "actual", "prediction")

@@ -1,7 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
-import threading
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +12,13 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Wide tables make generated methods too long for the JVM to compile. Spark then splits them instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Both shorten the fixed cost of a job, which iterative fits pay hundreds of times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.python.unix.domain.socket.enabled": "true",
 }
 
-_folder_lock = threading.Lock()
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Any other session works as well."""
@@ -33,13 +32,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out, because a temporary folder is invisible to other machines.
     """
     context = spark.sparkContext
-    with _folder_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not folder and not context.master.startswith("local"):
-                raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tabassay-"))
-        return context.getCheckpointDir()
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not folder and not context.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tabassay-"))
+    return context.getCheckpointDir()
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabassay.functions.concurrent import attempt_all, successes
 from tabassay.functions.frames import aggregate, cells, with_columns
 from tabassay.functions.sql import quoted
+from tabassay.session import materialize
 from tabassay.sources.csv_text import SQL_TYPES, inferred_type, unless_missing
 
 _SURPLUS = "_surplus_field"
@@ -23,6 +24,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Prepare a table for many passes. One that lies in a few small files is copied into a partition per core.
+
+    A Parquet row group or a CSV file with quoted line breaks cannot be split, so every pass would otherwise run on
+    one core. Tables that already give all cores work are returned as they are.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if len(table.inputFiles()) >= cores or table.rdd.getNumPartitions() > cores:
+        return table
+    return materialize(table.repartition(cores))
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
     """The same table as a stream of its files. The braces make a glob, which matches a file as well as a folder."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)

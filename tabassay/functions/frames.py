@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabassay.functions.sql import literal, quoted
+from tabassay.functions.sql import array_of, quoted, text_array
 
 
 def cells(
@@ -20,15 +20,12 @@ def cells(
     The result has the `keep` expressions, the column's `position` in `columns`, its `column_name`, and one column
     per field. A field maps the frame and a column name to SQL text of the same type for all columns.
     """
-    names = ", ".join(["position", "column_name", *fields])
-    if not columns:
-        nulls = ", ".join(["0", "''", *["NULL"] * len(fields)])
-        return frame.selectExpr(*keep, f"stack(1, {nulls}) AS ({names})").where("false")
-    entries = [
-        ", ".join([str(position), literal(name), *(field(frame, name) for field in fields.values())])
-        for position, name in enumerate(columns)
-    ]
-    return frame.selectExpr(*keep, f"stack({len(columns)}, {', '.join(entries)}) AS ({names})")
+    arrays = (f"{array_of(field(frame, name) for name in columns)} AS {alias}" for alias, field in fields.items())
+    rows = frame.selectExpr(*keep, *arrays)
+    return rows.selectExpr("*", f"posexplode({text_array(columns)}) AS (position, column_name)").selectExpr(
+        *map(quoted, rows.columns[: len(keep)]), "position", "column_name",
+        *(f"{alias}[position] AS {alias}" for alias in fields),
+    )
 
 
 def with_columns(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:

@@ -49,12 +49,16 @@ def product(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def squared_distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Squared distances between two small sets of points, fast and right up to rounding."""
-    squares = first @ (-2 * second.T)
-    squares += np.einsum("ij,ij->i", first, first)[:, None]
-    squares += np.einsum("ij,ij->i", second, second)
+    left = np.column_stack([first, np.einsum("ij,ij->i", first, first), np.ones(len(first))])
+    squares = left @ np.vstack([-2 * second.T, np.ones(len(second)), np.einsum("ij,ij->i", second, second)])
     return np.maximum(squares, 0, out=squares)
 
 
+def true_cells(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same as `np.nonzero` for a matrix, several times faster."""
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])
+
+
 def chunks(length: int, size: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, length, size))
 

@@ -37,6 +37,11 @@ def literal_array(values: Iterable) -> str:
     return array_of(map(literal, values))
 
 
+def text_array(values: Iterable) -> str:
+    """A literal array of text, which keeps its type when it is empty."""
+    return f"CAST({literal_array(values)} AS array<string>)"
+
+
 def sum_of(expressions: Iterable[str]) -> str:
     """A sum nested as a balanced tree, so that thousands of terms do not make a deep plan."""
     terms = list(expressions)

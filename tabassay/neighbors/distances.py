@@ -7,7 +7,7 @@ scaled up to all of them.
 
 import numpy as np
 
-from tabassay.functions.matrices import chunks, positions_by_value, squared_distances
+from tabassay.functions.matrices import chunks, positions_by_value, squared_distances, true_cells
 from tabassay.neighbors.cells import SLACK, CellTree
 
 # A tile is cut again into patches of this size, which are compared with this many visitors at a time.
@@ -82,7 +82,7 @@ def _shortlist(squares: np.ndarray, error: np.ndarray, radii: np.ndarray, k: int
         kth = np.partition(squares[crowded], k - 1, axis=1)[:, k - 1]
         limits[crowded] = np.minimum(limits[crowded], kth + error[crowded])
     loose = np.minimum(limits * (1 + SLACK) + error, np.finfo(float).max)
-    return np.nonzero(squares <= loose[:, None]), np.sqrt(limits)
+    return true_cells(squares <= loose[:, None]), np.sqrt(limits)
 
 
 def _best_per_visitor(visitor: np.ndarray, resident: np.ndarray, distance: np.ndarray, k: int) -> list[np.ndarray]:

@@ -1,10 +1,11 @@
-"""Bringing the residents of each cell together with its visitors, in tasks of bounded size."""
+"""Bringing the residents of each cell together with its visitors, in tasks of even and bounded size."""
 
 import math
 from collections.abc import Callable, Mapping
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tabassay.functions.frames import small_table, task_count
@@ -22,12 +23,9 @@ def count_by_cell(rows: DataFrame) -> dict[int, int]:
 def apply_in_tiles(
     residents: DataFrame, population: Mapping[int, int], work: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Call `work` on the residents of each cell, or on parts of them if the cell is crowded."""
-    spark = residents.sparkSession
-    parts = small_table(spark, [(cell, _parts(size)) for cell, size in population.items()], "cell long, parts int")
-    placed = residents.join(F.broadcast(parts), "cell").selectExpr("*", "pmod(xxhash64(row_id, 'tile'), parts) AS part")
-    partitions = task_count(spark, sum(population.values()), LEAST_ROWS_PER_TASK, ROWS_PER_TILE)
-    return placed.repartition(partitions, "cell", "part").groupBy("cell", "part").applyInArrow(lambda tile: work(tile), schema)
+    """Call `work` on the residents of each `cell`, or on parts of them if the cell is crowded."""
+    grid = _Grid(residents.sparkSession, dict.fromkeys(population, 1), population)
+    return grid.tiled(residents, "resident", "visitor").applyInArrow(lambda tile: work(tile), schema)
 
 
 def meet_in_tiles(
@@ -39,24 +37,38 @@ def meet_in_tiles(
     Both frames have `cell` and `row_id`. A crowded side is split by a hash of the id, and the other side is copied
     to each part, so neither a dense spot nor a pile of equal visitors lands in one task.
     """
-    spark = visitors.sparkSession
     visits = {cell: count for cell, count in count_by_cell(visitors).items() if cell in population}
-    grids = [(cell, _parts(visits[cell]), _parts(population[cell])) for cell in visits]
-    grid = F.broadcast(small_table(spark, grids, "cell long, visitor_parts int, resident_parts int"))
-    rows = sum(visits[cell] * down + population[cell] * across for cell, across, down in grids)
-    partitions = task_count(spark, rows, LEAST_ROWS_PER_TASK, ROWS_PER_TILE)
+    grid = _Grid(visitors.sparkSession, visits, population)
+    meetings = grid.tiled(visitors, "visitor", "resident").cogroup(grid.tiled(residents, "resident", "visitor"))
+    return meetings.applyInArrow(work, schema)
 
-    def tiled(side: DataFrame, own: str, other: str):
-        placed = side.join(grid, "cell").selectExpr(
-            *(f"{name} AS {name}" for name in side.columns),
-            f"int(pmod(xxhash64(row_id, 'tile'), {own}_parts)) AS {own}_part",
-            f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
-        )
-        keys = ["cell", "visitor_part", "resident_part"]
-        return placed.repartition(partitions, *keys).groupBy(*keys)
 
-    return tiled(visitors, "visitor", "resident").cogroup(tiled(residents, "resident", "visitor")).applyInArrow(work, schema)
+class _Grid:
+    """Numbers the tiles of all cells, busiest first, and deals them out to the partitions in turn."""
 
+    def __init__(self, spark: SparkSession, visits: Mapping[int, int], population: Mapping[int, int]):
+        core_share = 1.5 * sum(visits.values()) / spark.sparkContext.defaultParallelism
+        visitors_per_tile = min(ROWS_PER_TILE, max(LEAST_ROWS_PER_TASK, core_share))
+        shapes = [
+            (cell, math.ceil(visits[cell] / visitors_per_tile), math.ceil(population[cell] / ROWS_PER_TILE))
+            for cell in sorted(visits, key=lambda cell: (-visits[cell], -population[cell], cell))
+        ]
+        first_tiles = accumulate((across * down for _, across, down in shapes), initial=0)
+        self.table = small_table(
+            spark, [(*shape, first) for shape, first in zip(shapes, first_tiles)],
+            "cell long, visitor_parts int, resident_parts int, first_tile int",
+        )
+        rows = sum(visits[cell] * down + population[cell] * across for cell, across, down in shapes)
+        self.partitions = task_count(spark, rows, LEAST_ROWS_PER_TASK, ROWS_PER_TILE)
 
-def _parts(rows: int) -> int:
-    return math.ceil(rows / ROWS_PER_TILE)
+    def tiled(self, side: DataFrame, own: str, other: str) -> GroupedData:
+        parts = side.join(F.broadcast(self.table), "cell").selectExpr(
+            "*", f"int(pmod(xxhash64(row_id, 'tile'), {own}_parts)) AS {own}_part",
+            f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
+        )
+        # Fresh aliases keep the two sides apart when both come from the same frame.
+        placed = parts.selectExpr(
+            *(f"{name} AS {name}" for name in side.columns),
+            "first_tile + visitor_part * resident_parts + resident_part AS tile",
+        )
+        return placed.repartitionById(self.partitions, "tile").groupBy("tile")

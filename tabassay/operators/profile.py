@@ -1,16 +1,16 @@
 """Per-column profiles of a table: counts, distinct values, moments and frequent values."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabassay.functions.frames import aggregate, cells, small_table
-from tabassay.functions.sql import as_number, as_text, has_type, present
+from tabassay.functions.frames import aggregate, cells
+from tabassay.functions.sql import array_of, as_number, as_text, has_type, literal, present
 
 # 2^14 registers estimate a distinct count with a standard error of 0.8%.
-APPROXIMATE_UNIQUE = "hll_sketch_estimate(hll_sketch_agg(fingerprint, 14))"
+SKETCH_BITS = 14
 # Approximate quartiles are off by at most one part in this many of the rows.
 QUARTILE_ACCURACY = 4000
 
@@ -53,39 +53,33 @@ def modes(frame: DataFrame, columns: Sequence[str]) -> dict[str, str]:
 
 def exact_profile(frame: DataFrame) -> DataFrame:
     """One row per column: its type, missing and distinct counts and, for numbers, moments and range."""
-    counts = value_counts(frame, frame.columns).where("category IS NOT NULL")
-    distinct = aggregate(counts, ["column_name"], n="sum(n)", unique_count="count(*)")
-    moments = aggregate(
-        cells(frame, frame.columns, number=as_number), ["column_name"],
-        n_rows="count(*)", mean="avg(number)", std="stddev_samp(number)", min_value="min(number)",
-        max_value="max(number)",
-    )
-    profile = _for_every_column(frame, distinct, moments).fillna(0, ["n", "n_rows", "unique_count"])
-    return profile.selectExpr(
-        "column_name", "data_type", "n_rows", "n_rows - n AS missing_count",
-        "100 * (n_rows - n) / greatest(n_rows, 1) AS missing_pct", "unique_count",
-        "100 * unique_count / greatest(n_rows, 1) AS unique_pct", "mean", "std", "min_value", "max_value",
+    moments = _per_column(frame, lambda name, number: f"""
+        {literal(frame.schema[name].dataType.simpleString())} AS data_type, count(*) AS n_rows,
+        avg({number}) AS mean, stddev_samp({number}) AS std""")
+    distinct = aggregate(value_counts(frame, frame.columns), ["column_name"], unique_count="count(category)")
+    return moments.join(F.broadcast(distinct), "column_name", "left").fillna(0, ["unique_count"]).selectExpr(
+        "column_name", "data_type", "n_rows", "missing_count", "100 * missing_count / greatest(n_rows, 1) AS missing_pct",
+        "unique_count", "100 * unique_count / greatest(n_rows, 1) AS unique_pct", "mean", "std", "min_value", "max_value",
     )
 
 
 def sketched_profile(frame: DataFrame) -> DataFrame:
     """A one-scan profile that shuffles only sketches: distinct counts and quartiles are approximate."""
-    sketches = aggregate(
-        cells(frame, frame.columns, number=as_number, fingerprint=fingerprint), ["column_name"],
-        n="count(fingerprint)", missing_count="count_if(fingerprint IS NULL)", approx_unique=APPROXIMATE_UNIQUE,
-        min_value="min(number)", max_value="max(number)",
-        quartiles=f"percentile_approx(number, array(0.25, 0.5, 0.75), {QUARTILE_ACCURACY})",
-    )
-    return _for_every_column(frame, sketches).fillna(0, ["n", "missing_count", "approx_unique"]).selectExpr(
+    sketches = _per_column(frame, lambda name, number: f"""
+        hll_sketch_estimate(hll_sketch_agg({fingerprint(frame, name)}, {SKETCH_BITS})) AS approx_unique,
+        percentile_approx({number}, array(0.25, 0.5, 0.75), {QUARTILE_ACCURACY}) AS quartiles""")
+    return sketches.selectExpr(
         "column_name", "n", "missing_count", "least(approx_unique, n) AS approx_unique", "min_value",
         "quartiles[0] AS approx_q25", "quartiles[1] AS approx_q50", "quartiles[2] AS approx_q75", "max_value",
     )
 
 
-def _for_every_column(frame: DataFrame, *summaries: DataFrame) -> DataFrame:
-    """Join per-column summaries to the schema, so that a table without rows still lists its columns."""
-    types = [(field.name, field.dataType.simpleString()) for field in frame.schema]
-    profile = small_table(frame.sparkSession, types, "column_name string, data_type string")
-    for summary in summaries:
-        profile = profile.join(F.broadcast(summary), "column_name", "left")
-    return profile
+def _per_column(frame: DataFrame, more: Callable[[str, str], str]) -> DataFrame:
+    """One row per column with its counts, its range and `more(name, its numbers)` aggregates, from a single scan."""
+    rows = []
+    for name in frame.columns:
+        value, number = present(frame, name), as_number(frame, name)
+        rows.append(f"""struct(
+            {literal(name)} AS column_name, count({value}) AS n, count(*) - count({value}) AS missing_count,
+            min({number}) AS min_value, max({number}) AS max_value, {more(name, number)})""")
+    return frame.selectExpr(f"{array_of(rows)} AS columns").selectExpr("inline(columns)")

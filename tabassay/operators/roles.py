@@ -3,14 +3,14 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import types as T
 
 from tabassay.functions.concurrent import run_all
-from tabassay.functions.frames import aggregate, cells
-from tabassay.functions.sql import has_type, literal, quoted
+from tabassay.functions.frames import aggregate
+from tabassay.functions.sql import has_type, literal, present, quoted
 from tabassay.operators.dates import as_timestamp
-from tabassay.operators.profile import APPROXIMATE_UNIQUE, fingerprint, value_counts
+from tabassay.operators.profile import fingerprint, value_counts
 
 # The spellings of yes and no in text columns.
 TRUE_TEXTS = ("True", "true", "1")
@@ -73,64 +73,60 @@ def is_boolean_text(text: str) -> str:
 def infer_roles(frame: DataFrame, row_order: str, exact_counts: bool = False) -> TableFacts:
     """Find every column's role. `row_order` is the integer column that says which rows come first.
 
-    Roles only need to know whether a column has few values. A sketch therefore screens all columns first, and only
-    those near or under the limits are counted exactly, unless `exact_counts` asks for all of them.
+    Roles only need to know whether a column has few values. A first scan therefore hashes each value to one of 64
+    bits. A column that sets more bits than the limit has more values too, and its `n_unique` stays this lower bound.
+    Only the other columns are counted exactly, unless `exact_counts` asks for all.
     """
-    screen = _screen(frame, row_order)
-    countable = [name for name, row in screen.items() if exact_counts or row["n_unique"] <= 2 * MAX_TEXT_CATEGORIES]
-    found = run_all(frame.sparkSession, {
+    n_rows, screen = _screen(frame, row_order)
+    countable = [name for name, row in screen.items() if exact_counts or row.n_bits <= MAX_TEXT_CATEGORIES]
+    counts, dated = run_all(frame.sparkSession, {
         "counts": lambda: _distinct_counts(frame, countable),
         "dates": lambda: _starting_with_dates(frame, row_order, screen),
-    })
-    n_rows = max((row["n_rows"] for row in screen.values()), default=0)
+    }).values()
 
     columns = {}
-    for field in frame.schema:
-        row = screen.get(field.name, {"n_unique": 0, "n": 0, "n_boolean": 0})
-        n_unique = found["counts"].get(field.name, row["n_unique"])
+    for name, row in screen.items():
+        n_unique = counts.get(name, row.n_bits)
         share = n_unique / max(n_rows, 1)
-        is_text = isinstance(field.dataType, T.StringType)
-        if isinstance(field.dataType, T.BooleanType) or (is_text and row["n_boolean"] == row["n"]):
+        is_text = has_type(frame, name, T.StringType)
+        if has_type(frame, name, T.BooleanType) or (is_text and row.n_boolean == row.n):
             role = "boolean"
-        elif isinstance(field.dataType, _TIME_TYPES) or field.name in found["dates"]:
+        elif has_type(frame, name, *_TIME_TYPES) or name in dated:
             role = "datetime"
-        elif isinstance(field.dataType, T.NumericType):
+        elif has_type(frame, name, T.NumericType):
             role = "categorical" if n_unique <= MAX_NUMBER_CATEGORIES and share < MAX_NUMBER_SHARE else "numeric"
         elif is_text:
             role = "categorical" if n_unique <= MAX_TEXT_CATEGORIES and share < MAX_TEXT_SHARE else "text"
         else:
             role = "unknown"
-        columns[field.name] = ColumnFacts(field.name, role, n_unique, n_rows - row["n"])
+        columns[name] = ColumnFacts(name, role, n_unique, n_rows - row.n)
     return TableFacts(n_rows, columns)
 
 
-def _screen(frame: DataFrame, row_order: str) -> dict[str, dict]:
-    def text_only(_: DataFrame, name: str) -> str:
-        return quoted(name) if has_type(frame, name, T.StringType) else "string(NULL)"
+def _screen(frame: DataFrame, row_order: str) -> tuple[int, dict[str, Row]]:
+    """The row count and, from the same scan, a few counts per column."""
 
-    def is_date(_: DataFrame, name: str) -> str:
-        return f"{as_timestamp(frame, name)} IS NOT NULL" if has_type(frame, name, T.StringType) else "false"
+    def counts(name: str) -> str:
+        is_text = has_type(frame, name, T.StringType)
+        text, date = (quoted(name), as_timestamp(frame, name)) if is_text else ("string(NULL)", "NULL")
+        return f"""struct(
+            count({present(frame, name)}) AS n,
+            coalesce(bit_count(bit_or(shiftleft(1L, int({fingerprint(frame, name)} & 63)))), 0) AS n_bits,
+            count_if({is_boolean_text(text)}) AS n_boolean,
+            count({date}) AS n_dates,
+            min(IF({text} IS NOT NULL AND {date} IS NULL, {quoted(row_order)}, NULL)) AS first_other_text)"""
 
-    values = cells(
-        frame, frame.columns, keep=[f"{quoted(row_order)} AS row_no"], fingerprint=fingerprint, text=text_only,
-        is_date=is_date,
-    )
-    screen = aggregate(
-        values, ["column_name"],
-        n_rows="count(*)", n="count(fingerprint)", n_unique=APPROXIMATE_UNIQUE,
-        n_boolean=f"count_if({is_boolean_text('text')})", n_dates="count_if(is_date)",
-        first_other_text="min(IF(text IS NOT NULL AND NOT is_date, row_no, NULL))",
-    )
-    return {row.column_name: row.asDict() for row in screen.collect()}
+    n_rows, *per_column = frame.selectExpr("count(*)", *map(counts, frame.columns)).first()
+    return n_rows, dict(zip(frame.columns, per_column))
 
 
 def _distinct_counts(frame: DataFrame, columns: Sequence[str]) -> dict[str, int]:
     return dict(aggregate(value_counts(frame, columns), ["column_name"], n="count(category)").collect())
 
 
-def _starting_with_dates(frame: DataFrame, row_order: str, screen: Mapping[str, dict]) -> set[str]:
+def _starting_with_dates(frame: DataFrame, row_order: str, screen: Mapping[str, Row]) -> set[str]:
     """Text columns whose first values are dates. Counting the values before the first other text needs no sort."""
-    dated = {name: row["first_other_text"] for name, row in screen.items() if row["n_dates"]}
+    dated = {name: row.first_other_text for name, row in screen.items() if row.n_dates}
     mixed = {name: row_no for name, row_no in dated.items() if row_no is not None}
     if not mixed:
         return set(dated)

@@ -1,14 +1,17 @@
 """A shared session, and the tables that queries are tested on."""
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tabassay.session import build_session
 from tabassay.sources.outputs import OUTPUT_SETTING, OutputFolder
 from tests.helpers import Tables
-from tests.samples import write_samples
+from tests.samples import shipments, write_samples
 
 
 def pytest_addoption(parser):
@@ -16,7 +19,7 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("OFF")
     yield session
@@ -43,6 +46,13 @@ def tables(spark, sample_dir, tmp_path):
     spark.conf.unset(OUTPUT_SETTING)
 
 
+@pytest.fixture
+def many_shipments(tables, tmp_path):
+    """Enough odd shipments for the accuracy of different models to be compared."""
+    pq.write_table(shipments(np.random.default_rng(0), 8000), tmp_path / "shipments.parquet")
+    return replace(tables, folder=tmp_path)
+
+
 @pytest.fixture
 def outputs(spark, tmp_path) -> OutputFolder:
     return OutputFolder(spark, str(tmp_path / "outputs"))

@@ -40,7 +40,9 @@ def shipments(rng, n=1500) -> pa.Table:
     x[:, 5] -= 12
     x[100:140] = x[99]
     x[-30:] = x[200:230]
-    charge = np.round(5 + 1.5 * x[:, 0] + 0.04 * x[:, 2] + 0.002 * x[:, 0] * x[:, 2] + rng.normal(0, 1.5, n), 2)
+    # The tariff has ceilings, so that no held-out charge lies beyond what a tree can have seen.
+    weight, distance = np.minimum(x[:, 0], 12), np.minimum(x[:, 2], 650)
+    charge = np.round(5 + 1.5 * weight + 0.04 * distance + 0.002 * weight * distance + rng.normal(0, 1.5, n), 2)
     charge[::211] *= 3
     risk = 0.5 * (x[:, 4] - 13) + 0.01 * (x[:, 2] - 270) + rng.logistic(size=n)
     pulls = np.column_stack([np.full(n, 2.0), risk / 2, (x[:, 3] - 80) / 12, 1.2 * (x[:, 0] - 7)]) + rng.gumbel(size=(n, 4))

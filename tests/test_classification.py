@@ -100,13 +100,14 @@ def test_ridge_and_margin_scores_minimise_their_losses(tables):
 @pytest.mark.parametrize("query, target, n_models", [
     (classification.tree_classifiers, "outcome", 4),
     (classification.neural_classifier, "outcome", 1),
+    (classification.kernel_classifiers, "is_late", 3),
     (classification.boosted_classifiers, "is_late", 3),
 ], ids=lambda value: getattr(value, "__name__", ""))
-def test_held_out_accuracy_keeps_up_with_the_linear_discriminant(tables, query, target, n_models):
-    split, predicted = tables.shipments(target), tables.run(query)
+def test_held_out_accuracy_keeps_up_with_the_linear_discriminant(many_shipments, query, target, n_models):
+    split, predicted = many_shipments.shipments(target), many_shipments.run(query)
     assert len(predicted) == n_models * len(split.test_y)
     accuracies = (predicted["predicted"] == predicted["actual"]).groupby(predicted.get("model", lambda _: "")).mean()
-    assert accuracies.min() >= np.mean(discriminant_classes(split) == split.test_y) - 0.06
+    assert accuracies.min() >= np.mean(discriminant_classes(split) == split.test_y) - 0.03
 
 
 def test_online_learners_keep_up_with_batch_models(tables):

@@ -1,16 +1,19 @@
 """Clusterings and their scores, against brute force and planted groups."""
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from tabassay.clustering import linking, quality
+from tabassay.clustering.agglomerative import merged_labels
 from tabassay.clustering.density import dbscan, stable_clusters
 from tabassay.clustering.kmeans import assign, fit_kmeans
 from tabassay.clustering.spectral import spectral_labels
 from tabassay.neighbors import index, tiles
 from tabassay.queries import clustering
-from tests.helpers import as_points, distances, standardized, to_pandas
+from tests.helpers import as_points, distances, standardized, to_pandas, to_spark
 
 
 def brute_dbscan(points: np.ndarray, ids: np.ndarray, radius: float) -> tuple[list, np.ndarray]:
@@ -111,6 +114,33 @@ def test_spectral_clusters_cut_few_edges(tables):
     assert np.mean(labels[distances(points, points).argsort(axis=1)[:, :10]] == labels[:, None]) > 0.95
 
 
+def test_bottom_up_merging_of_few_points_is_exact(spark):
+    raw = np.random.default_rng(4).normal(size=(30, 2))
+    points = standardized(raw)
+    costs = {
+        "ward": lambda a, b: len(a) * len(b) / len(a + b) * np.sum((points[a].mean(axis=0) - points[b].mean(axis=0)) ** 2),
+        "complete": lambda a, b: distances(points[a], points[b]).max(),
+        "average": lambda a, b: distances(points[a], points[b]).mean(),
+    }
+    with as_points(spark, raw) as examples:
+        found = to_pandas(merged_labels(examples, 4))
+    for linkage, cost in costs.items():
+        groups = [[row] for row in range(30)]
+        while len(groups) > 4:
+            a, b = min(combinations(groups, 2), key=lambda pair: cost(*pair))
+            groups = [a + b if group == a else group for group in groups if group != b]
+        clusters = found[found["linkage"] == linkage].groupby("cluster_no")["row_id"].agg(list)
+        assert clusters.tolist() == list(map(sorted, groups))
+
+
+def test_ward_linkage_and_mean_shift_recover_the_van_types(tables):
+    checks = tables.read("engine_checks")
+    merged = tables.run(clustering.agglomerative_clusters).query("linkage == 'ward'").merge(checks)
+    shifted = tables.run(clustering.mean_shift_clusters).merge(checks)
+    assert agreement(merged["cluster_no"], merged["van_type"]) > 0.9
+    assert agreement(shifted["cluster_no"], shifted["van_type"]) > 0.9
+
+
 def test_kmeans_is_settled_and_repeatable(tables):
     _, points = tables.engines()
     assigned = tables.run(clustering.kmeans_clusters, "model", "check_id")

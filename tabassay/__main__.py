@@ -17,7 +17,9 @@ from tabassay.sources.outputs import OutputFolder
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     defaults = CleaningOptions()
     parser = argparse.ArgumentParser(prog="tabassay", description="Profile, clean, explore and model tables on Spark.")
-    parser.add_argument("inputs", nargs="+", help="paths ending in .csv, .parquet, .orc or .json; related tables are merged")
+    parser.add_argument(
+        "inputs", nargs="+", help="paths ending in .csv, .parquet, .orc or .json; related tables are merged"
+    )
     parser.add_argument("--output", required=True, help="the folder for all results; a rerun replaces them")
     parser.add_argument("--target", help="the column to predict; without one, only phases that need none are run")
     parser.add_argument("--id-column", help="a unique integer key of the first input")
@@ -27,6 +29,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     parser.add_argument("--outlier-method", choices=OUTLIER_METHODS, default=defaults.outlier_method)
     parser.add_argument("--outlier-action", choices=OUTLIER_ACTIONS, default=defaults.outlier_action)
     parser.add_argument("--scaling", choices=SCALING_METHODS, default=defaults.scaling)
+    parser.add_argument("--thorough", action="store_true", help="also try kernel machines and other costly models")
     return parser.parse_args(arguments)
 
 
@@ -39,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         given.missing, outlier_method=given.outlier_method, outlier_action=given.outlier_action, scaling=given.scaling
     )
     spark = build_session()
-    options = RunOptions(given.target, given.id_column, given.phases, given.merge, cleaning)
+    options = RunOptions(given.target, given.id_column, given.phases, given.merge, cleaning, given.thorough)
     result = analyze_files(spark, given.inputs, OutputFolder(spark, given.output), options)
     result.phases.show(truncate=80)
     if result.ranking is not None:

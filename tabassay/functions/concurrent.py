@@ -59,3 +59,8 @@ def attempt_all(spark: SparkSession, steps: Mapping[Hashable, Callable[[], Any]]
 def successes(outcomes: Mapping[Hashable, Outcome]) -> dict:
     """The values of the steps that succeeded."""
     return {name: outcome.value for name, outcome in outcomes.items() if outcome.succeeded}
+
+
+def failures(outcomes: Mapping[Hashable, Outcome]) -> dict:
+    """The error texts of the steps that failed."""
+    return {name: outcome.error_text for name, outcome in outcomes.items() if not outcome.succeeded}

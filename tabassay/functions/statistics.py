@@ -124,7 +124,10 @@ def _histograms(values: DataFrame, ranges: list[_Range]):
     n_bins = max(2, min(MAX_BINS_PER_RANGE, MAX_BINS_PER_PASS // len(ranges)))
     bounds = small_table(
         values.sparkSession,
-        [(no, r.position, r.low, r.high, min(r.high - r.low, sys.float_info.max) or 1.0) for no, r in enumerate(ranges)],
+        [
+            (no, r.position, r.low, r.high, min(r.high - r.low, sys.float_info.max) or 1.0)
+            for no, r in enumerate(ranges)
+        ],
         "range_no int, position int, low double, high double, width double",
     )
     binned = (

@@ -62,8 +62,8 @@ CLASSIFIERS: Mapping[str, Learner] = {
     "nearest_centroid": generative.fit_nearest_centroid,
 }
 
-# Kernel models cost many times more per row, so benchmarks include them only when asked to. The posterior mean of a
-# Gaussian process is kernel ridge regression, and its posterior mode for classes is kernel logistic regression.
+# The posterior mean of a Gaussian process is kernel ridge regression, and its mode for classes is kernel logistic
+# regression.
 KERNEL_REGRESSORS: Mapping[str, Learner] = {
     "svr_rbf": partial(fit_with_kernel, learner=convex.fit_linear_svr),
     "svr_poly": partial(fit_with_kernel, learner=convex.fit_linear_svr, kernel=cubic),
@@ -77,11 +77,16 @@ KERNEL_CLASSIFIERS: Mapping[str, Learner] = {
 }
 
 
-def suitable_learners(examples: Examples) -> dict[str, Learner]:
+def suitable_learners(examples: Examples, thorough: bool = False) -> dict[str, Learner]:
+    """The models to try on these examples. `thorough` adds those that cost many times more per row."""
+    costly = {"deep_boosting": spark_ml.fit_deep_boosting}
     if examples.classes is not None:
-        return dict(CLASSIFIERS)
-    is_narrow = len(examples.names) <= MAX_POLYNOMIAL_FEATURES
-    return {name: learner for name, learner in REGRESSORS.items() if is_narrow or name != "polynomial"}
+        learners, costly = dict(CLASSIFIERS), {**costly, **KERNEL_CLASSIFIERS}
+    else:
+        learners, costly = dict(REGRESSORS), {**costly, **KERNEL_REGRESSORS, "theil_sen": robust.fit_theil_sen}
+        if len(examples.names) > MAX_POLYNOMIAL_FEATURES:
+            del learners["polynomial"]
+    return costly | learners if thorough else learners
 
 
 def fit(learner: Learner, examples: Examples) -> Model:

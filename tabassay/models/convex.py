@@ -44,7 +44,7 @@ def fit_huber(examples: Examples, epsilon: float = 1.35, alpha: float = 1e-4) ->
 
     found = minimize(
         examples, loss, np.append(_parameters(examples, start), scale), 2 * alpha, tolerance=1e-13,
-        is_allowed=lambda parameters: parameters[-1] >= least_scale,
+        is_allowed=lambda parameters: parameters[-1] >= least_scale, is_smooth=True,
     )
     plane = _plane(examples, found[:-1])
     return HuberModel(plane.slopes, plane.intercept, float(found[-1]))
@@ -59,7 +59,9 @@ def fit_linear_svr(examples: Examples) -> LinearModel:
     # Wild labels inflate the starting error, but not the labels' median deviation.
     _, drawn = examples.draw(1000)
     ordinary_error = min(start_error, np.median(np.abs(drawn - np.median(drawn))) or start_error)
-    return fit_cornered(examples, start, lambda labels: (labels, -1.0, 1.0), start_error, FINAL_SMOOTHING * ordinary_error)
+    return fit_cornered(
+        examples, start, lambda labels: (labels, -1.0, 1.0), start_error, FINAL_SMOOTHING * ordinary_error
+    )
 
 
 def fit_linear_svc(examples: Examples) -> OneAgainstRest:
@@ -102,12 +104,12 @@ def fit_cornered(
 
 def minimize(
     examples: Examples, loss: Loss, start: np.ndarray, penalty: float, tolerance: float,
-    is_allowed: Callable[[np.ndarray], bool] = lambda _: True,
+    is_allowed: Callable[[np.ndarray], bool] = lambda _: True, is_smooth: bool = False,
 ) -> np.ndarray:
     """Damped Newton steps on the summed loss plus `penalty` / 2 times the squared slopes.
 
     The parameters are the slopes, the level at the mean, then any others. Stops when a step promises less than
-    `tolerance` times the objective.
+    `tolerance` times the objective. If the loss `is_smooth`, that last step is still taken, which doubles the digits.
     """
     center = examples.moments.mean[:-1]
     ridge = penalty * (np.arange(len(start)) < len(center))
@@ -128,7 +130,7 @@ def minimize(
         if not is_allowed(parameters + step):
             length /= 2
         elif -gradient @ step <= tolerance * abs(value):
-            return parameters + step if length == 1 and tolerance < 1e-9 else parameters
+            return parameters + step if is_smooth else parameters
         elif (trial := evaluate(parameters + step))[0] < value:
             parameters, length = parameters + step, min(1.0, 4 * length)
             value, gradient, curvature = trial

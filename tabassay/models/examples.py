@@ -72,7 +72,9 @@ class Examples:
 
     @property
     def class_moments(self) -> list[Moments]:
-        groups = self.shared("classes", lambda: self.blocks.reduce(lambda _, x, y: moments_by_group(x, y), merge_groups))
+        groups = self.shared(
+            "classes", lambda: self.blocks.reduce(lambda _, x, y: moments_by_group(x, y), merge_groups)
+        )
         return [groups[code] for code in range(len(self.classes))]
 
     def draw(self, size: int) -> list[np.ndarray]:

@@ -99,7 +99,9 @@ def _from_log_scores(log_scores: Sequence[str]) -> Model:
 
 
 def _with_probabilities(frame: DataFrame, log_scores: Column) -> DataFrame:
-    odds = frame.withColumn("_logs", log_scores).selectExpr("*", "transform(_logs, x -> exp(x - array_max(_logs))) AS _odds")
+    odds = frame.withColumn("_logs", log_scores).selectExpr(
+        "*", "transform(_logs, x -> exp(x - array_max(_logs))) AS _odds"
+    )
     return odds.selectExpr(
         "*", "transform(_odds, x -> x / aggregate(_odds, 0D, (total, y) -> total + y)) AS scores",
         f"double({position_of_max('_logs')}) AS prediction",

@@ -91,7 +91,9 @@ def _forward(weights: np.ndarray, sizes: Sequence[int], inputs: np.ndarray, mult
     return activations
 
 
-def _backward(weights: np.ndarray, sizes: Sequence[int], activations: list[np.ndarray], errors: np.ndarray) -> np.ndarray:
+def _backward(
+    weights: np.ndarray, sizes: Sequence[int], activations: list[np.ndarray], errors: np.ndarray
+) -> np.ndarray:
     gradient, errors = np.empty_like(weights), errors / len(errors)
     for layer, slot, below in reversed(list(zip(_layers(weights, sizes), _layers(gradient, sizes), activations))):
         slot[:-1], slot[-1] = below.T @ errors, errors.sum(axis=0)

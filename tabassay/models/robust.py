@@ -39,7 +39,9 @@ def fit_ransac(examples: Examples, n_trials: int = 100) -> ConsensusModel:
     subsets = (generator.choice(len(labels), subset_size, replace=False) for _ in range(n_trials))
     trials = [ridge_from(moments_of(features[rows], labels[rows])) for rows in subsets]
     slopes, intercepts = np.array([t.slopes for t in trials]).T, np.array([t.intercept for t in trials])
-    agreeing = examples.blocks.reduce(lambda _, x, y: (np.abs(x @ slopes + intercepts - y[:, None]) <= tolerance).sum(axis=0))
+    agreeing = examples.blocks.reduce(
+        lambda _, x, y: (np.abs(x @ slopes + intercepts - y[:, None]) <= tolerance).sum(axis=0)
+    )
 
     plane = trials[np.argmax(agreeing)]
     is_inlier = f"abs(label - {plane.expression()}) <= {literal(tolerance)}"

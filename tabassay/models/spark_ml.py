@@ -44,7 +44,8 @@ class SparkModel:
         predicted = self.fitted.transform(frame.withColumn(_VECTOR, array_to_vector("features")))
         if "probability" not in predicted.columns:
             return predicted.drop(_VECTOR)
-        return with_scores(predicted.select(*frame.columns, "probability"), vector_to_array("probability")).drop("probability")
+        chances = predicted.select(*frame.columns, "probability")
+        return with_scores(chances, vector_to_array("probability")).drop("probability")
 
 
 def fit_logistic(examples: Examples, c: float = 1.0, tolerance: float = 1e-7) -> SparkModel:
@@ -65,7 +66,7 @@ def fit_forest(
     examples: Examples, n_trees: int = N_TREES, feature_share: str | None = None, resample: bool = True,
     depth: int | None = None,
 ) -> SparkModel:
-    """A random forest. Each node tries the root of the number of features for classes, and half of them for values.
+    """A random forest. Each node tries the root of the number of features for classes, and a third for values.
 
     By default trees get one level deeper for every eightfold of rows.
     """
@@ -73,7 +74,7 @@ def fit_forest(
     depth = depth or min(MAX_FOREST_DEPTH, 4 + int(math.log(examples.size, 8)))
     estimator = kind(
         numTrees=n_trees, bootstrap=resample, **_tree_settings(examples, depth, FOREST_BINS),
-        featureSubsetStrategy=feature_share or ("sqrt" if examples.classes else "0.5"),
+        featureSubsetStrategy=feature_share or ("sqrt" if examples.classes else str(max(3, len(examples.names) // 3))),
     )
     return SparkModel(estimator.fit(_vectors(examples)))
 

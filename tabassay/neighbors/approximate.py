@@ -38,7 +38,9 @@ def approximate_neighbors(points: DataFrame, n_points: int, k: int = 10, max_exc
     while found is None or _excess(found, exact) > max_excess:
         more = _search_own_cells(points, n_points, index, step)
         # The same neighbour found in several trees has the same distance, so sorting puts its entries side by side.
-        merged = aggregate(more.union(found) if step else more, ["row_id"], all="sort_array(flatten(collect_list(neighbors)))")
+        merged = aggregate(
+            more.union(found) if step else more, ["row_id"], all="sort_array(flatten(collect_list(neighbors)))"
+        )
         unique = "filter(all, (entry, i) -> NOT entry.neighbor_id <=> get(all, i - 1).neighbor_id)"
         found = materialize(merged.selectExpr("row_id", f"slice({unique}, 1, {k + 1}) AS neighbors"))
         step += 1

@@ -52,7 +52,9 @@ class CellTree:
             cells[rows] = self.first_child[nodes] + (values > self.cut[nodes])
             lacking = rows[np.isnan(values)]
             if guess_missing:
-                low, high = (np.nansum((points[lacking] - self.center[cells[lacking] + i]) ** 2, axis=1) for i in (0, 1))
+                low, high = (
+                    np.nansum((points[lacking] - self.center[cells[lacking] + i]) ** 2, axis=1) for i in (0, 1)
+                )
                 cells[lacking] += high < low
             else:
                 cells[lacking] += 2

@@ -62,7 +62,9 @@ class NeighborIndex:
 
         def search(visitors: DataFrame, schema: str, kept: list[str]) -> DataFrame:
             work = tile_search(self.k, kept)
-            return meet_in_tiles(visitors, self.residents, self.population, work, f"{schema}, neighbors {NEIGHBORS_TYPE}")
+            return meet_in_tiles(
+                visitors, self.residents, self.population, work, f"{schema}, neighbors {NEIGHBORS_TYPE}"
+            )
 
         at_home = queries.selectExpr(*keys, "features", "double('inf') AS radius")
         at_home = at_home.withColumn("cell", matrix_udf(partial(_home_cells, self.tree, is_occupied), "long"))
@@ -85,7 +87,8 @@ class NeighborIndex:
     def for_all_copies(self, points: DataFrame, results: DataFrame) -> DataFrame:
         """Give every one of the indexed `points` the per-resident `results` of the first point equal to it."""
         firsts = self.residents.where("copy_no = 1").select("row_id", "features").join(results, "row_id")
-        return balanced_join(points.select("row_id", "features"), materialize(firsts.drop("row_id")), ["features"]).drop("features")
+        by_content = materialize(firsts.drop("row_id"))
+        return balanced_join(points.select("row_id", "features"), by_content, ["features"]).drop("features")
 
 
 def first_copies(points: DataFrame, k: int) -> DataFrame:
@@ -140,8 +143,12 @@ def _home_cells(tree: CellTree, is_occupied: np.ndarray, points: np.ndarray) ->
     return np.where(is_occupied[cells], cells, np.argmax(is_occupied))
 
 
-def _other_cells(tree: CellTree, is_occupied: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _other_cells(
+    tree: CellTree, is_occupied: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         homes = to_numpy(batch["cell"])
         reached = tree.within_reach(to_numpy(batch["features"]), to_numpy(batch["radius"]))
-        yield from send_to_cells(batch, ((cell, rows[homes[rows] != cell]) for cell, rows in reached if is_occupied[cell]))
+        yield from send_to_cells(
+            batch, ((cell, rows[homes[rows] != cell]) for cell, rows in reached if is_occupied[cell])
+        )

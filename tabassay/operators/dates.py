@@ -66,11 +66,14 @@ def fill_along_rows(frame: DataFrame, row_order: str, column: str) -> DataFrame:
     carried = ends.selectExpr(
         SLICE,
         f"last(last, true) OVER (ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _carried",
-        f"first(first, true) OVER (ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _first",
+        f"min_by(first, IF(first IS NULL, NULL, {SLICE})) OVER () AS _first",
     )
     within = sliced.selectExpr("*", f"last({value}, true) OVER (PARTITION BY {SLICE} ORDER BY {order}) AS _latest")
     return within.join(F.broadcast(carried), SLICE).selectExpr(
-        *(f"coalesce(_latest, _carried, _first) AS {value}" if name == column else quoted(name) for name in frame.columns),
+        *(
+            f"coalesce(_latest, _carried, _first) AS {value}" if name == column else quoted(name)
+            for name in frame.columns
+        ),
         f"""CASE WHEN {value} IS NOT NULL THEN 'own' WHEN coalesce(_latest, _carried) IS NOT NULL THEN 'earlier'
                  WHEN _first IS NOT NULL THEN 'later' ELSE 'none' END AS filled_from""",
     )

@@ -53,7 +53,8 @@ def confusion_counts(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
 def score_confusion(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """n, accuracy, precision, recall and F1: class 1's if the classes are 0 and 1, else weighted by class size."""
     averages = {
-        score: f"IF(every(class IN (0, 1)), sum(IF(class = 1, {score}, 0)), {_weighted(score)})" for score in CLASS_SCORES
+        score: f"IF(every(class IN (0, 1)), sum(IF(class = 1, {score}, 0)), {_weighted(score)})"
+        for score in CLASS_SCORES
     }
     return aggregate(_per_class(counts, keys), keys, n="sum(support)", accuracy="sum(hits) / sum(support)", **averages)
 
@@ -74,10 +75,7 @@ def best_by_f1(counts: DataFrame, within: Sequence[str], count: int = 3) -> Data
 
 def confusion_matrices(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Square matrices in long form, with 0 for the pairs of classes that never occur."""
-    matrices = aggregate(
-        counts, keys,
-        classes="array_union(collect_set(actual), collect_set(predicted))",
-    )
+    matrices = aggregate(counts, keys, classes="array_union(collect_set(actual), collect_set(predicted))")
     grid = matrices.selectExpr("*", "explode(classes) AS actual").selectExpr(
         *keys, "actual", "explode(classes) AS predicted", "0L AS n"
     )
@@ -107,7 +105,8 @@ def _weighted(score: str) -> str:
 
 def _per_class(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     sides = counts.selectExpr(
-        *keys, "stack(2, actual, n, 0L, IF(actual = predicted, n, 0L), predicted, 0L, n, 0L) AS (class, true_n, called, hit)"
+        *keys,
+        "stack(2, actual, n, 0L, IF(actual = predicted, n, 0L), predicted, 0L, n, 0L) AS (class, true_n, called, hit)"
     )
     classes = aggregate(sides, [*keys, "class"], support="sum(true_n)", calls="sum(called)", hits="sum(hit)")
     return classes.selectExpr(
@@ -128,7 +127,9 @@ def _areas_under_roc(predictions: DataFrame, counts: DataFrame, keys: Sequence[s
         .selectExpr(*keys, "class", "get(probs, class) AS score", "actual = class AS is_positive")
     )
     curve = [*keys, "class"]
-    steps = aggregate(scored, [*curve, "score"], positives="count_if(is_positive)", negatives="count_if(NOT is_positive)")
+    steps = aggregate(
+        scored, [*curve, "score"], positives="count_if(is_positive)", negatives="count_if(NOT is_positive)"
+    )
     areas = aggregate(
         with_total_before(steps, curve, ["score"], "negatives", "beaten"), curve,
         support="sum(positives)",

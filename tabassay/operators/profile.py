@@ -58,8 +58,10 @@ def exact_profile(frame: DataFrame) -> DataFrame:
         avg({number}) AS mean, stddev_samp({number}) AS std""")
     distinct = aggregate(value_counts(frame, frame.columns), ["column_name"], unique_count="count(category)")
     return moments.join(F.broadcast(distinct), "column_name", "left").fillna(0, ["unique_count"]).selectExpr(
-        "column_name", "data_type", "n_rows", "missing_count", "100 * missing_count / greatest(n_rows, 1) AS missing_pct",
-        "unique_count", "100 * unique_count / greatest(n_rows, 1) AS unique_pct", "mean", "std", "min_value", "max_value",
+        "column_name", "data_type", "n_rows", "missing_count",
+        "100 * missing_count / greatest(n_rows, 1) AS missing_pct",
+        "unique_count", "100 * unique_count / greatest(n_rows, 1) AS unique_pct", "mean", "std", "min_value",
+        "max_value",
     )
 
 

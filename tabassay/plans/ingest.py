@@ -24,7 +24,7 @@ def report_uploads(uploads: DataFrame, outputs: OutputFolder) -> DataFrame:
 
 
 def ingest_layout(uploads: DataFrame, layout: str, schema: Mapping[str, str], outputs: OutputFolder) -> DataFrame:
-    """Save and return the typed records of the newest readable version of every file whose name starts with `layout`."""
+    """Save and return the typed records of the newest readable version of every file named like `layout`."""
     parsed = materialize(parse_uploads(named_like(uploads, layout)))
     _log_skipped(parsed, outputs)
     current = parsed.join(newest_uploads(parsed.where("status = 'loaded'")), "upload_id", "left_semi")

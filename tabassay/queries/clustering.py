@@ -46,7 +46,8 @@ def kmeans_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
             "minibatch_kmeans": lambda: assign(points, fit_mini_batch(points, N_CLUSTERS)),
         })
     return union_all(
-        rows.selectExpr("row_id AS check_id", f"'{model}' AS model", "cluster_no", "distance") for model, rows in assigned.items()
+        rows.selectExpr("row_id AS check_id", f"'{model}' AS model", "cluster_no", "distance")
+        for model, rows in assigned.items()
     )
 
 
@@ -64,7 +65,9 @@ def gaussian_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every check's memberships in five normal components, and its likelihood."""
     with engine_points(spark, sf_dir) as points:
         if not points.size:
-            return small_table(spark, [], "check_id long, cluster_no int, memberships array<double>, log_density double")
+            return small_table(
+                spark, [], "check_id long, cluster_no int, memberships array<double>, log_density double"
+            )
         mixture = fit_mixtures(points, fit_kmeans(points, [N_CLUSTERS]))[N_CLUSTERS]
     return mixture.describe(points.frame).withColumnRenamed("row_id", "check_id")
 
@@ -103,7 +106,9 @@ def cluster_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pca_projection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every check on the two main directions of variation."""
     with engine_points(spark, sf_dir) as points:
-        return with_projection(points.frame, points).selectExpr("row_id AS check_id", "pc1", "pc2", "ratio_1", "ratio_2")
+        return with_projection(points.frame, points).selectExpr(
+            "row_id AS check_id", "pc1", "pc2", "ratio_1", "ratio_2"
+        )
 
 
 def nearest_neighbors_approx(spark: SparkSession, sf_dir: str) -> DataFrame:

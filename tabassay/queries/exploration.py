@@ -20,7 +20,9 @@ from tabassay.sources.tables import read_table
 def eda_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The statistical summary of shipments. Distributions, correlations and a study of the charge are saved."""
     shipments = read_table(spark, sf_dir, "shipments")
-    return explore(shipments, infer_roles(shipments, "shipment_id"), OutputFolder.for_job(spark, "eda_report"), "charge")
+    return explore(
+        shipments, infer_roles(shipments, "shipment_id"), OutputFolder.for_job(spark, "eda_report"), "charge"
+    )
 
 
 def target_class_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,7 +86,9 @@ def anova_feature_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mutual_information(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much each battery measurement tells about the grade, whether or not the effect is linear."""
     information, n_bins = selection.mutual_informations(_graded_batteries(spark, sf_dir))
-    return small_table(spark, zip(BATTERY_FEATURES, n_bins, information), "feature string, n_bins int, mutual_info double")
+    return small_table(
+        spark, zip(BATTERY_FEATURES, n_bins, information), "feature string, n_bins int, mutual_info double"
+    )
 
 
 def forest_feature_elimination(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -96,4 +100,6 @@ def forest_feature_elimination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _graded_batteries(spark: SparkSession, sf_dir: str) -> Examples:
-    return make_examples(read_table(spark, sf_dir, "battery_tests"), "test_id", BATTERY_FEATURES, "grade", classify=True)
+    return make_examples(
+        read_table(spark, sf_dir, "battery_tests"), "test_id", BATTERY_FEATURES, "grade", classify=True
+    )

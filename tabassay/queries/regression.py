@@ -11,7 +11,13 @@ from tabassay.models import linear, robust, spark_ml
 from tabassay.models.catalog import KERNEL_REGRESSORS, REGRESSORS
 from tabassay.models.examples import Learner
 from tabassay.models.nearest import mean_label, with_neighbors
-from tabassay.queries.inputs import capacity_dataset, charge_dataset, fit_all, predictions_by_model, predictions_side_by_side
+from tabassay.queries.inputs import (
+    capacity_dataset,
+    charge_dataset,
+    fit_all,
+    predictions_by_model,
+    predictions_side_by_side,
+)
 
 # The share of the penalty that each sparse model puts on the slopes' absolute sizes.
 SPARSE_MIXES = {"lasso": 1.0, "elastic_net": 0.5}
@@ -93,7 +99,10 @@ def sparse_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
     errors = {name: f"sqrt(avg(pow(actual - {model.expression()}, 2)))" for name, model in models.items()}
     test_errors = aggregate(dataset.test, [], n="count(*)", **errors).first()
     rows = [
-        (name, term, coefficient, linear.elastic_net_objective(dataset.train, model.slopes, mix=mixes[name]), test_errors[name])
+        (
+            name, term, coefficient, linear.elastic_net_objective(dataset.train, model.slopes, mix=mixes[name]),
+            test_errors[name]
+        )
         for name, model in models.items()
         for term, coefficient in [("intercept", model.intercept), *zip(dataset.train.names, model.slopes)]
     ]

@@ -37,7 +37,9 @@ def stream_resample(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_clean_and_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every arriving shipment's predicted charge, from cleaning constants and a model frozen on the training rows."""
     training = hashed_split(read_table(spark, sf_dir, "shipments"), "shipment_id").where("NOT is_test")
-    arrivals = hashed_split(stream_table(spark, sf_dir, "shipments", _schema("shipment_id", SHIPMENT_FEATURES)), "shipment_id")
+    arrivals = hashed_split(
+        stream_table(spark, sf_dir, "shipments", _schema("shipment_id", SHIPMENT_FEATURES)), "shipment_id"
+    )
     outputs = OutputFolder.for_job(spark, "stream_clean_and_score")
     job = score_arrivals(training, arrivals, SHIPMENT_FEATURES, "charge", outputs)
     return job.result().select("shipment_id", "is_test", "n_filled", "n_clipped", "prediction")

@@ -22,7 +22,9 @@ def keep_daily_means(
     days = readings.selectExpr(
         "series_id", "date(at) AS day", f"trunc(date(at), '{partition_by}') AS {PARTITION}", "1L AS n", "value AS total"
     )
-    writer = days.writeStream.foreachBatch(lambda batch, batch_id: update_partitions(outputs, batch_id, summed(batch), summed))
+    writer = days.writeStream.foreachBatch(
+        lambda batch, batch_id: update_partitions(outputs, batch_id, summed(batch), summed)
+    )
     return RunningJob(
         start(writer, outputs, every),
         lambda: read_stored(outputs, days.schema).selectExpr("series_id", "day", "n", "total / n AS mean"),

@@ -30,7 +30,8 @@ def keep_files_current(
         parsed = materialize(parse_uploads(batch))
         outputs.folder("skipped_files").save_csv(**{f"batch={batch_id}": skipped_files(parsed)})
         update_partitions(
-            outputs, batch_id, stored_form(parsed), lambda rows: rows.join(newest_uploads(rows), "upload_id", "left_semi")
+            outputs, batch_id, stored_form(parsed),
+            lambda rows: rows.join(newest_uploads(rows), "upload_id", "left_semi")
         )
 
     stored_schema = stored_form(parse_uploads(uploads)).schema

@@ -59,7 +59,9 @@ def update_partitions(
     """
     if not (outputs.exists("staged_batch/_SUCCESS") and outputs.load_report("staged_batch")["batch_id"] == batch_id):
         changes = materialize(changes)
-        touched = collect_bounded(changes.select(PARTITION).distinct(), MAX_TOUCHED_PARTITIONS, "partitions in one batch")
+        touched = collect_bounded(
+            changes.select(PARTITION).distinct(), MAX_TOUCHED_PARTITIONS, "partitions in one batch"
+        )
         stored = read_stored(outputs, changes.schema).where(F.col(PARTITION).isin([row[0] for row in touched]))
         outputs.save_parquet("staged", resolve(stored.unionByName(changes)))
         outputs.save_report("staged_batch", {"batch_id": batch_id})

@@ -15,7 +15,7 @@ from tests.samples import shipments, write_samples
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", help="test the queries on this folder of tables instead of the built-in samples")
+    parser.addoption("--tables", help="other tables for the tests that do not rely on what the samples have planted")
 
 
 @pytest.fixture(scope="session")

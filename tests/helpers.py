@@ -121,7 +121,9 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, tolerance: fl
 
     def ordered(table: pd.DataFrame) -> pd.DataFrame:
         exact_first = sorted(table.columns, key=lambda name: actual[name].dtype.kind == "f")
-        table = table.sort_values(exact_first, key=lambda c: c.round(6) if c.dtype.kind == "f" else c, ignore_index=True)
+        table = table.sort_values(
+            exact_first, key=lambda c: c.round(6) if c.dtype.kind == "f" else c, ignore_index=True
+        )
         return table.astype(object).where(table.notna(), np.nan)
 
     assert list(actual.columns) == list(expected.columns)

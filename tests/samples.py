@@ -31,7 +31,9 @@ def gaps(rng, values, share=0.02, kind=None) -> pa.Array:
     """The values with a share missing: null, and for doubles also NaN and infinite."""
     values = np.array(values)
     if values.dtype.kind == "f":
-        values = np.where(rng.random(len(values)) < share / 2, rng.choice([np.nan, np.inf, -np.inf], len(values)), values)
+        values = np.where(
+            rng.random(len(values)) < share / 2, rng.choice([np.nan, np.inf, -np.inf], len(values)), values
+        )
     return pa.array(values.tolist(), kind, mask=rng.random(len(values)) < share / 2)
 
 
@@ -45,9 +47,13 @@ def shipments(rng, n=1500) -> pa.Table:
     charge = np.round(5 + 1.5 * weight + 0.04 * distance + 0.002 * weight * distance + rng.normal(0, 1.5, n), 2)
     charge[::211] *= 3
     risk = 0.5 * (x[:, 4] - 13) + 0.01 * (x[:, 2] - 270) + rng.logistic(size=n)
-    pulls = np.column_stack([np.full(n, 2.0), risk / 2, (x[:, 3] - 80) / 12, 1.2 * (x[:, 0] - 7)]) + rng.gumbel(size=(n, 4))
+    pulls = np.column_stack(
+        [np.full(n, 2.0), risk / 2, (x[:, 3] - 80) / 12, 1.2 * (x[:, 0] - 7)]
+    ) + rng.gumbel(size=(n, 4))
     booked = [START + timedelta(hours=11 * i, minutes=i % 60) for i in range(n)]
-    promised = [str(moment.date()) if i % 50 != 49 else ("pending", "2024-02-30", "")[i % 3] for i, moment in enumerate(booked)]
+    promised = [
+        str(moment.date()) if i % 50 != 49 else ("pending", "2024-02-30", "")[i % 3] for i, moment in enumerate(booked)
+    ]
     account = np.where(rng.random(n) < 1 / 3, 1, rng.integers(1, 45, n))
     names = ["weight_kg", "volume_l", "distance_km", "declared_value", "hub_hours", "temp_c"]
     return pa.table({
@@ -100,9 +106,15 @@ def uploads(_) -> pa.Table:
     scans, fuel = "scan_no,scanned_at,station,weight_kg,damaged,remark\n", "van,filled_on,station,litres,odometer\n"
     files = [
         ("scans_a.csv", scans + "1,2023-01-01 09:00:00,Old,1.0,true,replaced\n"),
-        ("scans_a.csv", scans + '1,2023-01-01 09:51:09,"Dock, 1",2.5,FALSE,"say ""hi""\r\n\nagain"\n\n2,NA,N/A\n2,NA,N/A'),
+        (
+            "scans_a.csv",
+            scans + '1,2023-01-01 09:51:09,"Dock, 1",2.5,FALSE,"say ""hi""\r\n\nagain"\n\n2,NA,N/A\n2,NA,N/A'
+        ),
         ("scans_a.csv", scans + '3,2023-01-01 09:00:00,"never closed\n'),
-        ("scans_b.CSV", "﻿\r\nremark,weight_kg,scan_no,scan_no\r\n x ,1e3,+7,8\r\n5\" pipe,.5,9223372036854775808,\r\n"),
+        (
+            "scans_b.CSV",
+            "﻿\r\nremark,weight_kg,scan_no,scan_no\r\n x ,1e3,+7,8\r\n5\" pipe,.5,9223372036854775808,\r\n"
+        ),
         ("scans_c.csv", scans + '1.0,2023-02-30 00:00:00,None, 2,yes,\n 1,2023-01-01T00:00:00,"",inf,True ,"NA"\n'),
         ("scans_d.csv", scans + "1,,,,,,\n"),
         ("scans_e.csv", scans),
@@ -163,7 +175,9 @@ def engine_checks(rng, n=1500) -> pa.Table:
 
 def meter_readings(rng) -> pa.Table:
     def wave(n, season, level):
-        return np.round(level + 0.05 * np.arange(n) + 3 * np.sin(2 * np.pi * np.arange(n) / season) + rng.normal(0, 0.3, n), 2)
+        return np.round(
+            level + 0.05 * np.arange(n) + 3 * np.sin(2 * np.pi * np.arange(n) / season) + rng.normal(0, 0.3, n), 2
+        )
 
     # Each series as minutes after the start, and values.
     series = [
@@ -192,15 +206,22 @@ def meter_readings(rng) -> pa.Table:
 
 
 def basket_lines(rng, n=1200) -> pa.Table:
-    products = np.where(rng.random(n) < 0.7, rng.choice(["tape", "Tape", "box", "box, big", "pen", ""], n), rng.integers(0, 400, n))
+    products = np.where(
+        rng.random(n) < 0.7, rng.choice(["tape", "Tape", "box", "box, big", "pen", ""], n), rng.integers(0, 400, n)
+    )
     baskets = np.where(rng.random(n) < 1 / 3, 0, rng.integers(1, 180, n))
-    lines = pa.table({"basket_id": baskets, "product": gaps(rng, products), "quantity": gaps(rng, rng.integers(1, 4, n))})
+    lines = pa.table(
+        {"basket_id": baskets, "product": gaps(rng, products), "quantity": gaps(rng, rng.integers(1, 4, n))}
+    )
     return pa.concat_tables([lines, pa.Table.from_pylist([{"basket_id": 999}], lines.schema)])
 
 
 def booking_addons(rng, n=400) -> pa.Table:
     careful = rng.random(n) < 0.4
-    flags = {name: rng.random(n) < np.where(careful, 0.8, 0.1) for name in ("signature", "id_check", "insurance", "sms_alert")}
+    flags = {
+        name: rng.random(n) < np.where(careful, 0.8, 0.1)
+        for name in ("signature", "id_check", "insurance", "sms_alert")
+    }
     return pa.table({
         "booking_id": np.arange(n),
         "parcels": gaps(rng, rng.integers(0, 3, n), kind=pa.int32()),
@@ -242,14 +263,19 @@ def holdout_classes(rng) -> pa.Table:
 
 def model_results(rng) -> pa.Table:
     rows = [
-        {"run_id": run, "problem_type": problem, "phase": phase, "model": f"m{model}", "logged_at": START + timedelta(hours=again)}
+        {
+            "run_id": run, "problem_type": problem, "phase": phase, "model": f"m{model}",
+            "logged_at": START + timedelta(hours=again)
+        }
         for run, problem in enumerate(["regression", "classification", "regression", "Regression", "classification"])
         for phase in (problem, "ensemble")
         for again in range(1 + run % 2)
         for model in rng.permutation(60)[: 40 if run == 0 else rng.integers(1, 9)]
     ]
     table = pa.Table.from_pylist(rows)
-    for name in ("r2", "rmse", "mae", "accuracy", "precision_score", "recall_score", "f1_score", "auc_roc", "train_time_sec"):
+    for name in (
+        "r2", "rmse", "mae", "accuracy", "precision_score", "recall_score", "f1_score", "auc_roc", "train_time_sec"
+    ):
         table = table.append_column(name, gaps(rng, np.round(rng.uniform(-0.2, 1, len(rows)), 1), 0.2))
     return _lose_and_repeat(rng, table.append_column("error_text", pa.nulls(len(rows), pa.string())))
 

@@ -14,7 +14,9 @@ from tabassay.operators.merge import MERGE_TYPES, merge
 from tests.helpers import assert_same_rows, to_pandas, to_spark
 
 
-@pytest.mark.parametrize("value", ["it's", "back\\slash\\", "${env:HOME}", "two\nlines", "", -0.1, 1e-300, -7, float("inf")])
+@pytest.mark.parametrize(
+    "value", ["it's", "back\\slash\\", "${env:HOME}", "two\nlines", "", -0.1, 1e-300, -7, float("inf")]
+)
 def test_literals_survive_parsing(spark, value):
     assert spark.range(1).selectExpr(literal(value)).first()[0] == value
 
@@ -46,7 +48,9 @@ def test_quantiles_are_exact(spark, monkeypatch, bins):
 
 def test_running_totals_cross_slices(spark, many_partitions):
     rng = np.random.default_rng(1)
-    rows = pd.DataFrame({"key": rng.choice(4, 500, p=[0.1, 0.7, 0.1, 0.1]), "at": rng.permutation(500), "n": rng.integers(0, 5, 500)})
+    rows = pd.DataFrame(
+        {"key": rng.choice(4, 500, p=[0.1, 0.7, 0.1, 0.1]), "at": rng.permutation(500), "n": rng.integers(0, 5, 500)}
+    )
     totals = to_pandas(with_total_before(spark.createDataFrame(rows), ["key"], ["at"], "n", "before"), "at")
     assert (totals["before"] == totals.groupby("key")["n"].cumsum() - totals["n"]).all()
     assert len(totals) == 500
@@ -83,7 +87,9 @@ def test_components_of_chains_and_stars(spark, monkeypatch, edges_per_task):
     chain = np.random.default_rng(2).permutation(np.arange(-5, 120)).tolist()
     edges = [(0, a, b) for a, b in zip(chain, chain[1:])] + [(0, 900, leaf) for leaf in range(500, 560)] + [(1, 7, 500)]
     found = components.connected_components(spark.createDataFrame(edges, "graph int, source long, target long"))
-    expected = [(0, node, -5) for node in chain] + [(0, node, 500) for node in [900, *range(500, 560)]] + [(1, 7, 7), (1, 500, 7)]
+    expected = [(0, node, -5) for node in chain] + [(0, node, 500) for node in [900, *range(500, 560)]] + [
+        (1, 7, 7), (1, 500, 7)
+    ]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 

@@ -76,7 +76,9 @@ def test_dbscan_follows_chains_through_many_cells_and_split_tiles(spark, monkeyp
     rng = np.random.default_rng(0)
     turn = rng.uniform(2, 14, 500)
     spiral = np.column_stack([turn * np.cos(turn), turn * np.sin(turn)])
-    points = rng.permutation(np.vstack([spiral, rng.uniform(-15, 15, (200, 2)), np.full((300, 2), 20.0), np.full((4, 2), -20.0)]))
+    points = rng.permutation(
+        np.vstack([spiral, rng.uniform(-15, 15, (200, 2)), np.full((300, 2), 20.0), np.full((4, 2), -20.0)])
+    )
     for radius, found in to_pandas(dbscan(as_points(spark, points), [0.05, 0.12])).groupby("radius"):
         kinds, labels = brute_dbscan(standardized(points), np.arange(len(points)), radius)
         assert found["kind"].tolist() == kinds
@@ -118,7 +120,9 @@ def test_bottom_up_merging_of_few_points_is_exact(spark):
     raw = np.random.default_rng(4).normal(size=(30, 2))
     points = standardized(raw)
     costs = {
-        "ward": lambda a, b: len(a) * len(b) / len(a + b) * np.sum((points[a].mean(axis=0) - points[b].mean(axis=0)) ** 2),
+        "ward": lambda a, b: len(a) * len(b) / len(a + b) * np.sum(
+            (points[a].mean(axis=0) - points[b].mean(axis=0)) ** 2
+        ),
         "complete": lambda a, b: distances(points[a], points[b]).max(),
         "average": lambda a, b: distances(points[a], points[b]).mean(),
     }
@@ -149,7 +153,9 @@ def test_kmeans_is_settled_and_repeatable(tables):
     np.testing.assert_allclose(full["distance"], distances(points, centers).min(axis=1), atol=0.01)
     assert full["cluster_no"].unique().tolist() == mini["cluster_no"].unique().tolist() == [0, 1, 2, 3, 4]
     assert (mini["distance"] ** 2).sum() <= 1.1 * (full["distance"] ** 2).sum()
-    pd.testing.assert_frame_equal(assigned, tables.run(clustering.kmeans_clusters, "model", "check_id"), check_exact=True)
+    pd.testing.assert_frame_equal(
+        assigned, tables.run(clustering.kmeans_clusters, "model", "check_id"), check_exact=True
+    )
 
 
 def test_no_cluster_stays_empty_when_the_draw_holds_only_copies(spark, monkeypatch):

@@ -23,7 +23,10 @@ def records(table: pd.DataFrame) -> list[tuple]:
 def test_parsing_reverses_the_standard_csv_writer(spark):
     rng = np.random.default_rng(0)
     files = [
-        [["".join(rng.choice(list('ab,"\n\r é\\'), rng.integers(5))) for _ in range(width)] for _ in range(rng.integers(1, 6))]
+        [
+            ["".join(rng.choice(list('ab,"\n\r é\\'), rng.integers(5))) for _ in range(width)]
+            for _ in range(rng.integers(1, 6))
+        ]
         for width in rng.integers(1, 5, 200)
     ]
     bodies = []
@@ -41,7 +44,9 @@ def test_every_upload_gets_a_fate(tables):
         39: "unsupported",
     }
     assert report[report["is_current"]].index.tolist() == [3, 7, 9, 13, 23, 25, 29, 35, 37]
-    assert records(report.loc[[3, 5, 7, 13, 25], ["n_rows", "n_columns"]]) == [(3, 6), (None, None), (2, 4), (0, 6), (2, 1)]
+    assert records(report.loc[[3, 5, 7, 13, 25], ["n_rows", "n_columns"]]) == [
+        (3, 6), (None, None), (2, 4), (0, 6), (2, 1)
+    ]
     reasons = tables.saved_csv(ingestion.csv_load_report, "skipped_files").set_index("upload_id")["reason"]
     assert reasons[[5, 11, 17]].tolist() == ["a quote is never closed", "more fields than the header", "no header"]
 
@@ -83,7 +88,10 @@ def test_types_come_from_all_values(tables):
 
 
 def test_unreadable_inputs_are_skipped(spark, tmp_path):
-    bodies = {"good.csv": 'n,x,ok,a.b\n1,NA,true,"two\nlines"\n2,2.5,FALSE\n', "wide.csv": "a\n1,2\n", "empty.csv": "", "book.xlsx": "?"}
+    bodies = {
+        "good.csv": 'n,x,ok,a.b\n1,NA,true,"two\nlines"\n2,2.5,FALSE\n', "wide.csv": "a\n1,2\n", "empty.csv": "",
+        "book.xlsx": "?"
+    }
     for name, body in bodies.items():
         (tmp_path / name).write_text(body)
     (table,) = load_tables(spark, [str(tmp_path / name) for name in [*bodies, "absent.csv"]]).values()
@@ -93,8 +101,12 @@ def test_unreadable_inputs_are_skipped(spark, tmp_path):
 
 def test_roles_of_the_shipment_columns(tables):
     roles = tables.run(ingestion.column_roles).set_index("column_name")
-    assert roles["n_unique"].to_dict() == tables.read("shipments").replace([np.inf, -np.inf], np.nan).nunique().to_dict()
-    assert records(roles.loc[["insured", "promised_on", "lane", "tariff", "remarks", "charge"]].drop(columns="n_unique")) == [
+    assert roles["n_unique"].to_dict() == tables.read("shipments").replace(
+        [np.inf, -np.inf], np.nan
+    ).nunique().to_dict()
+    assert records(
+        roles.loc[["insured", "promised_on", "lane", "tariff", "remarks", "charge"]].drop(columns="n_unique")
+    ) == [
         ("boolean", False, True, "classification"),
         ("datetime", False, False, "unknown"),
         ("categorical", False, True, "classification"),

@@ -34,11 +34,15 @@ def test_search_is_exact_with_many_cells_split_tiles_and_ties(spark, monkeypatch
     points[1] = 1e7
     frame = to_spark(spark, row_id=np.arange(900), features=points.tolist()).repartition(4)
     found = to_pandas(index.NeighborIndex.build(frame, 7).nearest(frame).selectExpr("row_id", "neighbors.neighbor_id"))
-    np.testing.assert_array_equal(np.stack(found["neighbor_id"]), distances(points, points).argsort(axis=1, kind="stable")[:, :7])
+    np.testing.assert_array_equal(
+        np.stack(found["neighbor_id"]), distances(points, points).argsort(axis=1, kind="stable")[:, :7]
+    )
 
 
 def nearest_rows(split) -> tuple[np.ndarray, np.ndarray]:
-    nearest = np.array([distances([point], split.train_x)[0].argsort(kind="stable")[:10].copy() for point in split.test_x])
+    nearest = np.array(
+        [distances([point], split.train_x)[0].argsort(kind="stable")[:10].copy() for point in split.test_x]
+    )
     return split.train_y[nearest], np.linalg.norm(split.test_x - split.train_x[nearest[:, 0]], axis=1)
 
 
@@ -65,6 +69,8 @@ def test_approximate_neighbors_are_nearly_the_nearest(tables, monkeypatch, rows_
 
     assert found["rank"].tolist() == list(range(1, 11)) * len(ids)
     assert not found.duplicated(["test_id", "neighbor_id"]).any()
-    np.testing.assert_allclose(found["distance"], exact[ids.searchsorted(found["test_id"]), ids.searchsorted(found["neighbor_id"])])
+    np.testing.assert_allclose(
+        found["distance"], exact[ids.searchsorted(found["test_id"]), ids.searchsorted(found["neighbor_id"])]
+    )
     assert found["distance"].sum() <= 1.04 * np.sort(exact)[:, :10].sum()
     assert ((found["distance"][::10] == 0) == (exact.min(axis=1) == 0)).all()

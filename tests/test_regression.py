@@ -15,7 +15,9 @@ def test_linear_models_equal_their_closed_forms(tables):
     split, predicted = tables.shipments("charge"), tables.run(regression.linear_regression)
     n = len(split.train_y)
     for model, penalty in {"linear": 0, "ridge": 1, "sgd": 1e-4 * n, "tweedie": 0.1 * n}.items():
-        np.testing.assert_allclose(predicted[predicted["model"] == model]["prediction"], ridge_predictions(split, penalty))
+        np.testing.assert_allclose(
+            predicted[predicted["model"] == model]["prediction"], ridge_predictions(split, penalty)
+        )
 
 
 def test_the_polynomial_equals_least_squares_on_its_terms(tables):
@@ -68,7 +70,9 @@ def test_ransac_refits_on_exactly_its_inliers(tables):
     expected = ridge_predictions(split._replace(train_x=split.train_x[inliers], train_y=split.train_y[inliers]))
     np.testing.assert_allclose(rows[rows["is_test"]]["prediction"], expected)
     plain_errors = split.train_y - ridge_predictions(split._replace(test_x=split.train_x))
-    assert inliers.sum() >= 0.85 * np.sum(np.abs(plain_errors) <= np.median(np.abs(split.train_y - np.median(split.train_y))))
+    assert inliers.sum() >= 0.85 * np.sum(
+        np.abs(plain_errors) <= np.median(np.abs(split.train_y - np.median(split.train_y)))
+    )
 
 
 @pytest.mark.parametrize("learner", [convex.fit_huber, convex.fit_linear_svr, robust.fit_ransac, robust.fit_theil_sen])
@@ -81,6 +85,7 @@ def test_robust_models_ignore_wild_targets(spark, learner):
         np.testing.assert_allclose(learner(examples).slopes, [3, -2, 0], atol=0.05)
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("query, shortfalls", [
     (regression.tree_regressors, {"decision_tree": 0.2, "random_forest": 0.03, "bagging": 0.03, "extra_trees": 0.03}),
     (regression.boosted_regressors, {"gradient_boosting": 0.03, "deep_boosting": 0.12}),
@@ -102,8 +107,12 @@ def test_held_out_accuracy_keeps_up_with_least_squares(many_shipments, query, sh
 def test_every_run_gets_its_own_ridge_blend(tables):
     log = complete(tables.read("holdout_values"), ["actual", "predicted"]).drop_duplicates()
     blends = tables.run(evaluation.blend_weights).set_index(["run_id", "term"])
-    cases = log.pivot(index=["run_id", "row_id"], columns="model").dropna(subset=[("predicted", member) for member in MEMBERS])
+    cases = log.pivot(index=["run_id", "row_id"], columns="model").dropna(
+        subset=[("predicted", member) for member in MEMBERS]
+    )
     assert len(blends) == 6 * cases.groupby("run_id").ngroups
     for run, rows in cases.groupby("run_id"):
         slopes, intercept = ridge(rows["predicted"][MEMBERS].to_numpy(), rows["actual"][MEMBERS[0]].to_numpy(), 1)
-        np.testing.assert_allclose(blends.loc[run].loc[[*MEMBERS, "intercept"], "coefficient"], [*slopes, intercept], atol=1e-7, rtol=1e-6)
+        np.testing.assert_allclose(
+            blends.loc[run].loc[[*MEMBERS, "intercept"], "coefficient"], [*slopes, intercept], atol=1e-7, rtol=1e-6
+        )

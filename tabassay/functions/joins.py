@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabassay.functions.frames import aggregate
-from tabassay.functions.sql import all_of, quoted, sum_of
+from tabassay.functions.sql import all_of, has_type, quoted, sum_of
 from tabassay.session import materialize
 
-ROWS_PER_SALT = 250_000
-MAX_SALTS = 1024
+# A hot key gets a salt per core once each has the least rows, and more where each would have over the most.
+LEAST_ROWS_PER_SALT, MOST_ROWS_PER_SALT = 2_000, 1_000_000
+MAX_SALTS = 100_000
 # The most frequent keys get salted. Any other key holds less than one part in this many of the rows.
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -70,23 +71,27 @@ def _hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     selected = [f"{quoted(key)} AS {name}" for key, name in zip(keys, names)]
     both = left.selectExpr(*selected, "true AS is_left").union(right.selectExpr(*selected, "false"))
     counts = aggregate(both, names, _left_rows="count_if(is_left)", _right_rows="count_if(NOT is_left)")
-    size = "greatest(_left_rows, _right_rows)"
-    return materialize(counts.where(f"{size} > {ROWS_PER_SALT}").orderBy(F.expr(size).desc()).limit(MAX_HOT_KEYS))
+    size = F.greatest("_left_rows", "_right_rows")
+    return materialize(counts.where(size > LEAST_ROWS_PER_SALT).orderBy(size.desc()).limit(MAX_HOT_KEYS))
 
 
 def _salted(side: DataFrame, hot: DataFrame, own: str, other: str, n_keys: int) -> DataFrame:
     """Give each row one of its own side's salts, and copy it once for each salt of the other side.
 
-    The salt comes from the input partition, which separates even exact copies and is the same when a task reruns.
+    The salt hashes the first column besides the keys with the input partition, which separates even exact copies.
+    Unlike a random salt, it is the same when a task reruns.
     """
+    cores = side.sparkSession.sparkContext.defaultParallelism
 
     def salts(prefix: str) -> str:
-        return f"int(least(greatest(ceil({prefix}_rows / {ROWS_PER_SALT}), 1), {MAX_SALTS}))"
+        per_core = f"least(ceil({prefix}_rows / {LEAST_ROWS_PER_SALT}), {cores})"
+        return f"int(least(greatest(1, {per_core}, ceil({prefix}_rows / {MOST_ROWS_PER_SALT})), {MAX_SALTS}))"
 
-    placed = side.withColumn("_partition", F.spark_partition_id())
+    others = [quoted(name) for name in side.columns if has_type(side, name, T.AtomicType) and not name.startswith(own)]
+    placed = side.withColumn("_scatter", F.xxhash64(F.spark_partition_id(), *others[:1]))
     return placed.join(F.broadcast(hot), F.expr(_same_key(own, "_hot", n_keys)), "left").selectExpr(
         *map(quoted, side.columns),
-        f"_partition % {salts(own)} AS {own}_salt",
+        f"int(pmod(_scatter, {salts(own)})) AS {own}_salt",
         f"explode(sequence(0, {salts(other)} - 1)) AS {own}_visit",
         f"coalesce({other}_rows > 0, false) AS {own}_matches",
     )

@@ -93,7 +93,8 @@ def mutual_information(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def forest_feature_elimination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The half of the battery measurements that a forest for the grade keeps longest."""
-    importances, dropped_in = selection.eliminate_features(_graded_batteries(spark, sf_dir))
+    with _graded_batteries(spark, sf_dir) as examples:
+        importances, dropped_in = selection.eliminate_features(examples)
     rows = zip(BATTERY_FEATURES, importances, dropped_in)
     table = small_table(spark, rows, "feature string, first_importance double, dropped_in int")
     return table.selectExpr("*", "dropped_in IS NULL AS selected")

@@ -14,6 +14,8 @@ from tabassay.session import shared_folder
 
 OUTPUT_SETTING = "spark.tabassay.outputDir"
 
+# The subfolder with an empty file for each result that was saved.
+_SAVED = "_saved"
 # RFC 4180 quoting, with text kept verbatim.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -38,29 +40,39 @@ class OutputFolder:
         return OutputFolder(self.spark, self.path(name))
 
     def exists(self, name: str) -> bool:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+        files, path = self._locate(name)
+        return files.exists(path)
+
+    def claim(self, name: str) -> str:
+        """The path of a result that may be replaced. Anything there that no job saved is an error, and is kept."""
+        files, marker = self._locate(f"{_SAVED}/{name}")
+        if not files.exists(marker):
+            if self.exists(name):
+                raise FileExistsError(f"{self.path(name)} was not saved by this library and is not replaced")
+            files.create(marker).close()
+        return self.path(name)
 
     def save_csv(self, **tables: DataFrame) -> None:
         """Save each table, under its keyword, as CSV with a header."""
 
         def save(name: str) -> None:
-            tables[name].write.csv(self.path(name), mode="overwrite", **_CSV_OPTIONS)
+            table = tables[name].coalesce(1) if tables[name].isLocal() else tables[name]
+            table.write.csv(self.claim(name), mode="overwrite", **_CSV_OPTIONS)
 
         run_all(self.spark, {name: partial(save, name) for name in tables})
 
     def save_parquet(self, name: str, table: DataFrame) -> DataFrame:
         """Save a table and return the saved copy."""
-        table.write.parquet(self.path(name), mode="overwrite")
+        table.write.parquet(self.claim(name), mode="overwrite")
         return self.spark.read.schema(table.schema).parquet(self.path(name))
 
     def save_json_lines(self, name: str, table: DataFrame) -> None:
-        table.write.json(self.path(name), mode="overwrite", ignoreNullFields=False)
+        table.write.json(self.claim(name), mode="overwrite", ignoreNullFields=False)
 
     def save_report(self, name: str, report: dict) -> None:
         """Save one JSON document, on whichever file system the folder lies."""
         document = small_table(self.spark, [(json.dumps(report, indent=2, default=str),)], "value string")
-        document.write.mode("overwrite").text(self.path(name))
+        document.write.mode("overwrite").text(self.claim(name))
 
     def load_report(self, name: str) -> dict:
         return json.loads(self.spark.read.text(self.path(name), wholetext=True).first().value)
@@ -70,3 +82,8 @@ class OutputFolder:
         if not self.exists(f"{name}/_SUCCESS"):
             self.save_report(name, make())
         return self.load_report(name)
+
+    def _locate(self, name: str) -> tuple:
+        """Hadoop's file system and path for a name, which PySpark has no interface for."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -12,6 +12,9 @@ from tabassay.functions.sql import quoted
 from tabassay.session import materialize
 from tabassay.sources.csv_text import SQL_TYPES, inferred_type, unless_missing
 
+# Spellings of dates besides ISO 8601, each with an optional time. Of several that fit a column, the first counts.
+DATE_FORMATS = ("M/d/yyyy", "d/M/yyyy", "yyyy/M/d", "d.M.yyyy", "d-M-yyyy", "MMM d[,] yyyy", "d MMM yyyy")
+
 _SURPLUS = "_surplus_field"
 
 
@@ -53,10 +56,18 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
     columns = layout.fieldNames()
     raw = spark.read.csv(path, schema=layout.add(_SURPLUS, "string"), **options)
     values = cells(raw, columns, keep=[_SURPLUS], text=lambda _, name: unless_missing(quoted(name)))
-    kinds = aggregate(values, ["column_name"], kind=inferred_type("text"), surplus=f"count({_SURPLUS})").collect()
-    if any(row.surplus for row in kinds):
-        raise ValueError("a record has more fields than the header")
-    typed = {name: f"CAST({unless_missing(quoted(name))} AS {SQL_TYPES[kind]})" for name, kind, _ in kinds}
+    formats = (f"WHEN count({_as_date('text', spelling)}) THEN '{spelling}'" for spelling in DATE_FORMATS)
+    verdicts = aggregate(
+        values, ["column_name"], kind=inferred_type("text"), date_format=f"CASE count(text) {' '.join(formats)} END",
+        surplus=f"count({_SURPLUS})",
+    )
+    typed = {}
+    for name, kind, date_format, surplus in verdicts.collect():
+        if surplus:
+            raise ValueError("a record has more fields than the header")
+        text = unless_missing(quoted(name))
+        is_dated = kind == "string" and date_format
+        typed[name] = _as_date(text, date_format) if is_dated else f"CAST({text} AS {SQL_TYPES[kind]})"
     return with_columns(raw.drop(_SURPLUS), typed)
 
 
@@ -80,3 +91,9 @@ def load_tables(spark: SparkSession, paths: Sequence[str]) -> dict[str, DataFram
         return table
 
     return successes(attempt_all(spark, {path: partial(load, path) for path in paths}))
+
+
+def _as_date(text: str, spelling: str) -> str:
+    """Text that cannot be a date is ruled out first, because each failed parse costs the JVM an exception."""
+    could_be = f"{text} RLIKE '^[0-9A-Za-z]{{1,4}}[-/. ][0-9A-Za-z]{{1,3}},?[-/. ][0-9]'"
+    return f"IF({could_be}, try_cast(try_to_timestamp({text}, '{spelling}[ H:mm[:ss]]') AS timestamp_ntz), NULL)"

@@ -67,4 +67,4 @@ def update_partitions(
         outputs.save_report("staged_batch", {"batch_id": batch_id})
     staged = outputs.spark.read.schema(changes.schema).parquet(outputs.path("staged"))
     writer = staged.hint("rebalance", PARTITION).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(outputs.path(TABLE), mode="overwrite", partitionBy=PARTITION)
+    writer.parquet(outputs.claim(TABLE), mode="overwrite", partitionBy=PARTITION)

@@ -1,5 +1,8 @@
 """Exact statistics, ordering, joins and components, with their paths for large inputs forced on."""
 
+import operator
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,7 +14,7 @@ from tabassay.functions.frames import collect_bounded
 from tabassay.functions.ordered import with_row_ids, with_total_before
 from tabassay.functions.sql import literal, quoted
 from tabassay.operators.merge import MERGE_TYPES, merge
-from tests.helpers import assert_same_rows, to_pandas, to_spark
+from tests.helpers import as_points, assert_same_rows, to_pandas, to_spark
 
 
 @pytest.mark.parametrize(
@@ -65,7 +68,7 @@ def test_row_ids_do_not_depend_on_layout(spark, many_partitions):
 
 @pytest.mark.parametrize("how", MERGE_TYPES)
 def test_salted_merge_equals_pandas(spark, monkeypatch, how):
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+    monkeypatch.setattr(joins, "LEAST_ROWS_PER_SALT", 5)
     left = pd.DataFrame({"key": ["both"] * 40 + ["left"] * 20 + [None] * 12 + ["few", "lone"], "v": 1})
     right = pd.DataFrame({"key": ["both"] * 11 + ["right"] * 20 + [None] * 2 + ["few"] * 8, "v": range(41)})
     merged = merge(spark.createDataFrame(left).repartition(3), spark.createDataFrame(right), ["key"], how, side="side")
@@ -109,3 +112,21 @@ def test_a_failing_step_does_not_stop_the_others(spark):
     outcomes = attempt_all(spark, {"bad": lambda: 1 / 0, "good": spark.range(3).count})
     assert outcomes["bad"].error_text.startswith("ZeroDivisionError")
     assert outcomes["good"].value == 3
+
+
+def test_saving_replaces_earlier_results_but_nothing_else(outputs):
+    outputs.save_report("report", {"run": 1})
+    outputs.save_report("report", {"run": 2})
+    assert outputs.load_report("report") == {"run": 2}
+
+    Path(outputs.path("notes")).write_text("kept")
+    with pytest.raises(FileExistsError):
+        outputs.save_report("notes", {})
+    assert Path(outputs.path("notes")).read_text() == "kept"
+
+
+def test_lost_blocks_are_rebuilt_unchanged(spark):
+    with as_points(spark, np.random.default_rng(3).normal(size=(9000, 2))) as points:
+        before = points.blocks.reduce(lambda ids, *_: ids.tolist(), operator.concat)
+        points.blocks.release()
+        assert points.blocks.reduce(lambda ids, *_: ids.tolist(), operator.concat) == before

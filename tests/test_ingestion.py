@@ -12,7 +12,7 @@ from tabassay.operators.roles import infer_roles
 from tabassay.plans.ingest import report_uploads
 from tabassay.queries import ingestion
 from tabassay.sources.csv_text import parse_uploads, uploads_from_folder
-from tabassay.sources.tables import load_tables
+from tabassay.sources.tables import load_tables, read_csv
 from tests.helpers import to_pandas, to_spark
 
 
@@ -99,6 +99,15 @@ def test_unreadable_inputs_are_skipped(spark, tmp_path):
     assert sorted(map(tuple, table.collect())) == [(1, None, True, "two\nlines"), (2, 2.5, False, None)]
 
 
+def test_csv_dates_are_read_in_the_spelling_that_fits_all_of_them(spark, tmp_path):
+    (tmp_path / "dates.csv").write_text(
+        'us,eu,words,mixed\n1/2/2024 7:30,1/2/2024,"Jan 5, 2024",1/2/2024\n1/13/2024,13/1/2024,NA,soon\n'
+    )
+    assert tuple(read_csv(spark, str(tmp_path / "dates.csv")).first()) == (
+        datetime(2024, 1, 2, 7, 30), datetime(2024, 2, 1), datetime(2024, 1, 5), "1/2/2024",
+    )
+
+
 def test_roles_of_the_shipment_columns(tables):
     roles = tables.run(ingestion.column_roles).set_index("column_name")
     assert roles["n_unique"].to_dict() == tables.read("shipments").replace(

@@ -18,11 +18,12 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     defaults = CleaningOptions()
     parser = argparse.ArgumentParser(prog="tabassay", description="Profile, clean, explore and model tables on Spark.")
     parser.add_argument(
-        "inputs", nargs="+", help="paths ending in .csv, .parquet, .orc or .json; related tables are merged"
+        "inputs", nargs="+", help="paths ending in .csv, .xlsx, .parquet, .orc or .json; related tables are merged"
     )
     parser.add_argument("--output", required=True, help="the folder for all results; a rerun replaces them")
     parser.add_argument("--target", help="the column to predict; without one, only phases that need none are run")
     parser.add_argument("--id-column", help="a unique integer key of the first input")
+    parser.add_argument("--series-column", help="the column that tells time series apart")
     parser.add_argument("--phases", nargs="+", choices=PHASES, default=PHASES, metavar="PHASE", help=", ".join(PHASES))
     parser.add_argument("--merge", choices=MERGE_TYPES, default="inner")
     parser.add_argument("--missing", choices=MISSING_STRATEGIES, default=defaults.missing_strategy)
@@ -42,7 +43,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         given.missing, outlier_method=given.outlier_method, outlier_action=given.outlier_action, scaling=given.scaling
     )
     spark = build_session()
-    options = RunOptions(given.target, given.id_column, given.phases, given.merge, cleaning, given.thorough)
+    options = RunOptions(
+        given.target, given.id_column, given.phases, given.merge, cleaning, given.thorough, given.series_column
+    )
     result = analyze_files(spark, given.inputs, OutputFolder(spark, given.output), options)
     result.phases.show(truncate=80)
     if result.ranking is not None:

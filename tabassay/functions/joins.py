@@ -84,8 +84,9 @@ def _salted(side: DataFrame, hot: DataFrame, own: str, other: str, n_keys: int)
     cores = side.sparkSession.sparkContext.defaultParallelism
 
     def salts(prefix: str) -> str:
-        per_core = f"least(ceil({prefix}_rows / {LEAST_ROWS_PER_SALT}), {cores})"
-        return f"int(least(greatest(1, {per_core}, ceil({prefix}_rows / {MOST_ROWS_PER_SALT})), {MAX_SALTS}))"
+        rows = f"greatest({prefix}_rows, 1)"
+        per_core = f"least(ceil({rows} / {LEAST_ROWS_PER_SALT}), {cores})"
+        return f"int(least(greatest({per_core}, ceil({rows} / {MOST_ROWS_PER_SALT})), {MAX_SALTS}))"
 
     others = [quoted(name) for name in side.columns if has_type(side, name, T.AtomicType) and not name.startswith(own)]
     placed = side.withColumn("_scatter", F.xxhash64(F.spark_partition_id(), *others[:1]))

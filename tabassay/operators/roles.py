@@ -31,6 +31,7 @@ class ColumnFacts:
     role: str
     n_unique: int
     n_missing: int
+    date_text_share: float
 
     @property
     def is_regression_candidate(self) -> bool:
@@ -99,7 +100,7 @@ def infer_roles(frame: DataFrame, row_order: str, exact_counts: bool = False) ->
             role = "categorical" if n_unique <= MAX_TEXT_CATEGORIES and share < MAX_TEXT_SHARE else "text"
         else:
             role = "unknown"
-        columns[name] = ColumnFacts(name, role, n_unique, n_rows - row.n)
+        columns[name] = ColumnFacts(name, role, n_unique, n_rows - row.n, row.n_dates / max(row.n, 1))
     return TableFacts(n_rows, columns)
 
 

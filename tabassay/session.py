@@ -14,15 +14,16 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Wide tables make generated methods too long for the JVM to compile. Spark then splits them instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Both shorten the fixed cost of a job, which iterative fits pay hundreds of times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.python.unix.domain.socket.enabled": "true",
 }
+# This shortens every pass of an iterative fit. A cluster's temporary folder can be too deep for a socket's path.
+LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's defaults. Any other session works as well."""
-    builder = SparkSession.builder.appName("tabassay").config(map={**SESSION_DEFAULTS, **(settings or {})})
+    """Start a session with the library's defaults, which `settings` override. Any other session works as well."""
+    defaults = SESSION_DEFAULTS | (LOCAL_DEFAULTS if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("tabassay").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -1,4 +1,4 @@
-"""Reading raw files, and profiling columns."""
+"""Reading raw files, and profiling columns. All files here, the broken ones too, are made up for the tests."""
 
 import csv
 import io

@@ -25,7 +25,7 @@ class LineBlocks:
 
     window: int = 3
     surge_share: float = 0.5
-    outside_weight: float = 0.05
+    outside_weight: float = 0.02
 
     def extract(self, html: str) -> str:
         """The lines of every hill that surges, from its foot to its dive, joined by single spaces."""

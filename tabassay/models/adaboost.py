@@ -10,12 +10,12 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from tabassay.functions.matrices import matrix_udf
-from tabassay.models.examples import Examples, Model, with_scores
+from tabassay.models.examples import Examples, Model, to_bins, with_scores
 
 N_BINS = 64
-ROWS_FOR_BIN_EDGES = 10_000
 # Weight updates are replayed in each pass until this many have built up, and then cached.
 UPDATES_PER_CACHE = 10
 
@@ -40,7 +40,8 @@ class _WeightedRows:
     """Cached blocks of (bins, labels, weights)."""
 
     def __init__(self, examples: Examples, edges: np.ndarray):
-        self._caches = [examples.blocks.map(lambda _, x, y: (_to_bins(x, edges), y, np.ones(len(y)))).cache()]
+        binned = examples.blocks.map(lambda _, x, y: (to_bins(x, edges).astype(np.uint8), y, np.ones(len(y))))
+        self._caches = [binned.cache()]
         self._current = self._caches[0]
         self._n_updates = 0
 
@@ -89,7 +90,7 @@ def fit_adaboost_classifier(examples: Examples, n_trees: int = 100) -> Model:
             rows.reweight(partial(factors, tree, boost, 1 - error + error * boost))
 
     def shares(features: np.ndarray) -> np.ndarray:
-        bins, votes = _to_bins(features, edges), np.zeros((len(features), n_classes))
+        bins, votes = to_bins(features, edges), np.zeros((len(features), n_classes))
         for tree, say in zip(trees, says):
             votes[np.arange(len(bins)), tree.predict(bins)] += say
         return votes / sum(says)
@@ -97,11 +98,30 @@ def fit_adaboost_classifier(examples: Examples, n_trees: int = 100) -> Model:
     return lambda frame: with_scores(frame, matrix_udf(shares, "array<double>"))
 
 
-def fit_adaboost_regressor(examples: Examples, n_trees: int = 100, depth: int = 3) -> Model:
+class MedianOfTrees(NamedTuple):
+    """Predicts the median of all `trees`, each weighted by its say."""
+
+    edges: np.ndarray
+    trees: list[_Tree]
+    says: np.ndarray
+
+    def __call__(self, frame: DataFrame) -> DataFrame:
+        return frame.withColumn("prediction", matrix_udf(self._predict, "double"))
+
+    def _predict(self, features: np.ndarray) -> np.ndarray:
+        bins = to_bins(features, self.edges)
+        predictions = np.column_stack([tree.predict(bins) for tree in self.trees])
+        order = np.argsort(predictions, axis=1, kind="stable")
+        middle = (np.cumsum(self.says[order], axis=1) >= self.says.sum() / 2).argmax(axis=1)
+        return np.take_along_axis(predictions, order, axis=1)[np.arange(len(features)), middle]
+
+
+def fit_adaboost_regressor(examples: Examples, n_trees: int = 100, depth: int = 3, rate: float = 0.01) -> MedianOfTrees:
     """Boost trees by lowering the weight of well-predicted rows, and predict with their weighted median.
 
-    Boosting ends early once a tree's weighted error reaches half of its largest (Drucker, 1997). A few wild labels
-    can take over nearly all weight before that, so only as many leading trees are kept as fit the training rows best.
+    Errors are measured against the largest one, so a single wild label would gain a hundredfold in weight with every
+    tree. The learning `rate` is the exponent that damps each update. Boosting ends early only if a tree's weighted
+    error reaches half of its largest (Drucker, 1997).
     """
     edges = _bin_edges(examples)
     trees, says = [], []
@@ -129,28 +149,12 @@ def fit_adaboost_regressor(examples: Examples, n_trees: int = 100, depth: int =
                 break
             trees.append(tree)
             says.append(np.log((1 - loss) / loss))
-            rows.reweight(partial(factors, tree, loss / (1 - loss), largest, weight / examples.size))
-
-    def weighted_median(count: int, features: np.ndarray) -> np.ndarray:
-        bins = _to_bins(features, edges)
-        predictions = np.column_stack([tree.predict(bins) for tree in trees[:count]])
-        order = np.argsort(predictions, axis=1, kind="stable")
-        middle = (np.cumsum(np.array(says)[order], axis=1) >= sum(says[:count]) / 2).argmax(axis=1)
-        return np.take_along_axis(predictions, order, axis=1)[np.arange(len(features)), middle]
-
-    counts = np.unique(np.geomspace(1, len(trees), 12).round().astype(int))
-    misfits = examples.blocks.reduce(lambda _, x, y: [np.sum((weighted_median(count, x) - y) ** 2) for count in counts])
-    predict = partial(weighted_median, counts[np.argmin(misfits)])
-    return lambda frame: frame.withColumn("prediction", matrix_udf(predict, "double"))
+            rows.reweight(partial(factors, tree, (loss / (1 - loss)) ** rate, largest, weight / examples.size))
+    return MedianOfTrees(edges, trees, np.array(says))
 
 
 def _bin_edges(examples: Examples) -> np.ndarray:
-    features, _ = examples.draw(ROWS_FOR_BIN_EDGES)
-    return np.quantile(features, np.arange(N_BINS - 1) / (N_BINS - 1), axis=0, method="lower").T
-
-
-def _to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    return np.array([np.searchsorted(own, column) for own, column in zip(edges, features.T)], dtype=np.uint8).T
+    return examples.bin_edges(N_BINS)[:-1]
 
 
 def _grow(rows: _WeightedRows, depth: int, targets: Callable[[np.ndarray], np.ndarray]) -> tuple[_Tree, np.ndarray]:

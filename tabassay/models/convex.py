@@ -11,11 +11,12 @@ from functools import partial
 import numpy as np
 
 from tabassay.functions.concurrent import run_all
+from tabassay.functions.iteration import until_converged
 from tabassay.models.examples import Examples
 from tabassay.models.linear import LinearModel, OneAgainstRest, fit_ridge, fit_ridge_classifier, squared_error
 from tabassay.models.moments import solve_symmetric
 
-MAX_PASSES = 100
+MAX_PASSES = 1000
 # The corner of a loss is rounded off, in the end over this share of the margin or of an ordinary error.
 FINAL_SMOOTHING = 0.002
 
@@ -125,7 +126,7 @@ def minimize(
 
     parameters, length = start, 1.0
     value, gradient, curvature = evaluate(parameters)
-    for _ in range(MAX_PASSES):
+    for _ in until_converged("Newton's method", MAX_PASSES):
         step = length * solve_symmetric(curvature + 1e-10 * np.diag(np.diag(curvature)), -gradient)
         if not is_allowed(parameters + step):
             length /= 2

@@ -4,6 +4,7 @@ A learner takes `Examples` and returns a model. A model takes a frame with `feat
 classifiers that is the position of a class in `Examples.classes`, and `scores` holds one score per class.
 """
 
+import math
 import threading
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Sequence
@@ -15,16 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabassay.functions.blocks import Blocks
-from tabassay.functions.frames import collect_bounded, task_count
+from tabassay.functions.frames import collect_bounded
 from tabassay.functions.matrices import draw_rows
 from tabassay.functions.sql import all_present, array_of, literal_array, position_of_max, quoted
-from tabassay.functions.statistics import summarize
+from tabassay.functions.statistics import order_statistics, summarize, summarize_groups
 from tabassay.models.moments import Moments, merge_groups, merge_moments, moments_by_group, moments_of
 from tabassay.operators.scaling import scale_from
 from tabassay.session import materialize
 
 MAX_CLASSES = 1000
-LEAST_ROWS_PER_TASK = 4_000
+# Above this many rows, the number of tasks doubles with every fourfold of rows.
+ROWS_FOR_ONE_TASK = 1_000
 MOST_CELLS_PER_TASK = 8_000_000
 
 Model = Callable[[DataFrame], DataFrame]
@@ -81,6 +83,18 @@ class Examples:
         """Features and labels of a repeatable random draw."""
         return self.shared(("draw", size), lambda: draw_rows(self.frame, self.size, size, "features", "label"))
 
+    def bin_edges(self, n_bins: int) -> np.ndarray:
+        """Per feature, and last for the label: the largest value in each exact quantile bin but the highest."""
+
+        def compute() -> np.ndarray:
+            values = self.frame.selectExpr("posexplode(array_append(features, label)) AS (position, value)")
+            ranks = [-(-number * self.size // n_bins) - 1 for number in range(1, n_bins)]
+            columns = summarize_groups(values)
+            found = order_statistics(values, columns, dict.fromkeys(columns, ranks))
+            return np.array([[found[position][rank] for rank in ranks] for position in sorted(found)])
+
+        return self.shared(("edges", n_bins), compute)
+
     def where(self, condition: str) -> "Examples":
         subset = self.frame.where(condition)
         return Examples(subset, subset.count(), self.names, self.classes)
@@ -151,13 +165,22 @@ def with_scores(frame: DataFrame, scores: Column | str) -> DataFrame:
     return scored.selectExpr("*", f"double({position_of_max('scores')}) AS prediction")
 
 
+def to_bins(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The bin of every value of a matrix, given each column's sorted edges. Equal values share a bin."""
+    return np.array([np.searchsorted(own, column) for own, column in zip(edges, values.T)]).T
+
+
 def shuffled(rows: DataFrame, size: int, width: int) -> DataFrame:
     """Store rows evenly spread and in a pseudo-random order that depends only on their ids.
 
-    Seeded fits then repeat whatever the layout of the input was.
+    The number of tasks follows from the size alone, so seeded fits repeat on any input layout and any cluster.
     """
-    tasks = task_count(rows.sparkSession, size, LEAST_ROWS_PER_TASK, MOST_CELLS_PER_TASK // width)
-    return materialize(rows.repartition(tasks, "row_id").sortWithinPartitions(F.expr("xxhash64(row_id, 'order')")))
+    doublings = (max(size // ROWS_FOR_ONE_TASK, 1).bit_length() - 1) // 2
+    return materialize(dealt_by_id(rows, max(2**doublings, math.ceil(size * width / MOST_CELLS_PER_TASK))))
+
+
+def dealt_by_id(rows: DataFrame, tasks: int) -> DataFrame:
+    return rows.repartition(tasks, "row_id").sortWithinPartitions(F.expr("xxhash64(row_id, 'order')"))
 
 
 def arrange_rows(

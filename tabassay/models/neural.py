@@ -21,26 +21,26 @@ LEARNING_RATE = 0.003
 VALIDATE_EVERY = 10
 PATIENCE = 8
 LEAST_PROGRESS = 1e-4
-# Inputs are cut off this many deviations from their mean, so that a wild value cannot swamp a layer.
-INPUT_LIMIT = 8.0
+# Passes over all rows, the validation rows included, that finish the best weights.
+FINAL_PASSES = 2
 
 
 def fit_network(examples: Examples, hidden: Sequence[int] = (100, 50), max_passes: int = 500) -> Model:
-    """Train on squared error or cross-entropy, and keep the weights that did best on the validation rows."""
+    """Train on squared error or cross-entropy, stop by the validation rows, and finish on all rows."""
     mean, spread = examples.moments.mean, examples.moments.spread
     n_classes = len(examples.classes or ())
     sizes = [len(examples.names), *hidden, n_classes or 1]
 
     def inputs(features):
-        return np.clip((features - mean[:-1]) / spread[:-1], -INPUT_LIMIT, INPUT_LIMIT)
+        return (features - mean[:-1]) / spread[:-1]
 
     def outputs(raw):
         return _softmax(raw) if n_classes else raw
 
-    def one_pass(pass_no, state, row_ids, features, labels):
+    def one_pass(pass_no, state, row_ids, features, labels, validate=True):
         x = inputs(features)
         y = np.eye(n_classes)[labels.astype(int)] if n_classes else (labels[:, None] - mean[-1]) / spread[-1]
-        n_held = len(y) // VALIDATE_EVERY
+        n_held = len(y) // VALIDATE_EVERY if validate else 0
         held = slice(n_held or len(y))
         guess = outputs(_forward(state[0], sizes, x[held])[-1])
         loss = -np.sum(y[held] * np.log(guess + 1e-12)) if n_classes else np.sum((guess - y[held]) ** 2)
@@ -58,17 +58,19 @@ def fit_network(examples: Examples, hidden: Sequence[int] = (100, 50), max_passe
     for layer in _layers(state[0], sizes)[:-1]:
         layer[:-1] = generator.normal(0, np.sqrt(2 / sum(layer.shape)), layer[:-1].shape)
 
-    best, best_loss, best_pass = state[0], np.inf, 0
-    for pass_no in range(max_passes):
+    best, best_loss, best_pass = state, np.inf, 0
+    for pass_no in range(max_passes - FINAL_PASSES):
         total, loss, n_held = examples.blocks.reduce(partial(one_pass, pass_no, state))
         if loss / n_held < best_loss - LEAST_PROGRESS:
-            best, best_loss, best_pass = state[0], loss / n_held, pass_no
+            best, best_loss, best_pass = state, loss / n_held, pass_no
         if pass_no - best_pass >= PATIENCE:
             break
         state = total / examples.size
+    for pass_no in range(best_pass, best_pass + FINAL_PASSES):
+        best = examples.blocks.reduce(partial(one_pass, pass_no, best, validate=False))[0] / examples.size
 
     def predict(features):
-        guess = outputs(_forward(best, sizes, inputs(features), product)[-1])
+        guess = outputs(_forward(best[0], sizes, inputs(features), product)[-1])
         return guess if n_classes else guess[:, 0] * spread[-1] + mean[-1]
 
     if n_classes:

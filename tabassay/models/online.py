@@ -10,12 +10,13 @@ from functools import partial
 import numpy as np
 
 from tabassay.functions.blocks import block_generator
+from tabassay.functions.iteration import until_converged
 from tabassay.functions.matrices import chunks
 from tabassay.models.examples import Examples, Model
 from tabassay.models.linear import LinearModel, OneAgainstRest
 from tabassay.settings import SEED
 
-MAX_PASSES = 20
+MAX_PASSES = 1000
 ROWS_PER_STEP = 16
 WEIGHT_DECAY = 1e-4
 # Errors under this share of the target's deviation cost nothing.
@@ -67,7 +68,7 @@ def fit_online(examples: Examples, rule: Rule) -> Model:
         return total
 
     weights = np.zeros((len(mean), n_classes or 1))
-    for pass_no in range(MAX_PASSES):
+    for pass_no in until_converged("an online learner", MAX_PASSES):
         before, weights = weights, examples.blocks.reduce(partial(one_pass, pass_no, weights)) / examples.size
         if np.linalg.norm(weights - before) <= 0.005 * np.linalg.norm(weights):
             break

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from tabassay.functions.blocks import block_generator
+from tabassay.functions.iteration import until_converged
 from tabassay.functions.sql import literal
 from tabassay.functions.statistics import summarize
 from tabassay.models.examples import Examples
@@ -14,7 +15,7 @@ from tabassay.models.moments import moments_of
 from tabassay.settings import SEED
 
 LEAST_SUBSETS = 5_000
-MAX_MEDIAN_PASSES = 100
+MAX_MEDIAN_PASSES = 1000
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,7 @@ def fit_theil_sen(examples: Examples) -> LinearModel:
     fits = examples.blocks.map(fit_subsets).cache()
     try:
         total, weight = fits.reduce(lambda planes: (len(planes) * np.median(planes, axis=0), len(planes)))
-        for _ in range(MAX_MEDIAN_PASSES):
+        for _ in until_converged("the spatial median", MAX_MEDIAN_PASSES):
             guess = total / weight
             total, weight = fits.reduce(lambda planes: pull_towards(planes, guess))
             if np.linalg.norm(total / weight - guess) <= 1e-5 * moments.spread[-1]:

@@ -13,16 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabassay.functions.concurrent import run_all
+from tabassay.functions.matrices import matrix_udf
 from tabassay.functions.sql import array_of, sum_of
-from tabassay.models.examples import Examples, Model, with_scores
+from tabassay.models.examples import Examples, Model, dealt_by_id, to_bins, with_scores
+from tabassay.session import materialize
 from tabassay.settings import SEED
 
 N_TREES = 100
 TREE_DEPTH = 10
-MAX_FOREST_DEPTH = 12
-MIN_LEAF_ROWS = 5
+# Leaves hold several rows, which keeps a wild label from becoming a prediction. Averaging lets forests have fewer.
+FOREST_LEAF_ROWS, LEAF_ROWS = 5, 20
 # Candidate cuts per feature. Forests have thousands of times more nodes to search than boosted trees have.
 FOREST_BINS, FINE_BINS = 48, 128
+# Extra trees see this many copies of each feature, each with its own random share of the candidate cuts.
+RANDOM_CUT_SETS = 4
 # Boosting runs hundreds of short jobs, so smaller tasks would spend their time on being scheduled.
 LEAST_BOOSTED_ROWS_PER_TASK = 25_000
 
@@ -56,43 +60,59 @@ def fit_logistic(examples: Examples, c: float = 1.0, tolerance: float = 1e-7) ->
     return SparkModel(estimator.fit(_vectors(examples)))
 
 
-def fit_tree(examples: Examples, depth: int = TREE_DEPTH) -> SparkModel:
+def fit_tree(examples: Examples, depth: int = TREE_DEPTH, leaf_rows: int = LEAF_ROWS) -> SparkModel:
     kind = DecisionTreeClassifier if examples.classes else DecisionTreeRegressor
-    settings = _tree_settings(examples, depth, FINE_BINS, leaf_rows=4 * MIN_LEAF_ROWS)
-    return SparkModel(kind(**settings).fit(_vectors(examples)))
+    return SparkModel(kind(**_tree_settings(depth, FINE_BINS, leaf_rows)).fit(_vectors(examples)))
 
 
 def fit_forest(
     examples: Examples, n_trees: int = N_TREES, feature_share: str | None = None, resample: bool = True,
-    depth: int | None = None,
+    depth: int = TREE_DEPTH, leaf_rows: int = FOREST_LEAF_ROWS,
 ) -> SparkModel:
-    """A random forest. Each node tries the root of the number of features for classes, and a third for values.
-
-    By default trees get one level deeper for every eightfold of rows.
-    """
+    """A random forest. Each node tries the root of the number of features for classes, and a third for values."""
     kind = RandomForestClassifier if examples.classes else RandomForestRegressor
-    depth = depth or min(MAX_FOREST_DEPTH, 4 + int(math.log(examples.size, 8)))
     estimator = kind(
-        numTrees=n_trees, bootstrap=resample, **_tree_settings(examples, depth, FOREST_BINS),
-        featureSubsetStrategy=feature_share or ("sqrt" if examples.classes else str(max(3, len(examples.names) // 3))),
+        numTrees=n_trees, bootstrap=resample, featureSubsetStrategy=feature_share or str(_features_per_node(examples)),
+        **_tree_settings(depth, FOREST_BINS, leaf_rows),
     )
     return SparkModel(estimator.fit(_vectors(examples)))
 
 
-def fit_bagging(examples: Examples) -> SparkModel:
+def fit_bagging(examples: Examples, depth: int = TREE_DEPTH, leaf_rows: int = FOREST_LEAF_ROWS) -> SparkModel:
     """Trees on resampled rows, each trying all features."""
-    return fit_forest(examples, feature_share="all")
+    return fit_forest(examples, feature_share="all", depth=depth, leaf_rows=leaf_rows)
+
+
+def fit_extra_trees(examples: Examples, depth: int = TREE_DEPTH, leaf_rows: int = FOREST_LEAF_ROWS) -> "ExtraTrees":
+    """Trees on all rows that differ by their randomised splits.
+
+    The candidate cuts of each feature are dealt at random into a few sets, and a node may use only a few random sets.
+    """
+    edges = np.pad(examples.bin_edges(FOREST_BINS)[:-1], ((0, 0), (0, 1)), constant_values=np.inf)
+    dealt = np.random.default_rng(SEED).permuted(edges.reshape(len(edges), -1, RANDOM_CUT_SETS), axis=2)
+    cut_sets = dealt.transpose(0, 2, 1).reshape(len(edges) * RANDOM_CUT_SETS, -1)
+    names = np.repeat(examples.names, RANDOM_CUT_SETS)
+    coarse = Examples(materialize(_coarsened(examples.frame, cut_sets)), examples.size, names, examples.classes)
+    share = str(_features_per_node(examples))
+    return ExtraTrees(fit_forest(coarse, N_TREES, share, False, depth, leaf_rows), cut_sets)
 
 
-def fit_extra_trees(examples: Examples) -> SparkModel:
-    """Trees on all rows that differ by their randomised splits: each node may cut only a few random features."""
-    return fit_forest(examples, resample=False)
+@dataclass(frozen=True)
+class ExtraTrees:
+    forest: SparkModel
+    cut_sets: np.ndarray
 
+    def __call__(self, frame: DataFrame) -> DataFrame:
+        predicted = self.forest(_coarsened(frame.selectExpr("*", "features AS _plain"), self.cut_sets))
+        return predicted.withColumn("features", F.col("_plain")).drop("_plain")
 
-def fit_boosting(examples: Examples, depth: int = 3, rate: float = 0.1, n_trees: int = N_TREES) -> Model:
+
+def fit_boosting(
+    examples: Examples, depth: int = 3, rate: float = 0.1, n_trees: int = N_TREES, leaf_rows: int = LEAF_ROWS
+) -> Model:
     """Gradient-boosted trees. More than two classes are boosted one against the rest, side by side."""
-    settings = {"maxIter": n_trees, **_tree_settings(examples, depth, FINE_BINS, leaf_rows=4 * MIN_LEAF_ROWS)}
-    vectors = _vectors(examples).coalesce(math.ceil(examples.size / LEAST_BOOSTED_ROWS_PER_TASK))
+    settings = {"maxIter": n_trees, **_tree_settings(depth, FINE_BINS, leaf_rows)}
+    vectors = _vectors(examples, LEAST_BOOSTED_ROWS_PER_TASK)
     if not examples.classes:
         # Spark fits each tree to twice the residuals.
         return SparkModel(GBTRegressor(stepSize=rate / 2, **settings).fit(vectors))
@@ -118,16 +138,30 @@ def fit_deep_boosting(examples: Examples) -> Model:
     return fit_boosting(examples, depth=6, rate=0.3)
 
 
-def _tree_settings(examples: Examples, depth: int, bins: int, leaf_rows: int = MIN_LEAF_ROWS) -> dict:
-    """Leaves hold several rows, which keeps a wild label from becoming a prediction, unless the table is tiny."""
-    least = max(1, min(leaf_rows, examples.size // 100))
-    return {"featuresCol": _VECTOR, "maxDepth": depth, "maxBins": bins, "minInstancesPerNode": least, "seed": SEED}
+def _tree_settings(depth: int, bins: int, leaf_rows: int) -> dict:
+    return {"featuresCol": _VECTOR, "maxDepth": depth, "maxBins": bins, "minInstancesPerNode": leaf_rows, "seed": SEED}
+
+
+def _features_per_node(examples: Examples) -> int:
+    return math.ceil(math.sqrt(len(examples.names))) if examples.classes else max(3, len(examples.names) // 3)
+
+
+def _coarsened(frame: DataFrame, cut_sets: np.ndarray) -> DataFrame:
+    """Replace each feature by its bin under each of its sets of cuts."""
+
+    def coarsen(features: np.ndarray) -> np.ndarray:
+        return to_bins(np.repeat(features, RANDOM_CUT_SETS, axis=1), cut_sets).astype(float)
+
+    return frame.withColumn("features", matrix_udf(coarsen, "array<double>"))
 
 
-def _vectors(examples: Examples) -> DataFrame:
+def _vectors(examples: Examples, least_rows_per_task: int = 1) -> DataFrame:
     """Spark ML's input. The metadata saves it a pass, and fixes the classes even where a fold lacks one."""
+    rows, tasks = examples.frame, math.ceil(examples.size / least_rows_per_task)
+    if tasks < rows.rdd.getNumPartitions():
+        rows = materialize(dealt_by_id(rows, tasks))
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(examples.classes)}} if examples.classes else {}
-    return examples.frame.select(
+    return rows.select(
         array_to_vector("features").alias(_VECTOR, metadata={"ml_attr": {"num_attrs": len(examples.names)}}),
         F.col("label").alias("label", metadata=classes),
     )

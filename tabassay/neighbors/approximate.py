@@ -5,15 +5,17 @@ result passes an audit against the exact neighbours of a few hundred points, so
 """
 
 import math
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabassay.functions.frames import aggregate
-from tabassay.functions.matrices import draw_rows, matrix_udf, product
+from tabassay.functions.matrices import matrix_udf, product, to_numpy
 from tabassay.neighbors.cells import CellTree
-from tabassay.neighbors.index import DRAWS_PER_CELL, MAX_CELLS, NEIGHBORS_TYPE, NeighborIndex, tile_search
+from tabassay.neighbors.index import NEIGHBORS_TYPE, NeighborIndex, cell_count, fit_cells, tile_search
 from tabassay.neighbors.tiles import count_by_cell, meet_in_tiles
 from tabassay.session import materialize
 from tabassay.settings import SEED
@@ -55,24 +57,40 @@ def approximate_neighbors(points: DataFrame, n_points: int, k: int = 10, max_exc
 
 
 def _search_own_cells(points: DataFrame, n_points: int, index: NeighborIndex, step: int) -> DataFrame:
-    """Search a few new trees in one shuffle. Cells double with each step, so the search ends at an exact one."""
-    n_cells = min(max(math.ceil(n_points / ROWS_PER_CELL), 1), MAX_CELLS) / 2**step
-    (drawn,) = draw_rows(points, n_points, math.ceil(DRAWS_PER_CELL * n_cells), "features")
-    generator = np.random.default_rng([SEED, step])
-    rotations = [np.linalg.qr(generator.normal(size=(drawn.shape[1],) * 2)).Q for _ in range(TREES_PER_STEP)]
-    trees = [CellTree.fit(product(drawn, rotation), 1.5 * len(drawn) / n_cells) for rotation in rotations]
+    """Search a few new trees in one shuffle. Cells double with each step, so the search ends at an exact one.
 
-    def cells_in_all_trees(features: np.ndarray) -> np.ndarray:
-        cells = [tree.locate(product(features, rotation)) for tree, rotation in zip(trees, rotations)]
-        return np.column_stack(cells) * TREES_PER_STEP + np.arange(TREES_PER_STEP)
+    A tree is cut only down to regions that suit a task, and each task cuts its own region into cells.
+    """
+    rows_per_cell, width = ROWS_PER_CELL * 2**step, index.tree.center.shape[1]
+    n_regions = min(cell_count(points.sparkSession, n_points), max(math.floor(n_points / rows_per_cell), 1))
+    generator = np.random.default_rng([SEED, step])
+    rotations = (np.linalg.qr(generator.normal(size=(width, width))).Q for _ in range(TREES_PER_STEP))
+    views = [partial(product, weights=rotation) for rotation in rotations]
+    trees = [fit_cells(points, n_points, n_regions, view) for view in views]
+    search = tile_search(index.k, ["row_id"])
+
+    def regions_in_all_trees(features: np.ndarray) -> np.ndarray:
+        regions = [tree.locate(view(features)) for tree, view in zip(trees, views)]
+        return np.column_stack(regions) * TREES_PER_STEP + np.arange(TREES_PER_STEP)
+
+    def search_region(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        if not len(visitors) or not len(residents):
+            return search(visitors, residents)
+        view = views[residents["cell"][0].as_py() % TREES_PER_STEP]
+        guests, hosts = (view(to_numpy(side["features"])) for side in (visitors, residents))
+        cells = CellTree.fit(hosts, 1.5 * rows_per_cell)
+        members = cells.members(hosts)
+        return pa.concat_tables(
+            search(visitors.take(rows), residents.take(members[cell])) for cell, rows in cells.members(guests).items()
+        )
 
     def placed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("cell", F.explode(matrix_udf(cells_in_all_trees, "array<long>")))
+        return rows.withColumn("cell", F.explode(matrix_udf(regions_in_all_trees, "array<long>")))
 
     residents = placed(index.residents)
     return meet_in_tiles(
-        placed(points.selectExpr("*", "double('inf') AS radius")), residents, count_by_cell(residents),
-        tile_search(index.k, ["row_id"]), f"row_id long, neighbors {NEIGHBORS_TYPE}",
+        placed(points.selectExpr("*", "double('inf') AS radius")), residents, count_by_cell(residents), search_region,
+        f"row_id long, neighbors {NEIGHBORS_TYPE}",
     )
 
 

@@ -1,6 +1,6 @@
 """Cutting space into cells of about equal population, which serve as shuffle keys."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,6 +42,18 @@ class CellTree:
     def n_nodes(self) -> int:
         return len(self.axis)
 
+    def grafted(self, branches: Mapping[int, "CellTree"]) -> "CellTree":
+        """This tree with some of its cells replaced by trees of their own."""
+        trunk = [self.axis.copy(), self.cut.copy(), self.first_child.copy(), self.center.copy()]
+        parts, n_nodes = [trunk], self.n_nodes
+        for cell, branch in sorted(branches.items()):
+            moved = [branch.axis, branch.cut, branch.first_child + n_nodes - 1, branch.center]
+            for own, new in zip(trunk, moved):
+                own[cell] = new[0]
+            parts.append([new[1:] for new in moved])
+            n_nodes += branch.n_nodes - 1
+        return CellTree(*map(np.concatenate, zip(*parts)))
+
     def locate(self, points: np.ndarray, guess_missing: bool = False) -> np.ndarray:
         """Each point's cell. With `guess_missing`, a point that lacks an axis joins the side that it resembles."""
         cells = np.zeros(len(points), dtype=np.int64)

@@ -2,28 +2,30 @@
 
 Points are frames with `row_id` and `features`, and optionally a `value` that travels with them to whoever finds
 them. A search takes two shuffles. First each query meets its own cell, where its k-th neighbour sets a radius. Then
-it visits only the other cells that this radius touches.
+it visits only the other cells whose points' bounding box this radius touches.
 """
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+import pickle
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tabassay.functions.frames import aggregate, small_table, task_count
 from tabassay.functions.joins import balanced_join
 from tabassay.functions.matrices import draw_rows, matrix_udf, to_lists, to_numpy
-from tabassay.neighbors.cells import CellTree
+from tabassay.functions.sql import array_of, literal
+from tabassay.neighbors.cells import SLACK, CellTree
 from tabassay.neighbors.distances import nearest_in_tile
-from tabassay.neighbors.tiles import count_by_cell, meet_in_tiles
+from tabassay.neighbors.tiles import meet_in_tiles
 from tabassay.session import materialize
 
 LEAST_ROWS_PER_CELL, MOST_ROWS_PER_CELL = 1_000, 100_000
-# These two bound the draw that places the cuts, and the tree that tasks receive.
-MAX_CELLS = 32_768
+# One draw places the cuts of at most this many cells. Where more are needed, executors cut each of those again.
+MAX_CELLS_PER_DRAW = 4_096
 DRAWS_PER_CELL = 32
 
 NEIGHBORS_TYPE = "array<struct<distance: double, neighbor_id: long, value: double>>"
@@ -31,21 +33,29 @@ NEIGHBORS_TYPE = "array<struct<distance: double, neighbor_id: long, value: doubl
 
 @dataclass(frozen=True)
 class NeighborIndex:
-    """Stored `residents` (row_id, features, value, copy_no, cell) from which the `k` nearest can be found."""
+    """Stored `residents` (row_id, features, value, copy_no, cell) from which the `k` nearest can be found.
+
+    `boxes` has the lowest and the highest corner of the residents of each occupied cell.
+    """
 
     residents: DataFrame
     tree: CellTree
     population: Mapping[int, int]
+    boxes: Mapping[int, tuple[np.ndarray, np.ndarray]]
     k: int
 
     @classmethod
-    def build(cls, points: DataFrame, k: int, n_points: int | None = None) -> "NeighborIndex":
+    def build(
+        cls, points: DataFrame, k: int, n_points: int | None = None, uncut_axes: Sequence[int] = ()
+    ) -> "NeighborIndex":
         n_points = points.count() if n_points is None else n_points
-        n_cells = min(task_count(points.sparkSession, n_points, LEAST_ROWS_PER_CELL, MOST_ROWS_PER_CELL), MAX_CELLS)
-        (drawn,) = draw_rows(points, n_points, max(DRAWS_PER_CELL * n_cells, 1024), "features")
-        tree = CellTree.fit(drawn, 1.2 * len(drawn) / n_cells)
+
+        def flattened(features: np.ndarray) -> np.ndarray:
+            return np.where(np.isin(np.arange(features.shape[1]), uncut_axes), 0, features)
+
+        tree = fit_cells(points, n_points, cell_count(points.sparkSession, n_points), flattened)
         residents = materialize(first_copies(points, k).withColumn("cell", matrix_udf(tree.locate, "long")))
-        return cls(residents, tree, count_by_cell(residents), k)
+        return cls(residents, tree, *_measure_cells(residents, tree.center.shape[1]), k)
 
     def nearest(self, queries: DataFrame) -> DataFrame:
         """Each query's row_id with its `neighbors`, ordered by distance and then id. An empty index gives no rows.
@@ -75,7 +85,7 @@ class NeighborIndex:
         first = materialize(search(at_home, visit_schema, at_home.columns))
         radius = f"coalesce(min(get(neighbors, {self.k - 1}).distance), double('inf'))"
         bounded = aggregate(first, [*keys, "features", "cell"], radius=radius).select(*at_home.columns)
-        visits = materialize(bounded.mapInArrow(partial(_other_cells, self.tree, is_occupied), visit_schema))
+        visits = bounded.mapInArrow(partial(_other_cells, self.tree, self.boxes), visit_schema)
         found = first.select(*keys, "neighbors").union(search(visits, key_schema, list(keys)))
         return merge_neighbors(found, list(keys), self.k)
 
@@ -87,8 +97,36 @@ class NeighborIndex:
     def for_all_copies(self, points: DataFrame, results: DataFrame) -> DataFrame:
         """Give every one of the indexed `points` the per-resident `results` of the first point equal to it."""
         firsts = self.residents.where("copy_no = 1").select("row_id", "features").join(results, "row_id")
-        by_content = materialize(firsts.drop("row_id"))
-        return balanced_join(points.select("row_id", "features"), by_content, ["features"]).drop("features")
+        firsts = materialize(firsts)
+        surplus = materialize(points.select("row_id", "features").join(firsts.select("row_id"), "row_id", "left_anti"))
+        copied = firsts.join(surplus.select("features").distinct(), "features", "left_semi")
+        by_content = balanced_join(surplus, materialize(copied.drop("row_id")), ["features"])
+        return firsts.unionByName(by_content).drop("features")
+
+
+def cell_count(spark: SparkSession, n_points: int) -> int:
+    return task_count(spark, n_points, LEAST_ROWS_PER_CELL, MOST_ROWS_PER_CELL)
+
+
+def fit_cells(points: DataFrame, n_points: int, n_cells: int, view: Callable[[np.ndarray], np.ndarray]) -> CellTree:
+    """Cut a `view` of the points' features into about `n_cells` cells of equal population."""
+    first_cells = min(n_cells, MAX_CELLS_PER_DRAW)
+    (drawn,) = draw_rows(points, n_points, max(DRAWS_PER_CELL * first_cells, 1024), "features")
+    trunk = CellTree.fit(view(drawn), 1.2 * len(drawn) / first_cells)
+    if first_cells == n_cells:
+        return trunk
+    share = min(1.0, DRAWS_PER_CELL * n_cells / n_points)
+
+    def fit_branch(rows: pa.Table) -> pa.Table:
+        branch = CellTree.fit(view(to_numpy(rows.sort_by("row_id")["features"])), 1.2 * share * n_points / n_cells)
+        return pa.table({"cell": rows["cell"][:1], "branch": [pickle.dumps(astuple(branch))]})
+
+    sample = points.where(f"xxhash64(row_id, 'branch') / pow(2, 64) + 0.5 <= {literal(share)}")
+    placed = sample.select(
+        "row_id", "features", matrix_udf(lambda rows: trunk.locate(view(rows)), "long").alias("cell")
+    )
+    branches = placed.groupBy("cell").applyInArrow(fit_branch, "cell long, branch binary").collect()
+    return trunk.grafted({cell: CellTree(*pickle.loads(branch)) for cell, branch in branches})
 
 
 def first_copies(points: DataFrame, k: int) -> DataFrame:
@@ -107,7 +145,7 @@ def merge_neighbors(found: DataFrame, keys: list[str], k: int) -> DataFrame:
     return aggregate(found, keys, neighbors=f"slice(sort_array(flatten(collect_list(neighbors))), 1, {k})")
 
 
-def tile_search(k: int, kept: list[str]):
+def tile_search(k: int, kept: list[str]) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Work for `meet_in_tiles` that returns the `kept` visitor columns with the `neighbors` found in the tile."""
 
     def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
@@ -143,12 +181,25 @@ def _home_cells(tree: CellTree, is_occupied: np.ndarray, points: np.ndarray) ->
     return np.where(is_occupied[cells], cells, np.argmax(is_occupied))
 
 
-def _other_cells(
-    tree: CellTree, is_occupied: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _measure_cells(residents: DataFrame, width: int) -> tuple[dict, dict]:
+    """Each occupied cell's population and box. A box is open along an axis that some resident lacks."""
+    low, high = (array_of(f"{end}(features[{i}])" for i in range(width)) for end in ("min", "max"))
+    population, boxes = {}, {}
+    for cell, size, *corners in aggregate(residents, ["cell"], size="count(*)", low=low, high=high).collect():
+        # Spark orders NaN above all numbers.
+        is_open = np.isnan(corners[1])
+        population[cell] = size
+        boxes[cell] = np.where(is_open, -np.inf, corners[0]), np.where(is_open, np.inf, corners[1])
+    return population, boxes
+
+
+def _other_cells(tree: CellTree, boxes: Mapping, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def visits(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        homes, points, radii = (to_numpy(batch[name]) for name in ("cell", "features", "radius"))
+        for cell, rows in tree.within_reach(points, radii):
+            if cell in boxes:
+                squares = np.nansum((points[rows] - np.clip(points[rows], *boxes[cell])) ** 2, axis=1)
+                yield cell, rows[(homes[rows] != cell) & (squares <= radii[rows] ** 2 * (1 + SLACK))]
+
     for batch in batches:
-        homes = to_numpy(batch["cell"])
-        reached = tree.within_reach(to_numpy(batch["features"]), to_numpy(batch["radius"]))
-        yield from send_to_cells(
-            batch, ((cell, rows[homes[rows] != cell]) for cell, rows in reached if is_occupied[cell])
-        )
+        yield from send_to_cells(batch, visits(batch))

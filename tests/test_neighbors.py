@@ -9,6 +9,7 @@ from hypothesis.extra.numpy import arrays
 
 from tabassay.neighbors import approximate, index, tiles
 from tabassay.neighbors.cells import CellTree
+from tabassay.operators.impute import neighbor_fills
 from tabassay.queries import classification, clustering, regression
 from tabassay.queries.inputs import BATTERY_FEATURES
 from tests.helpers import complete, distances, standardized, to_pandas, to_spark
@@ -74,3 +75,31 @@ def test_approximate_neighbors_are_nearly_the_nearest(tables, monkeypatch, rows_
     )
     assert found["distance"].sum() <= 1.04 * np.sort(exact)[:, :10].sum()
     assert ((found["distance"][::10] == 0) == (exact.min(axis=1) == 0)).all()
+
+
+def test_cells_stay_small_beyond_what_one_draw_can_cut(spark, monkeypatch):
+    monkeypatch.setattr(index, "MOST_ROWS_PER_CELL", 100)
+    monkeypatch.setattr(index, "MAX_CELLS_PER_DRAW", 4)
+    points = np.random.default_rng(0).normal(size=(4000, 2))
+    frame = to_spark(spark, row_id=np.arange(4000), features=points.tolist())
+    built = index.NeighborIndex.build(frame, 3)
+    assert max(built.population.values()) <= 200
+    found = to_pandas(built.nearest(frame.where("row_id < 300")).selectExpr("row_id", "neighbors.neighbor_id"))
+    np.testing.assert_array_equal(
+        np.stack(found["neighbor_id"]), distances(points[:300], points).argsort(axis=1)[:, :3]
+    )
+
+
+def test_a_row_without_the_widest_measure_visits_few_cells(spark, monkeypatch):
+    monkeypatch.setattr(index, "MOST_ROWS_PER_CELL", 20)
+    values = np.random.default_rng(0).normal(size=(10_240, 3)) * [1000, 1, 1]
+    values[:100, 0] = np.nan
+    visits, meet = [], index.meet_in_tiles
+    monkeypatch.setattr(
+        index, "meet_in_tiles", lambda rows, *others: visits.append(rows.count()) or meet(rows, *others)
+    )
+    table = to_spark(spark, id=np.arange(10_240), **dict(zip("abc", values.T)))
+    filled = to_pandas(neighbor_fills(table, "id", ["a", "b", "c"]))["filled"]
+    donors = distances(values[:100, 1:], values[100:, 1:]).argsort(axis=1)[:, :5]
+    np.testing.assert_allclose(filled, values[100:, 0][donors].mean(axis=1))
+    assert sum(visits) / 100 < 0.02 * 512

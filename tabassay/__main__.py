@@ -10,6 +10,7 @@ from tabassay.operators.outliers import OUTLIER_METHODS
 from tabassay.operators.scaling import SCALING_METHODS
 from tabassay.plans.auto_run import PHASES, RunOptions, analyze_files
 from tabassay.plans.cleaning import MISSING_STRATEGIES, OUTLIER_ACTIONS, CleaningOptions
+from tabassay.plans.working_table import TableChoice
 from tabassay.session import build_session
 from tabassay.sources.outputs import OutputFolder
 
@@ -17,14 +18,17 @@ from tabassay.sources.outputs import OutputFolder
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     defaults = CleaningOptions()
     parser = argparse.ArgumentParser(prog="tabassay", description="Profile, clean, explore and model tables on Spark.")
-    parser.add_argument(
-        "inputs", nargs="+", help="paths ending in .csv, .xlsx, .parquet, .orc or .json; related tables are merged"
-    )
+    parser.add_argument("inputs", nargs="+", help="paths ending in .csv, .parquet, .orc or .json")
     parser.add_argument("--output", required=True, help="the folder for all results; a rerun replaces them")
     parser.add_argument("--target", help="the column to predict; without one, only phases that need none are run")
     parser.add_argument("--id-column", help="a unique integer key of the first input")
     parser.add_argument("--series-column", help="the column that tells time series apart")
     parser.add_argument("--phases", nargs="+", choices=PHASES, default=PHASES, metavar="PHASE", help=", ".join(PHASES))
+    parser.add_argument(
+        "--tables", nargs="+", default=(), metavar="NAME",
+        help="the inputs to work on, by file name without its ending; by default all related ones are merged",
+    )
+    parser.add_argument("--keys", nargs="+", default=(), help="the columns to merge on; by default all shared ones")
     parser.add_argument("--merge", choices=MERGE_TYPES, default="inner")
     parser.add_argument("--missing", choices=MISSING_STRATEGIES, default=defaults.missing_strategy)
     parser.add_argument("--outlier-method", choices=OUTLIER_METHODS, default=defaults.outlier_method)
@@ -43,10 +47,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
         given.missing, outlier_method=given.outlier_method, outlier_action=given.outlier_action, scaling=given.scaling
     )
     spark = build_session()
+    choice = TableChoice(given.tables, given.keys, given.merge)
     options = RunOptions(
-        given.target, given.id_column, given.phases, given.merge, cleaning, given.thorough, given.series_column
+        given.target, given.id_column, given.phases, choice, cleaning, given.thorough, given.series_column
     )
     result = analyze_files(spark, given.inputs, OutputFolder(spark, given.output), options)
+    for kind, names in result.facts.target_candidates.items():
+        print(f"Possible {kind} targets: {', '.join(names) or 'none'}")
     result.phases.show(truncate=80)
     if result.ranking is not None:
         result.ranking.select("rank", "phase", "model", "score").orderBy("rank").show(10)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabassay.functions.frames import aggregate
+from tabassay.functions.frames import aggregate, cells
 from tabassay.functions.sql import quoted
 from tabassay.session import materialize
 
@@ -49,6 +49,18 @@ def with_position(frame: DataFrame, keys: Sequence[str], order: Sequence[str | C
     return with_total_before(frame, keys, order, "1", name)
 
 
+def leading_values(frame: DataFrame, columns: Sequence[str], order: str, count: int) -> DataFrame:
+    """The first non-null values of text columns by an SQL expression, as (column_name, value).
+
+    Rows whose order is null come last, and ties go by the value. Each task keeps only its own first values.
+    """
+    values = cells(
+        frame, columns, [f"{order} AS _order"], value=lambda _, name: quoted(name)
+    ).where("value IS NOT NULL")
+    place = "row_number() OVER (PARTITION BY column_name ORDER BY _order NULLS LAST, value) AS place"
+    return values.selectExpr("column_name", "value", place).where(f"place <= {count}").drop("place")
+
+
 def with_row_ids(frame: DataFrame, name: str, order: Sequence[str] = ()) -> DataFrame:
     """Give the rows of a table without a key unique ids that do not depend on how the table is stored.
 

@@ -27,7 +27,10 @@ MAX_BINS_PER_PASS = 500_000
 
 @dataclass(frozen=True)
 class Summary:
-    """Statistics of the `n` present values among `rows` cells. They are None where there is no value."""
+    """Statistics of the `n` present values among `rows` cells. They are None where there is no value.
+
+    `skewness` and excess `kurtosis` are those of the population, and are computed only on request.
+    """
 
     rows: int = 0
     n: int = 0
@@ -35,6 +38,8 @@ class Summary:
     variance: float | None = None
     low: float | None = None
     high: float | None = None
+    skewness: float | None = None
+    kurtosis: float | None = None
     quantiles: Mapping[float, float] = field(default_factory=dict)
 
     @property
@@ -65,17 +70,20 @@ class _Range(NamedTuple):
     ranks: list[int]
 
 
-def summarize(frame: DataFrame, columns: Sequence[str], quantiles: Sequence[float] = ()) -> dict[str, Summary]:
-    """Summarise numeric columns, with the given exact, linearly interpolated quantiles."""
-    groups = summarize_groups(cells(frame, columns, value=as_number), quantiles) if columns else {}
+def summarize(
+    frame: DataFrame, columns: Sequence[str], quantiles: Sequence[float] = (), shape: bool = False
+) -> dict[str, Summary]:
+    """Summarise numeric columns, with the given exact, linearly interpolated quantiles and maybe their `shape`."""
+    groups = summarize_groups(cells(frame, columns, value=as_number), quantiles, shape) if columns else {}
     return {name: groups.get(position, Summary()) for position, name in enumerate(columns)}
 
 
-def summarize_groups(values: DataFrame, quantiles: Sequence[float] = ()) -> dict[int, Summary]:
+def summarize_groups(values: DataFrame, quantiles: Sequence[float] = (), shape: bool = False) -> dict[int, Summary]:
     """Summarise the finite or null `value` within each of a bounded number of groups, numbered by `position`."""
+    higher = {"skewness": "skewness(value)", "kurtosis": "kurtosis(value)"} if shape else {}
     moments = aggregate(
         values, ["position"], rows="count(*)", n="count(value)", mean="avg(value)", variance="var_pop(value)",
-        low="min(value)", high="max(value)",
+        low="min(value)", high="max(value)", **higher,
     )
     groups = {}
     for position, *statistics in collect_bounded(moments, MAX_GROUPS, "groups to summarise"):

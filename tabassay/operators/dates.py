@@ -1,14 +1,14 @@
 """Dates and times: reading them from text, splitting them into parts, and filling gaps along the row order."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabassay.functions.frames import aggregate, with_columns
+from tabassay.functions.frames import aggregate, cells, with_columns
 from tabassay.functions.ordered import SLICE, sorted_slices
-from tabassay.functions.sql import has_type, literal, quoted
+from tabassay.functions.sql import has_type, literal, quoted, text_array
 
 _DATE_TEXT = literal(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z")
 
@@ -30,12 +30,22 @@ def as_timestamp(frame: DataFrame, name: str) -> str:
     return f"IF({quoted(name)} RLIKE {_DATE_TEXT}, {converted}, NULL)" if is_text else converted
 
 
-def useful_parts(frame: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """The parts to extract from each column: all of them, but the hour only if some hour is not zero."""
-    if not columns:
-        return {}
-    latest_hours = frame.selectExpr(*(f"max(hour({as_timestamp(frame, name)}))" for name in columns)).first()
-    return {name: [part for part in _PARTS if hour or part != "hour"] for name, hour in zip(columns, latest_hours)}
+def useful_parts(has_hours: bool) -> list[str]:
+    """The parts to extract from a column: all of them, but the hour only if some hour is not zero."""
+    return [part for part in _PARTS if has_hours or part != "hour"]
+
+
+def date_cells(frame: DataFrame, id_column: str, parts: Mapping[str, Sequence[str]]) -> DataFrame:
+    """One row per row and datetime column: the id, column_name, parsed_at and every part, null if it is not wanted."""
+    values = cells(
+        frame, list(parts), [quoted(id_column)], parsed_at=as_timestamp, wanted=lambda _, name: text_array(parts[name])
+    )
+    typed = with_columns(
+        values, {"parsed_at": "CAST(parsed_at AS timestamp_ntz)", "wanted": "CAST(wanted AS array<string>)"}
+    )
+    chosen = {part: f"IF(array_contains(wanted, '{part}'), {own}, NULL)" for part, own in _PARTS.items()}
+    columns = (f"{own.format('parsed_at')} AS {part}" for part, own in chosen.items())
+    return typed.selectExpr(quoted(id_column), "column_name", "parsed_at", *columns)
 
 
 def split_dates(frame: DataFrame, parts: dict[str, list[str]]) -> DataFrame:

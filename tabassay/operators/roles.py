@@ -8,9 +8,11 @@ from pyspark.sql import types as T
 
 from tabassay.functions.concurrent import run_all
 from tabassay.functions.frames import aggregate
-from tabassay.functions.sql import has_type, literal, present, quoted
+from tabassay.functions.ordered import leading_values
+from tabassay.functions.sql import as_number, has_type, literal, present, quoted
 from tabassay.operators.dates import as_timestamp
 from tabassay.operators.profile import fingerprint, value_counts
+from tabassay.settings import LEADING_DATES
 
 # The spellings of yes and no in text columns.
 TRUE_TEXTS = ("True", "true", "1")
@@ -19,19 +21,22 @@ FALSE_TEXTS = ("False", "false", "0")
 # A column is categorical up to this many distinct values, if they number under this share of the rows.
 MAX_NUMBER_CATEGORIES, MAX_NUMBER_SHARE = 20, 0.05
 MAX_TEXT_CATEGORIES, MAX_TEXT_SHARE = 50, 0.3
-# A text column holds dates if this many of its first values are dates.
-LEADING_DATES = 20
 
 _TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
+_NO_TIME = "CAST(NULL AS timestamp_ntz)"
 
 
 @dataclass(frozen=True)
 class ColumnFacts:
+    """`has_hours` says whether some date in the column has an hour other than 0. Only numbers have a `mean`."""
+
     name: str
     role: str
     n_unique: int
     n_missing: int
     date_text_share: float
+    has_hours: bool
+    mean: float | None
 
     @property
     def is_regression_candidate(self) -> bool:
@@ -57,6 +62,14 @@ class TableFacts:
     def with_role(self, *roles: str) -> list[str]:
         return [name for name, column in self.columns.items() if column.role in roles]
 
+    @property
+    def target_candidates(self) -> dict[str, list[str]]:
+        """The columns that could be predicted, by the kind of model."""
+        return {
+            "regression": [name for name, column in self.columns.items() if column.is_regression_candidate],
+            "classification": [name for name, column in self.columns.items() if column.is_classification_candidate],
+        }
+
     def with_values(self, least: int, most: int) -> list[str]:
         """The columns whose number of distinct values lies in a range."""
         return [name for name, column in self.columns.items() if least <= column.n_unique <= most]
@@ -72,13 +85,13 @@ def is_boolean_text(text: str) -> str:
 
 
 def infer_roles(frame: DataFrame, row_order: str, exact_counts: bool = False) -> TableFacts:
-    """Find every column's role. `row_order` is the integer column that says which rows come first.
+    """Find every column's role. The column `row_order` says which rows come first, with nulls last.
 
     Roles only need to know whether a column has few values. A first scan therefore hashes each value to one of 64
     bits. A column that sets more bits than the limit has more values too, and its `n_unique` stays this lower bound.
     Only the other columns are counted exactly, unless `exact_counts` asks for all.
     """
-    n_rows, screen = _screen(frame, row_order)
+    n_rows, screen = _screen(frame)
     countable = [name for name, row in screen.items() if exact_counts or row.n_bits <= MAX_TEXT_CATEGORIES]
     counts, dated = run_all(frame.sparkSession, {
         "counts": lambda: _distinct_counts(frame, countable),
@@ -100,22 +113,26 @@ def infer_roles(frame: DataFrame, row_order: str, exact_counts: bool = False) ->
             role = "categorical" if n_unique <= MAX_TEXT_CATEGORIES and share < MAX_TEXT_SHARE else "text"
         else:
             role = "unknown"
-        columns[name] = ColumnFacts(name, role, n_unique, n_rows - row.n, row.n_dates / max(row.n, 1))
+        date_share = row.n_dates / max(row.n, 1)
+        columns[name] = ColumnFacts(name, role, n_unique, n_rows - row.n, date_share, bool(row.last_hour), row.mean)
     return TableFacts(n_rows, columns)
 
 
-def _screen(frame: DataFrame, row_order: str) -> tuple[int, dict[str, Row]]:
+def _screen(frame: DataFrame) -> tuple[int, dict[str, Row]]:
     """The row count and, from the same scan, a few counts per column."""
 
     def counts(name: str) -> str:
         is_text = has_type(frame, name, T.StringType)
-        text, date = (quoted(name), as_timestamp(frame, name)) if is_text else ("string(NULL)", "NULL")
+        text, date = (quoted(name), as_timestamp(frame, name)) if is_text else ("string(NULL)", _NO_TIME)
+        time = as_timestamp(frame, name) if has_type(frame, name, *_TIME_TYPES) else date
+        number = as_number(frame, name)
         return f"""struct(
             count({present(frame, name)}) AS n,
             coalesce(bit_count(bit_or(shiftleft(1L, int({fingerprint(frame, name)} & 63)))), 0) AS n_bits,
             count_if({is_boolean_text(text)}) AS n_boolean,
             count({date}) AS n_dates,
-            min(IF({text} IS NOT NULL AND {date} IS NULL, {quoted(row_order)}, NULL)) AS first_other_text)"""
+            max(hour({time})) AS last_hour,
+            IF(min({number}) = max({number}), min({number}), avg({number})) AS mean)"""
 
     n_rows, *per_column = frame.selectExpr("count(*)", *map(counts, frame.columns)).first()
     return n_rows, dict(zip(frame.columns, per_column))
@@ -126,12 +143,11 @@ def _distinct_counts(frame: DataFrame, columns: Sequence[str]) -> dict[str, int]
 
 
 def _starting_with_dates(frame: DataFrame, row_order: str, screen: Mapping[str, Row]) -> set[str]:
-    """Text columns whose first values are dates. Counting the values before the first other text needs no sort."""
-    dated = {name: row.first_other_text for name, row in screen.items() if row.n_dates}
-    mixed = {name: row_no for name, row_no in dated.items() if row_no is not None}
+    """Text columns whose first values are dates. Only those that also hold other texts need a look at the order."""
+    pure = {name for name, row in screen.items() if 0 < row.n_dates == row.n}
+    mixed = [name for name, row in screen.items() if LEADING_DATES <= row.n_dates < row.n]
     if not mixed:
-        return set(dated)
-    order = quoted(row_order)
-    counts = [f"count_if({quoted(name)} IS NOT NULL AND {order} < {row_no})" for name, row_no in mixed.items()]
-    leading = frame.where(f"{order} < {max(mixed.values())}").selectExpr(*counts).first()
-    return set(dated) - {name for name, n in zip(mixed, leading) if n < LEADING_DATES}
+        return pure
+    leading = leading_values(frame, mixed, quoted(row_order), LEADING_DATES)
+    verdicts = aggregate(leading, ["column_name"], dated=f"count({as_timestamp(leading, 'value')}) = count(*)")
+    return pure | {name for name, dated in verdicts.collect() if dated}

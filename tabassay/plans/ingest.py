@@ -3,11 +3,14 @@
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tabassay.operators.dates import date_cells, useful_parts
+from tabassay.operators.roles import infer_roles
 from tabassay.session import materialize
 from tabassay.sources.csv_text import named_like, newest_uploads, parse_uploads, skipped_files, typed_records
 from tabassay.sources.outputs import OutputFolder
+from tabassay.sources.tables import read_file
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +34,15 @@ def ingest_layout(uploads: DataFrame, layout: str, schema: Mapping[str, str], ou
     return outputs.save_parquet("typed_table", typed_records(current, schema).drop("file_name"))
 
 
+def load_date_features(spark: SparkSession, path: str, id_column: str, outputs: OutputFolder) -> DataFrame:
+    """Load a file, find its datetime columns by their values, and list each of their cells with its date parts."""
+    table = read_file(spark, path, id_column)
+    facts = infer_roles(table, id_column)
+    parts = {name: useful_parts(facts.columns[name].has_hours) for name in facts.with_role("datetime")}
+    outputs.save_report("date_parts", parts)
+    return date_cells(table, id_column, parts)
+
+
 def _log_skipped(parsed: DataFrame, outputs: OutputFolder) -> None:
     """Every skipped file is listed with its reason in a table, since there may be millions. The log gets the totals."""
     skipped = skipped_files(parsed)

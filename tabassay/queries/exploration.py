@@ -7,12 +7,13 @@ from tabassay.functions.statistics import QUARTILES, summarize
 from tabassay.models import selection
 from tabassay.models.examples import Examples, make_examples
 from tabassay.operators.correlation import correlations
-from tabassay.operators.distributions import box_plots, histogram, pair_grid
+from tabassay.operators.distributions import box_plots, histogram, pair_class_shares, pair_grid
 from tabassay.operators.roles import infer_roles
 from tabassay.operators.targets import class_balance, class_shares, group_columns, target_per_category
 from tabassay.plans.exploration import explore
 from tabassay.plans.features import analyze_features
 from tabassay.queries.inputs import BATTERY_FEATURES
+from tabassay.session import materialize
 from tabassay.sources.outputs import OutputFolder
 from tabassay.sources.tables import read_table
 
@@ -65,6 +66,14 @@ def feature_pair_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pair_grid(tests, summarize(tests, BATTERY_FEATURES), "capacity")
 
 
+def pair_grid_class_shares(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shares of the grades on the same grids, in place of scatter plots coloured by class. They are also saved."""
+    tests = read_table(spark, sf_dir, "battery_tests")
+    shares = materialize(pair_class_shares(tests, summarize(tests, BATTERY_FEATURES), "grade"))
+    OutputFolder.for_job(spark, "pair_grid_class_shares").save_csv(pair_grid=shares)
+    return shares
+
+
 def feature_analysis_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which battery measurements matter for capacity, by four scores and the vote of three selectors."""
     examples = make_examples(read_table(spark, sf_dir, "battery_tests"), "test_id", BATTERY_FEATURES, "capacity")

@@ -1,13 +1,18 @@
 """Loading handed-in files, relating tables, and taking a first look at their columns."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tabassay.functions.concurrent import run_all
 from tabassay.functions.frames import small_table
 from tabassay.operators.merge import detect_keys, merge, merge_in_turn
 from tabassay.operators.profile import sketched_profile, top_values
 from tabassay.operators.roles import infer_roles
 from tabassay.plans.ingest import ingest_layout, report_uploads
 from tabassay.plans.metadata import describe_table
+from tabassay.plans.working_table import TableChoice, working_table
+from tabassay.session import materialize
 from tabassay.sources.csv_text import infer_schemas, parse_uploads
 from tabassay.sources.outputs import OutputFolder
 from tabassay.sources.tables import read_table
@@ -18,6 +23,12 @@ SCAN_COLUMNS = {
     "remark": "string",
 }
 RELATED_TABLES = ("shipments", "accounts", "depots")
+# Three ways to start a run from those tables.
+TABLE_CHOICES = {
+    "declined": TableChoice(["accounts"]),
+    "named_keys": TableChoice(["shipments", "accounts"], keys=["account_id"], merge_type="left"),
+    "named_pair": TableChoice(["accounts", "depots"], merge_type="outer"),
+}
 
 
 def csv_load_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,6 +76,29 @@ def metadata_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return describe_table(working, infer_roles(working, "shipment_id"), outputs)
 
 
+def auto_run_setup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The columns and possible targets of three working tables from the same inputs. Each one's metadata is saved."""
+    inputs = {name: read_table(spark, sf_dir, name) for name in RELATED_TABLES}
+    outputs = OutputFolder.for_job(spark, "auto_run_setup")
+
+    def set_up(run: str) -> list[tuple]:
+        table = materialize(working_table(inputs, TABLE_CHOICES[run], outputs.folder(run))[0])
+        facts = infer_roles(table, "shipment_id" if "shipment_id" in table.columns else "account_id", exact_counts=True)
+        describe_table(table, facts, outputs.folder(run))
+        return [
+            (run, c.name, facts.n_rows, c.n_missing, c.n_unique, c.role, c.is_regression_candidate,
+             c.is_classification_candidate)
+            for c in facts.columns.values()
+        ]
+
+    runs = run_all(spark, {run: partial(set_up, run) for run in TABLE_CHOICES})
+    return small_table(
+        spark, [row for rows in runs.values() for row in rows],
+        "choice string, column_name string, n_rows long, missing_count long, n_unique long, role string, "
+        "regression_candidate boolean, classification_candidate boolean",
+    )
+
+
 def column_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each shipment column's role, and what kind of target it would make."""
     facts = infer_roles(read_table(spark, sf_dir, "shipments"), "shipment_id", exact_counts=True)

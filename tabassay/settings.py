@@ -8,6 +8,9 @@ HOLDOUT_EVERY = 5
 # A column with at most this many values is one-hot encoded, grouped by and turned into items.
 FEW_VALUES = 15
 
+# A text column holds dates if this many of its first values are dates.
+LEADING_DATES = 20
+
 # Values this close to a bound count as inside it, so rounding noise never makes an outlier.
 BOUND_TOLERANCE = 1e-9
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabassay.functions.concurrent import run_all
 from tabassay.functions.frames import small_table
 from tabassay.session import shared_folder
+from tabassay.sources.folders import locate
 
 OUTPUT_SETTING = "spark.tabassay.outputDir"
 
@@ -29,8 +30,14 @@ class OutputFolder:
 
     @classmethod
     def for_job(cls, spark: SparkSession, job: str) -> "OutputFolder":
-        """The job's folder below `spark.tabassay.outputDir`; without that setting, a new one in the shared folder."""
-        parent = spark.conf.get(OUTPUT_SETTING, None) or f"{shared_folder(spark)}/outputs-{uuid.uuid4().hex}"
+        """The job's folder below `spark.tabassay.outputDir`, where a rerun replaces its results and a stream resumes.
+
+        Only a local session may leave the setting out. Each call then gets a new folder in the shared one.
+        """
+        parent = spark.conf.get(OUTPUT_SETTING, None)
+        if not parent and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {OUTPUT_SETTING} to the folder in which jobs save their results")
+        parent = parent or f"{shared_folder(spark)}/outputs-{uuid.uuid4().hex}"
         return cls(spark, f"{parent}/{job}")
 
     def path(self, name: str) -> str:
@@ -43,6 +50,15 @@ class OutputFolder:
         files, path = self._locate(name)
         return files.exists(path)
 
+    def finished(self) -> list[str]:
+        """The names of the results that were saved to the end."""
+        files, pattern = self._locate("*/_SUCCESS")
+        return [status.getPath().getParent().getName() for status in files.globStatus(pattern) or ()]
+
+    def stored_bytes(self, name: str) -> int:
+        files, path = self._locate(name)
+        return files.getContentSummary(path).getLength()
+
     def claim(self, name: str) -> str:
         """The path of a result that may be replaced. Anything there that no job saved is an error, and is kept."""
         files, marker = self._locate(f"{_SAVED}/{name}")
@@ -84,6 +100,4 @@ class OutputFolder:
         return self.load_report(name)
 
     def _locate(self, name: str) -> tuple:
-        """Hadoop's file system and path for a name, which PySpark has no interface for."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return locate(self.spark, self.path(name))

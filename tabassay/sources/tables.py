@@ -1,24 +1,19 @@
 """Reading tables from files."""
 
-import io
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 from pathlib import PurePosixPath
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabassay.functions.concurrent import attempt_all, successes
-from tabassay.functions.frames import aggregate, cells, collect_bounded, with_columns
 from tabassay.functions.sql import quoted
 from tabassay.session import materialize
-from tabassay.sources.csv_text import SQL_TYPES, inferred_type, unless_missing
+from tabassay.sources.csv_text import has_quoted_line_breaks
+from tabassay.sources.csv_types import typed_columns
 
-# Spellings of dates besides ISO 8601, each with an optional time. Of several that fit a column, the first counts.
-DATE_FORMATS = ("M/d/yyyy", "d/M/yyyy", "yyyy/M/d", "d.M.yyyy", "d-M-yyyy", "MMM d[,] yyyy", "d MMM yyyy")
-
-_SURPLUS = "_surplus_field"
+_SURPLUS, _PLACE = "_surplus_field", "_place_in_files"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -48,76 +43,46 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: str, files
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """A CSV file, or a folder of files with one layout, typed from all of its values and stored for reuse.
+def read_csv(spark: SparkSession, path: str, id_column: str | None = None) -> DataFrame:
+    """A CSV file, or a folder of files with one layout, typed from its values and stored for reuse.
 
-    Short records are padded, and a record with surplus fields is an error. Turn `multi_line` off for very large
-    files without quoted line breaks: Spark can then split each file between tasks.
+    Short records are padded. Surplus fields and unclosed quotes are errors. A file is split between tasks unless
+    records span lines. Rows are in the order of the integer `id_column` if there is one, and else of the files.
     """
-    options = {"header": True, "escape": '"', "multiLine": multi_line}
-    raw = spark.read.csv(path, **options)
-    widened = spark.read.csv(path, schema=StructType(raw.schema.fields[:]).add(_SURPLUS, "string"), **options)
-    if not widened.where(f"{_SURPLUS} IS NOT NULL").isEmpty():
+    options = {"header": True, "escape": '"', "multiLine": has_quoted_line_breaks(spark, path)}
+    header = spark.read.csv(path, **options).schema
+    widened = spark.read.csv(path, schema=StructType(header.fields[:]).add(_SURPLUS, "string"), **options)
+    place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
+    if id_column in header.names:
+        place = f"try_cast({quoted(id_column)} AS bigint)"
+    raw = materialize(widened.selectExpr("*", f"{place} AS {_PLACE}"))
+    if not raw.where(f"{_SURPLUS} IS NOT NULL").isEmpty():
         raise ValueError("a record has more fields than the header")
-    return _typed(raw)
-
-
-def read_workbooks(spark: SparkSession, path: str, parse: Callable[..., pd.DataFrame] = pd.read_excel) -> DataFrame:
-    """The first sheets of the Excel files that match `path`, which must share their header, as one typed table.
-
-    Each file is parsed by pandas in a task, so executors need its Excel engine (openpyxl or xlrd).
-    """
-
-    def to_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for content in (content for batch in batches for content in batch["content"]):
-            sheet = parse(io.BytesIO(content), header=None, dtype=str, na_filter=False)
-            yield pd.DataFrame({"is_header": sheet.index == 0, "fields": sheet.to_numpy().tolist()})
-
-    files = spark.read.format("binaryFile").load(path).select("content")
-    records = materialize(files.mapInPandas(to_records, "is_header boolean, fields array<string>"))
-    (header,) = collect_bounded(records.where("is_header").distinct(), 1, "header among the workbooks")
-    columns = (f"fields[{i}] AS {quoted(name)}" for i, name in enumerate(header.fields))
-    return _typed(records.where("NOT is_header").selectExpr(*columns))
+    return materialize(typed_columns(raw, header.names, _PLACE).drop(_SURPLUS, _PLACE))
 
 
-def read_file(spark: SparkSession, path: str) -> DataFrame:
-    """A table in the format that its path ends in: .csv, .xlsx, .xls, .parquet, .orc or .json (an object per line)."""
+def read_file(spark: SparkSession, path: str, id_column: str | None = None) -> DataFrame:
+    """A table in the format that its path ends in: .csv, .parquet, .orc or .json (an object per line)."""
     ending = PurePosixPath(path).suffix.lower().lstrip(".")
     if ending == "csv":
-        return read_csv(spark, path)
-    if ending in ("xlsx", "xls"):
-        return read_workbooks(spark, path)
+        return read_csv(spark, path, id_column)
     if ending in ("parquet", "orc", "json"):
         return spark.read.format(ending).load(path)
     raise ValueError(f"unsupported file type: {path}")
 
 
-def load_tables(spark: SparkSession, paths: Sequence[str]) -> dict[str, DataFrame]:
-    """Read several tables, keyed by path. Missing, unsupported, empty and broken ones are logged and skipped."""
+def load_tables(spark: SparkSession, paths: Sequence[str], id_column: str | None = None) -> dict[str, DataFrame]:
+    """Read several tables. Missing, unsupported, empty and broken ones are logged and skipped.
+
+    A table is named after its file without the ending, or by its whole path where two would share a name.
+    """
 
     def load(path: str) -> DataFrame:
-        table = read_file(spark, path)
+        table = read_file(spark, path, id_column)
         if not table.columns:
             raise ValueError("the file has no header")
         return table
 
-    return successes(attempt_all(spark, {path: partial(load, path) for path in paths}))
-
-
-def _typed(raw: DataFrame) -> DataFrame:
-    """Store a table of texts with each column in the first type, or spelling of dates, that fits all its values."""
-    values = cells(raw, raw.columns, text=lambda _, name: unless_missing(quoted(name)))
-    formats = " ".join(f"WHEN count({_as_date('text', spelling)}) THEN '{spelling}'" for spelling in DATE_FORMATS)
-    verdicts = aggregate(values, ["column_name"], kind=inferred_type("text"), dates=f"CASE count(text) {formats} END")
-    typed = {}
-    for name, kind, spelling in verdicts.collect():
-        text = unless_missing(quoted(name))
-        is_dated = kind == "string" and spelling
-        typed[name] = _as_date(text, spelling) if is_dated else f"CAST({text} AS {SQL_TYPES[kind]})"
-    return materialize(with_columns(raw, typed))
-
-
-def _as_date(text: str, spelling: str) -> str:
-    """Text that cannot be a date is ruled out first, because each failed parse costs the JVM an exception."""
-    could_be = f"{text} RLIKE '^[0-9A-Za-z]{{1,4}}[-/. ][0-9A-Za-z]{{1,3}},?[-/. ][0-9]'"
-    return f"IF({could_be}, try_cast(try_to_timestamp({text}, '{spelling}[ H:mm[:ss]]') AS timestamp_ntz), NULL)"
+    tables = successes(attempt_all(spark, {path: partial(load, path) for path in paths}))
+    stems = [PurePosixPath(path).stem for path in tables]
+    return {stem if stems.count(stem) == 1 else path: tables[path] for stem, path in zip(stems, tables)}

@@ -9,11 +9,13 @@ import pandas as pd
 import pytest
 
 from tabassay.operators.roles import infer_roles
+from tabassay.plans.auto_run import RunOptions, analyze_files
 from tabassay.plans.ingest import report_uploads
+from tabassay.plans.working_table import TableChoice
 from tabassay.queries import ingestion
-from tabassay.sources.csv_text import parse_uploads, uploads_from_folder
-from tabassay.sources.tables import load_tables, read_csv, read_workbooks
-from tests.helpers import to_pandas, to_spark
+from tabassay.sources.csv_text import has_quoted_line_breaks, parse_uploads, uploads_from_folder
+from tabassay.sources.tables import load_tables, read_csv
+from tests.helpers import read_report, to_pandas, to_spark
 
 
 def records(table: pd.DataFrame) -> list[tuple]:
@@ -51,12 +53,16 @@ def test_every_upload_gets_a_fate(tables):
     assert reasons[[5, 11, 17]].tolist() == ["a quote is never closed", "more fields than the header", "no header"]
 
 
-def test_files_can_come_from_a_folder(spark, tmp_path, outputs):
-    (tmp_path / "inbox").mkdir()
-    for name, body in {"good.csv": "a,b\n1,2\n", "wide.csv": "a\n1,2\n", "notes.txt": "hello"}.items():
+def test_every_file_of_a_folder_is_reported(spark, tmp_path, outputs):
+    files = {
+        "_export.csv": ("a\n1\n", "loaded"), "a b%20.CSV": ("a,b\n1,2\n", "loaded"), "empty.csv": ("", "failed"),
+        "notes.txt": ("hello", "unsupported"), "deeper/wide.csv": ("a\n1,2\n", "failed"),
+    }
+    (tmp_path / "inbox" / "deeper").mkdir(parents=True)
+    for name, (body, _) in files.items():
         (tmp_path / "inbox" / name).write_text(body)
     report = to_pandas(report_uploads(uploads_from_folder(spark, str(tmp_path / "inbox")), outputs), "file_name")
-    assert report["status"].tolist() == ["loaded", "unsupported", "failed"]
+    assert report["status"].tolist() == [status for _, status in files.values()]
 
 
 def test_the_newest_readable_version_is_typed_and_a_rerun_replaces_it(tables):
@@ -108,13 +114,75 @@ def test_csv_dates_are_read_in_the_spelling_that_fits_all_of_them(spark, tmp_pat
     )
 
 
-def test_the_sheets_of_several_workbooks_become_one_table(spark, tmp_path):
-    # Made-up workbooks that hold CSV text, so that the test needs no Excel engine.
-    (tmp_path / "a.xlsx").write_text("n,full name\n1,NA\n")
-    (tmp_path / "b.xlsx").write_text("n,full name\n2.5,x\n")
-    table = read_workbooks(spark, str(tmp_path / "*.xlsx"), parse=pd.read_csv)
-    assert table.columns == ["n", "full name"]
-    assert sorted(map(tuple, table.collect())) == [(1.0, None), (2.5, "x")]
+def test_timestamps_are_recognised_by_their_first_values_and_never_shifted(spark, tmp_path):
+    spellings = "2024-03-10T02:30:00Z,2024-03-10 02:30,2024-03-10 02:30:00.123,3/10/2024 2:30"
+    lines = ["99,junk,2024-02-30 10:00, 2024-03-10 02:30,2024-03-10", *(f"{no},{spellings}" for no in range(20))]
+    (tmp_path / "times.csv").write_text("\n".join(["id,zulu,minutes,millis,us", *lines]))
+    # In this zone the clocks skip that half hour.
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        by_id = sorted(map(tuple, read_csv(spark, str(tmp_path / "times.csv"), "id").collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    moment = datetime(2024, 3, 10, 2, 30)
+    assert (by_id[0], by_id[-1]) == (
+        (0, moment, moment, moment.replace(microsecond=123_000), moment), (99, *[None] * 4)
+    )
+    assert [kind for _, kind in read_csv(spark, str(tmp_path / "times.csv")).dtypes] == ["bigint", *["string"] * 4]
+
+
+@pytest.mark.parametrize("record, spans_lines", [
+    ('1,5" pipe', False), ('1,"a ""b"", c"', False), ('1,"a\n""b""\nc"', True), ('1,"\n"', True),
+    ('"a\nb","c\nd"', True), ('1,"open', None), ('1,"a\nb"\n2,"', None),
+])
+def test_quotes_are_followed_across_the_splits_of_a_file(spark, tmp_path, record, spans_lines):
+    path = tmp_path / "table.csv"
+    path.write_text("\n".join(["n,note", *['0,"fine"'] * 50, record, *["3,plain"] * 50]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 155)
+    try:
+        if spans_lines is None:
+            with pytest.raises(ValueError, match="never closed"):
+                read_csv(spark, str(path))
+        else:
+            assert has_quoted_line_breaks(spark, str(path)) == spans_lines
+            table = read_csv(spark, str(path))
+            assert table.count() == 101 and (spans_lines or table.rdd.getNumPartitions() >= 5)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_three_ways_to_set_up_a_run(tables):
+    shipments, accounts, depots = map(tables.read, ingestion.RELATED_TABLES)
+    expected = {
+        "declined": accounts, "named_keys": shipments.merge(accounts, "left", "account_id"),
+        "named_pair": accounts.merge(depots, "outer"),
+    }
+    for run, columns in tables.run(ingestion.auto_run_setup).set_index("column_name").groupby("choice"):
+        table = expected.pop(run).replace([np.inf, -np.inf], np.nan)
+        assert set(columns["n_rows"]) == {len(table)}
+        assert columns["missing_count"].to_dict() == table.isna().sum().to_dict()
+        assert columns["n_unique"].to_dict() == table.nunique().to_dict()
+        saved = tables.saved_report(ingestion.auto_run_setup, f"{run}/metadata")["target_candidates"]
+        assert all(set(names) == set(columns.index[columns[f"{kind}_candidate"]]) for kind, names in saved.items())
+    shared = tables.saved_report(ingestion.auto_run_setup, "declined/inputs")["shared_columns"]
+    assert not expected and [pair["columns"] for pair in shared] == [["account_id", "market"], [], ["depot_id"]]
+
+
+@pytest.mark.parametrize("choice, message", [
+    (TableChoice(), "share no column name"), (TableChoice(["orders"]), "no table 'orders'"),
+    (TableChoice(["shipments", "depots"], ["depot_id"]), "lacks the merge keys"),
+    (TableChoice(["shipments", "depots"]), "share no column to merge on"),
+])
+def test_a_run_needs_a_working_table(spark, sample_dir, outputs, choice, message):
+    paths = [str(sample_dir / f"{name}.parquet") for name in ("shipments", "depots")]
+    with pytest.raises(ValueError, match=message):
+        analyze_files(spark, paths, outputs, RunOptions(choice=choice))
+
+
+def test_the_phases_get_the_chosen_table(spark, tables, outputs):
+    paths = [str(tables.folder / f"{name}.parquet") for name in ingestion.RELATED_TABLES]
+    analyze_files(spark, paths, outputs, RunOptions(phases=["cleaning"], choice=TableChoice(["accounts"])))
+    assert set(read_report(outputs.path("cleaning/metadata"))["columns"]) == set(tables.read("accounts"))
 
 
 def test_roles_of_the_shipment_columns(tables):

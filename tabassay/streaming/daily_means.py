@@ -4,28 +4,22 @@ from pyspark.sql import DataFrame
 
 from tabassay.functions.frames import aggregate
 from tabassay.sources.outputs import OutputFolder
-from tabassay.streaming.sinks import PARTITION, RunningJob, read_stored, start, update_partitions
+from tabassay.streaming.sinks import ChangeLog, RunningJob, start
 
 
-def keep_daily_means(
-    readings: DataFrame, outputs: OutputFolder, every: str | None = None, partition_by: str = "month"
-) -> RunningJob:
+def keep_daily_means(readings: DataFrame, outputs: OutputFolder, every: str | None = None) -> RunningJob:
     """Keep (series_id, day, n, mean) for a stream of (series_id, at, value).
 
     Counts and sums live in the stored table and not in Spark's state store. There is thus no watermark to drop a late
-    reading and no state that grows for ever. A batch rewrites only the weeks, months or years that it has readings for.
+    reading and no state that grows for ever. A batch writes only the counts and sums of its own readings.
     """
 
     def summed(rows: DataFrame) -> DataFrame:
-        return aggregate(rows, ["series_id", "day", PARTITION], n="sum(n)", total="sum(total)")
+        return aggregate(rows, ["series_id", "day"], n="sum(n)", total="sum(total)")
 
-    days = readings.selectExpr(
-        "series_id", "date(at) AS day", f"trunc(date(at), '{partition_by}') AS {PARTITION}", "1L AS n", "value AS total"
-    )
-    writer = days.writeStream.foreachBatch(
-        lambda batch, batch_id: update_partitions(outputs, batch_id, summed(batch), summed)
-    )
+    days = readings.selectExpr("series_id", "date(at) AS day", "1L AS n", "value AS total")
+    table = ChangeLog(outputs, days.schema, summed)
+    writer = days.writeStream.foreachBatch(lambda batch, batch_id: table.append(summed(batch), batch_id))
     return RunningJob(
-        start(writer, outputs, every),
-        lambda: read_stored(outputs, days.schema).selectExpr("series_id", "day", "n", "total / n AS mean"),
+        start(writer, outputs, every), lambda: table.read().selectExpr("series_id", "day", "n", "total / n AS mean")
     )

@@ -8,32 +8,30 @@ from tabassay.functions.frames import union_all
 from tabassay.session import materialize
 from tabassay.sources.csv_text import named_like, newest_uploads, parse_uploads, skipped_files, typed_records
 from tabassay.sources.outputs import OutputFolder
-from tabassay.streaming.sinks import PARTITION, RunningJob, read_stored, start, update_partitions
+from tabassay.streaming.sinks import ChangeLog, RunningJob, start
 
 
 def keep_files_current(
-    uploads: DataFrame, layout: str, schema: Mapping[str, str], outputs: OutputFolder, every: str | None = None,
-    n_buckets: int = 32,
+    uploads: DataFrame, layout: str, schema: Mapping[str, str], outputs: OutputFolder, every: str | None = None
 ) -> RunningJob:
     """Store the records of the newest readable version of every file of a layout, whatever the order of arrival.
 
-    The table is bucketed by file name, and a batch rewrites only its own buckets. Choose `n_buckets` for the size that
-    the table will reach, and keep it. Each file also has a record 0, so that even an empty version hides older ones.
+    Each file also has a stored record 0, so that even an empty version hides older ones.
     """
 
     def stored_form(parsed: DataFrame) -> DataFrame:
         markers = parsed.where("status = 'loaded'").selectExpr("upload_id", "file_name", "0 AS record_no")
-        rows = union_all([typed_records(parsed, schema), markers])
-        return rows.selectExpr("*", f"pmod(xxhash64(file_name), {n_buckets}) AS {PARTITION}")
+        return union_all([typed_records(parsed, schema), markers])
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.join(newest_uploads(rows.where("record_no = 0")), "upload_id", "left_semi")
+
+    table = ChangeLog(outputs, stored_form(parse_uploads(uploads)).schema, newest)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(parse_uploads(batch))
         outputs.folder("skipped_files").save_csv(**{f"batch={batch_id}": skipped_files(parsed)})
-        update_partitions(
-            outputs, batch_id, stored_form(parsed),
-            lambda rows: rows.join(newest_uploads(rows), "upload_id", "left_semi")
-        )
+        table.append(stored_form(parsed), batch_id)
 
-    stored_schema = stored_form(parse_uploads(uploads)).schema
     query = start(named_like(uploads, layout).writeStream.foreachBatch(apply), outputs, every)
-    return RunningJob(query, lambda: read_stored(outputs, stored_schema).where("record_no > 0").drop(PARTITION))
+    return RunningJob(query, lambda: table.read().where("record_no > 0"))

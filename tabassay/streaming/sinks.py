@@ -4,18 +4,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tabassay.functions.frames import collect_bounded, small_table
-from tabassay.session import materialize
+from tabassay.functions.frames import small_table
 from tabassay.sources.outputs import OutputFolder
 
 TABLE = "table"
-# The column by which an updated table is laid out in folders.
-PARTITION = "part"
-MAX_TOUCHED_PARTITIONS = 200_000
+# Changes are folded into a snapshot once there are this many batches of them, with this share of the last one's size.
+LEAST_BATCHES_TO_COMPACT, LEAST_SHARE_TO_COMPACT = 32, 0.5
 
 
 @dataclass(frozen=True)
@@ -49,22 +46,40 @@ def read_stored(outputs: OutputFolder, schema: StructType) -> DataFrame:
     return outputs.spark.read.schema(schema).parquet(outputs.path(TABLE))
 
 
-def update_partitions(
-    outputs: OutputFolder, batch_id: int, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Rewrite the partitions that a batch touches as `resolve(their stored rows and the changes)`.
+@dataclass(frozen=True)
+class ChangeLog:
+    """A table kept as its latest snapshot and the changes of the batches after it.
 
-    The new rows are staged in full before any partition is replaced. A batch that is replayed after a stop finds its
-    staged rows and only copies them again, so it is neither applied twice nor read from a half-replaced table.
+    `resolve` turns any mix of snapshot rows and changes into current rows of the same schema. A batch writes only its
+    own changes, under its id, so one that is replayed after a stop counts once. A snapshot waits until the changes
+    are of its own order of size, which keeps all writing in proportion to the input. Nothing is ever deleted; what
+    the latest snapshot covers is no longer read and may be cleared away.
     """
-    if not (outputs.exists("staged_batch/_SUCCESS") and outputs.load_report("staged_batch")["batch_id"] == batch_id):
-        changes = materialize(changes)
-        touched = collect_bounded(
-            changes.select(PARTITION).distinct(), MAX_TOUCHED_PARTITIONS, "partitions in one batch"
+
+    outputs: OutputFolder
+    schema: StructType
+    resolve: Callable[[DataFrame], DataFrame]
+
+    def append(self, changes: DataFrame, batch_id: int) -> None:
+        log, snapshots = self.outputs.folder("changes"), self.outputs.folder("snapshots")
+        if not log.exists(f"{batch_id}/_SUCCESS"):
+            log.save_parquet(str(batch_id), changes)
+        base, later = self._parts()
+        if later and len(later) % LEAST_BATCHES_TO_COMPACT == 0:
+            base_bytes, later_bytes = (sum(map(self.outputs.stored_bytes, names)) for names in (base, later))
+            if later_bytes >= LEAST_SHARE_TO_COMPACT * base_bytes:
+                snapshots.save_parquet(str(batch_id), self.read())
+
+    def read(self) -> DataFrame:
+        paths = [self.outputs.path(name) for names in self._parts() for name in names]
+        if not paths:
+            return small_table(self.outputs.spark, [], self.schema.simpleString())
+        return self.resolve(self.outputs.spark.read.schema(self.schema).parquet(*paths))
+
+    def _parts(self) -> tuple[list[str], list[str]]:
+        """The latest snapshot, if any, and the changes after it."""
+        snapshots, changes = (
+            sorted(map(int, self.outputs.folder(kind).finished())) for kind in ("snapshots", "changes")
         )
-        stored = read_stored(outputs, changes.schema).where(F.col(PARTITION).isin([row[0] for row in touched]))
-        outputs.save_parquet("staged", resolve(stored.unionByName(changes)))
-        outputs.save_report("staged_batch", {"batch_id": batch_id})
-    staged = outputs.spark.read.schema(changes.schema).parquet(outputs.path("staged"))
-    writer = staged.hint("rebalance", PARTITION).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(outputs.claim(TABLE), mode="overwrite", partitionBy=PARTITION)
+        covered = max(snapshots, default=-1)
+        return [f"snapshots/{no}" for no in snapshots[-1:]], [f"changes/{no}" for no in changes if no > covered]

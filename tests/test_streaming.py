@@ -3,13 +3,14 @@
 from datetime import date
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tabassay.queries import streams
 from tabassay.queries.inputs import SHIPMENT_FEATURES
-from tabassay.streaming import daily_means
+from tabassay.streaming import sinks
 from tests.helpers import Tables, assert_same_rows, complete, is_held_out, ridge
 
 
@@ -45,9 +46,9 @@ def test_a_batch_that_is_replayed_after_a_stop_counts_once(tables, inbox, monkey
     deliver(tables, inbox, "meter_readings", slice(0, None, 2))
     inbox.run(streams.stream_resample)
     deliver(tables, inbox, "meter_readings", slice(1, None, 2))
-    update = daily_means.update_partitions
+    append = sinks.ChangeLog.append
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(daily_means, "update_partitions", lambda *arguments: update(*arguments) or 1 / 0)
+        patch.setattr(sinks.ChangeLog, "append", lambda *arguments: append(*arguments) or 1 / 0)
         inbox.run(streams.stream_resample)
 
     readings = complete(tables.read("meter_readings"), ["kwh"]).dropna(subset="read_at")
@@ -76,3 +77,23 @@ def test_rows_are_scored_once_with_the_constants_of_the_first_start(tables, inbo
 def test_without_a_profile_there_are_no_alerts(tables, inbox):
     deliver(tables, inbox, "engine_checks", slice(-200, None))
     assert inbox.run(streams.stream_anomaly_flags).empty
+
+
+def test_alerts_resume_with_the_profile_of_the_first_start(tables, inbox):
+    deliver(tables, inbox, "engine_checks", slice(None))
+    first = inbox.run(streams.stream_anomaly_flags)
+    deliver(tables, inbox, "engine_checks", np.isin(tables.read("engine_checks")["check_id"], first["check_id"]))
+    assert_same_rows(inbox.run(streams.stream_anomaly_flags), pd.concat([first, first]))
+
+
+def test_a_small_batch_writes_little_and_compaction_changes_no_row(spark, outputs, monkeypatch):
+    def batch(n_keys: int):
+        return spark.range(n_keys, numPartitions=1).selectExpr("xxhash64(id) AS key", "1L AS n")
+
+    monkeypatch.setattr(sinks, "LEAST_BATCHES_TO_COMPACT", 2)
+    table = sinks.ChangeLog(outputs, batch(0).schema, lambda rows: rows.groupBy("key").sum("n").toDF("key", "n"))
+    for batch_id, n_keys in [(0, 20_000), (1, 5), (1, 5), (2, 5), (3, 5)]:
+        table.append(batch(n_keys), batch_id)
+    assert outputs.folder("snapshots").finished() == ["1"]
+    assert outputs.stored_bytes("changes/3") < outputs.stored_bytes("snapshots/1") / 50
+    assert dict(table.read().groupBy("n").count().collect()) == {4: 5, 1: 19_995}

@@ -29,6 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the generated tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the generated tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

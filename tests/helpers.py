@@ -36,6 +36,10 @@ class Tables:
         table = pd.read_parquet(self.folder / f"{name}.parquet")
         return table.sort_values(table.columns[0], kind="stable", ignore_index=True)
 
+    def finite(self, name: str) -> pd.DataFrame:
+        """A table with its infinities missing."""
+        return self.read(name).replace([np.inf, -np.inf], np.nan)
+
     def run(self, query, *order: str) -> pd.DataFrame:
         return to_pandas(query(self.spark, str(self.folder)), *order)
 

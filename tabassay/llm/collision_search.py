@@ -159,7 +159,9 @@ class CollisionIndex:
 
 def _usable(frame: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return (
-        frame.selectExpr(f"bigint({quoted(id_column)}) AS id", f"CAST({quoted(vector_column)} AS array<double>) AS vector")
+        frame.selectExpr(
+            f"bigint({quoted(id_column)}) AS id", f"CAST({quoted(vector_column)} AS array<double>) AS vector"
+        )
         .where("id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
         .groupBy("id").agg(F.min("vector").alias("vector"))
     )

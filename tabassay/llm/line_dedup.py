@@ -103,7 +103,9 @@ class LineIndex:
 
         A shard with a very common line is copied into lanes, each for its share of the documents.
         """
-        shards = self.shards.withColumn("lanes", F.greatest(F.round(F.col("load") / self.mean_load), F.lit(1)).cast("int"))
+        shards = self.shards.withColumn(
+            "lanes", F.greatest(F.round(F.col("load") / self.mean_load), F.lit(1)).cast("int")
+        )
         copies = shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
         crowded = shards.where("lanes > 1").select("shard", "lanes")
         dealt = lookup_join(_routed(probes, self.n_shards), crowded, ["shard"], "left").selectExpr(

@@ -4,7 +4,7 @@ Documents with equal shingle sets are folded into one. The others meet in band b
 signatures and confirmed on the full sets, and the links' connected components are the groups.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabassay.functions.frames import aggregate
@@ -54,5 +54,5 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     return firsts.union(documents.where("doc_id IS NULL"))
 
 
-def _text_hash():
+def _text_hash() -> Column:
     return F.xxhash64(whole_text()).alias("text_hash")

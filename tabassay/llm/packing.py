@@ -45,7 +45,9 @@ def pack_documents(
     return sequences.selectExpr("monotonically_increasing_id() AS sequence_id", "*")
 
 
-def _pack_group(doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, capacity: int, pad_id: int) -> pa.RecordBatch:
+def _pack_group(
+    doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, capacity: int, pad_id: int
+) -> pa.RecordBatch:
     per_document = -(-doc_tokens // capacity)
     owners = np.repeat(np.arange(len(doc_tokens)), per_document)
     starts = capacity * run_indices(np.zeros_like(per_document), per_document)

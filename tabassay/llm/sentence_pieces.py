@@ -12,7 +12,6 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from tabassay.llm.batches import (
     BATCH_BYTES,
@@ -70,8 +69,10 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
                 ids = batch["piece_ids"][span].flatten().fill_null(-1).to_numpy()
                 yield batch[span].append_column("text", model().decode(ids, lengths[span]))
 
-    rows = encoded.drop("text").withColumn("piece_ids", F.col("piece_ids").cast(ArrayType(IntegerType())))
-    return rows.mapInArrow(decode, StructType(list(rows.schema)).add("text", StringType()))
+    rows = encoded.drop("text").withColumn("piece_ids", F.col("piece_ids").cast("array<int>"))
+    # Python functions cannot be handed columns whose names hold a dot.
+    plain = rows.toDF(*(name if name == "piece_ids" else f"other_{no}" for no, name in enumerate(rows.columns)))
+    return plain.mapInArrow(decode, plain.withColumn("text", F.lit("")).schema).toDF(*rows.columns, "text")
 
 
 class PieceModel:

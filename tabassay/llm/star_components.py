@@ -32,7 +32,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and its smaller neighbours to the smallest of them."""
     joined = edges.join(_smallest_neighbors(edges), "high")
-    return _merged(joined.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low", "low != smallest AS moved"))
+    return _merged(
+        joined.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low", "low != smallest AS moved")
+    )
 
 
 def _smallest_neighbors(edges: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ Documents are dealt into numbered parts by ranges of ids. A shard records its `p
 part (`part_start`), which is all that readers need to place it in the whole stream.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -52,8 +52,9 @@ def write_token_shards(
             })
             written += len(ids)
 
-    texts = documents.select(long_id(), whole_text()).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    shards = texts.mapInArrow(build, SHARD.removeprefix("part int, ")).selectExpr("spark_partition_id() AS part", "*")
+    ranges = documents.select(long_id(), whole_text()).repartitionByRange("doc_id")
+    built = ranges.sortWithinPartitions("doc_id", "text").mapInArrow(build, SHARD.removeprefix("part int, "))
+    shards = built.selectExpr("spark_partition_id() AS part", "*")
     shards.write.options(**SHARD_OPTIONS).parquet(path)
     return TokenShards(documents.sparkSession, path)
 
@@ -118,11 +119,13 @@ class TokenShards:
         def locate(shard: _Shard) -> Iterator[dict]:
             found, offsets = shard.matrix.occurrences(token_id), offsets_of(shard.doc_lengths)
             owners = np.searchsorted(offsets, found, "right") - 1
-            yield {"position": shard.start + found, "doc_id": shard.doc_ids.take(owners), "offset": found - offsets[owners]}
+            yield {
+                "position": shard.start + found, "doc_id": shard.doc_ids.take(owners), "offset": found - offsets[owners]
+            }
 
         return self._per_shard(self._files, locate, "position long, doc_id long, offset long")
 
-    def _per_shard(self, files: DataFrame, work, schema: str) -> DataFrame:
+    def _per_shard(self, files: DataFrame, work: Callable[[_Shard], Iterator[dict]], schema: str) -> DataFrame:
         part_starts = self._part_starts
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

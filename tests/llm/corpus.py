@@ -9,13 +9,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-VOCABULARY = ["".join(parts) for parts in product(["th", "k", "br", "s", "m", "l"], "aeioué", ["n", "rt", "d", "sh"], ["", "er", "ing"])]
+WORD_PARTS = ["th", "k", "br", "s", "m", "l"], "aeioué", ["n", "rt", "d", "sh"], ["", "er", "ing"]
+VOCABULARY = ["".join(parts) for parts in product(*WORD_PARTS)]
 ODD_TEXTS = [
     None, "", " ", "\n\n", " \t\x0b\x0c\r ", "one", "One", "two words", "a a a a", "ÉCOLE école", "no\xa0break wide",
     "x" * 3000, "tail \n", "\r\nwindows\r\nlines\r\n", "nul\0byte", "😀 #*$%&|<> 漢字", "it's <|endoftext|> we'll  see",
 ]
 # Names that the operators use for their own columns.
-CLASHING_NAMES = ["document", "kept", "score", "n_words", "host", "text_hash", "block", "lines", "shard", "label", "a.b"]
+CLASHING_NAMES = [
+    "document", "kept", "score", "n_words", "host", "text_hash", "block", "lines", "shard", "label", "a.b"
+]
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -12,14 +12,18 @@ SMALL_CELLS = SearchSettings(rows_per_shard=700, queries_per_block=8)
 
 def embeddings(spark, vectors, ids=None):
     ids = pa.array(range(len(vectors)) if ids is None else ids, pa.int64())
-    return to_spark(spark, vec_id=ids, embedding=pa.array(vectors, pa.list_(pa.float32())), id=ids, shard=ids, score=ids)
+    return to_spark(
+        spark, vec_id=ids, embedding=pa.array(vectors, pa.list_(pa.float32())), id=ids, shard=ids, score=ids
+    )
 
 
 @pytest.mark.parametrize("scale", [1e-12, 1, 1e12])
 def test_recall_on_vectors_without_structure(spark, generator, scale):
     vectors = (generator.normal(size=(3000, 64)) * scale).astype(np.float32)
     table = embeddings(spark, list(vectors))
-    found = to_pandas(nearest_neighbors(table, table.where("vec_id % 100 = 0"), 10, settings=SMALL_CELLS), "query_id", "rank")
+    found = to_pandas(
+        nearest_neighbors(table, table.where("vec_id % 100 = 0"), 10, settings=SMALL_CELLS), "query_id", "rank"
+    )
     exact = distances(vectors[::100].astype(float), vectors.astype(float))
     assert found["rank"].tolist() == list(range(1, 11)) * 30
     np.testing.assert_allclose(found["score"], exact[found["query_id"] // 100, found["vec_id"]], rtol=1e-12)
@@ -44,9 +48,13 @@ def test_ties_in_a_pile_of_copies_go_to_the_smaller_ids(spark, generator):
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
-    vectors = [[1, 0], [4, 4], [1e30, 0], None, [], [0, 0], [1, None], [np.nan, 1], [np.inf, 1], [1, 0, 0], [4, 4], [1, 1]]
+    vectors = [
+        [1, 0], [4, 4], [1e30, 0], None, [], [0, 0], [1, None], [np.nan, 1], [np.inf, 1], [1, 0, 0], [4, 4], [1, 1]
+    ]
     table = embeddings(spark, vectors, ids=[0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 1, None])
     found = nearest_neighbors(table, table, 10).orderBy("query_id", "rank").collect()
     assert [(row.query_id, row.vec_id) for row in found] == [(0, 1), (0, 2), (1, 0), (1, 2), (2, 0), (2, 1)]
     assert found[0].score == 5
-    assert nearest_neighbors(table.limit(0), table, 10).isEmpty() and nearest_neighbors(table, table.limit(0), 10).isEmpty()
+    assert nearest_neighbors(
+        table.limit(0), table, 10
+    ).isEmpty() and nearest_neighbors(table, table.limit(0), 10).isEmpty()

@@ -39,7 +39,9 @@ def markov_texts(generator, n_texts: int) -> list[str]:
 
 @pytest.mark.parametrize("fan_out_bits", [10, 2])
 def test_scores_match_dictionary_counts_however_the_counts_travel(spark, texts, fan_out_bits):
-    model = fit_language_model(documents(spark, texts), F.col("doc_id") % 7 == 2, block_bytes=3000, fan_out_bits=fan_out_bits)
+    model = fit_language_model(
+        documents(spark, texts), F.col("doc_id") % 7 == 2, block_bytes=3000, fan_out_bits=fan_out_bits
+    )
     assert model.counted.count() > 16
     np.testing.assert_allclose(model.weights.sum(axis=1), 1)
     ngrams, contexts = count_ngrams([text for i, text in enumerate(texts) if i % 7 != 2])
@@ -82,7 +84,9 @@ def test_weights_maximise_the_likelihood_of_deleted_documents(spark, generator):
 
 def test_expectation_maximisation_recovers_known_weights(generator):
     components = generator.dirichlet(np.ones(30), 3).T
-    np.testing.assert_allclose(mixture_weights(components, 1e7 * components @ [0.2, 0.5, 0.3]), [0.2, 0.5, 0.3], atol=1e-3)
+    np.testing.assert_allclose(
+        mixture_weights(components, 1e7 * components @ [0.2, 0.5, 0.3]), [0.2, 0.5, 0.3], atol=1e-3
+    )
 
 
 def test_repeated_rows_no_training_rows_and_no_rows(spark):

@@ -30,7 +30,9 @@ def test_results_match_a_dictionary_of_lines(spark, texts, many_partitions):
     lines = [(text or "").split("\n") for text in texts]
     counts = Counter(key for own in lines for key in set(map(key_of, own)) if key)
     kept = [[line for line in own if counts[key_of(line)] < 10] for own in lines]
-    found = drop_shared_lines(documents(spark, texts, ids)).select("document.doc_id", "n_lines", "n_dropped", "kept_text")
+    found = drop_shared_lines(documents(spark, texts, ids)).select(
+        "document.doc_id", "n_lines", "n_dropped", "kept_text"
+    )
     assert Counter(map(tuple, found.collect())) == Counter(
         (doc_id, len(own), len(own) - len(left), "\n".join(left)) for doc_id, own, left in zip(ids, lines, kept)
     )

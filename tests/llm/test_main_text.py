@@ -5,8 +5,8 @@ import pytest
 from tabassay.llm.main_text import LineBlocks, main_text
 from tests.helpers import to_spark
 
-FIRST = "The river rose through the night and by morning had covered the lower road, the allotments and the old mill yard."
-SECOND = "Engineers say that the new barrier held, although water came up through the drains behind it in several streets."
+FIRST = "The river rose through the night and by morning had covered the lower road, the allotments and the mill."
+SECOND = "Engineers say that the new barrier held, although water came up through the drains behind it in two streets."
 BODY = f"<h1>Flood</h1><p>{FIRST}</p><p>Why?</p><p>{SECOND}</p><p>Ends.</p>"
 STORY = f"Flood {FIRST} Why? {SECOND} Ends."
 LINKS = "<ul>" + "".join(f'<li><a href="/{i}">A rather long link to section {i}</a>' for i in range(12)) + "</ul>"
@@ -26,7 +26,8 @@ def test_marked_furniture_is_left_out(page):
 
 
 @pytest.mark.parametrize("page", [
-    f"<div>Welcome</div><div>{LINKS}</div><div>{BODY}</div><div><p>About us</p><p>We are a small paper.</p></div><div>Legal</div>",
+    f"<div>Welcome</div><div>{LINKS}</div><div>{BODY}</div>"
+    "<div><p>About us</p><p>We are a small paper.</p></div><div>Legal</div>",
     f"<p>Welcome</p>{LINKS}{BODY}{LINKS}<p>All rights reserved</p>",
     f"<table><tr><td>Weather<br>Sunny<td>Flood<br>{FIRST}<br>Why?<br>{SECOND}<br>Ends.<td>Prices<br>Low</table>",
 ])

@@ -43,7 +43,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, generator, tmp_path,
         (402, prose(generator, 100).replace(" ", "$$$ ")), (403, "again and again " * 50), (None, None),
         *enumerate(ODD_TEXTS, 500),
     ]
-    folder = write_tables(spark, tmp_path, texts + [text for _, text in planted], good, [*range(200), *(i for i, _ in planted)])
+    folder = write_tables(
+        spark, tmp_path, texts + [text for _, text in planted], good, [*range(200), *(i for i, _ in planted)]
+    )
 
     docs, kept = queries.read_table(spark, folder, "documents"), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -70,15 +72,21 @@ def test_later_stages_take_the_odd_rows_that_the_first_would_have_dropped(spark,
 
 def test_held_out_labels_never_reach_the_classifier(spark, generator, tmp_path_factory):
     texts, good = labelled_texts(generator, 90)
-    first = queries.quality_scores(spark, write_tables(spark, tmp_path_factory.mktemp("plain"), texts, good)).orderBy("doc_id")
+    first = queries.quality_scores(
+        spark, write_tables(spark, tmp_path_factory.mktemp("plain"), texts, good)
+    ).orderBy("doc_id")
     flipped = good ^ np.array([row.held_out for row in first.collect()])
     second = queries.quality_scores(spark, write_tables(spark, tmp_path_factory.mktemp("flipped"), texts, flipped))
     assert (flipped != good).sum() > 20
-    assert [row.score for row in second.orderBy("doc_id").collect()] == pytest.approx([row.score for row in first.collect()])
+    assert [
+        row.score for row in second.orderBy("doc_id").collect()
+    ] == pytest.approx([row.score for row in first.collect()])
 
 
 def test_line_removal_matches_its_sql(spark, texts, tmp_path):
-    folder = write_tables(spark, tmp_path, [*texts, *(f"{i}\n\tShared line \n" for i in range(10))], np.zeros(0, np.int32))
+    folder = write_tables(
+        spark, tmp_path, [*texts, *(f"{i}\n\tShared line \n" for i in range(10))], np.zeros(0, np.int32)
+    )
     with duckdb.connect() as database:
         database.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{folder}/documents.parquet')")
         expected = database.sql(queries.equivalent_sql("line_dedup")).fetchall()

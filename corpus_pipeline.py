@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabassay.llm.line_dedup import drop_shared_lines
 from tabassay.llm.minhash import MinHash
 from tabassay.llm.near_duplicates import drop_near_duplicates
-from tabassay.llm.quality_rules import judge_documents
+from tabassay.llm.quality_rules import WORD, judge_documents
 from tabassay.llm.queries import LEAST_GOOD_SCORE, labelled_quality_model, packed_pieces, read_table
 from tabassay.llm.storage import new_folder
 
@@ -28,14 +28,16 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the lines that ten or more documents have, and recount `n_chars`.
 
-    Every document stays, even with nothing left. One that loses no line is unchanged, nulls included.
+    A document that loses all its words goes. One that loses no line is unchanged, even if it is null or empty.
     """
     document = F.col("document")
     shortened = document.withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
     result = F.when(F.col("n_dropped") > 0, shortened).otherwise(document)
-    return drop_shared_lines(docs, least_documents=10).select(result.alias("document")).select("document.*")
+    cut = drop_shared_lines(docs, least_documents=10)
+    remaining = cut.where((F.col("n_dropped") == 0) | F.col("kept_text").rlike(WORD))
+    return remaining.select(result.alias("document")).select("document.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

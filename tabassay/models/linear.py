@@ -10,6 +10,7 @@ from itertools import combinations_with_replacement
 import numpy as np
 from pyspark.sql import DataFrame
 
+from tabassay.functions.iteration import until_converged
 from tabassay.functions.sql import array_of, literal, sum_of
 from tabassay.models.examples import Examples, Model, with_scores
 from tabassay.models.moments import Moments, solve_symmetric
@@ -92,7 +93,7 @@ def fit_elastic_net(examples: Examples, alpha: float = 0.1, mix: float = 0.5) ->
     covariance = examples.moments.covariance
     gram, residual = covariance[:-1, :-1], covariance[:-1, -1].copy()
     slopes = np.zeros(len(gram))
-    for _ in range(MAX_SWEEPS):
+    for _ in until_converged("coordinate descent", MAX_SWEEPS):
         before = slopes.copy()
         for j in np.flatnonzero(np.diag(gram)):
             pull = residual[j] + gram[j, j] * slopes[j]
@@ -118,7 +119,7 @@ def fit_bayesian(examples: Examples, per_feature: bool = False) -> LinearModel:
     gram, cross = moments.scatter[:-1, :-1], moments.scatter[:-1, -1]
     noise, precisions, slopes = 1 / moments.spread[-1] ** 2, np.ones(len(gram)), np.zeros(len(gram))
     prior = 2 * PRECISION_PRIOR
-    for _ in range(MAX_EVIDENCE_STEPS):
+    for _ in until_converged("the evidence", MAX_EVIDENCE_STEPS):
         kept = precisions <= (PRUNING_PRECISION if per_feature else np.inf)
         system = noise * gram[np.ix_(kept, kept)] + np.diag(precisions[kept])
         posterior = solve_symmetric(system, np.eye(len(system)))

@@ -27,8 +27,9 @@ FOREST_LEAF_ROWS, LEAF_ROWS = 5, 20
 FOREST_BINS, FINE_BINS = 48, 128
 # Extra trees see this many copies of each feature, each with its own random share of the candidate cuts.
 RANDOM_CUT_SETS = 4
-# Boosting runs hundreds of short jobs, so smaller tasks would spend their time on being scheduled.
-LEAST_BOOSTED_ROWS_PER_TASK = 25_000
+# Boosting runs hundreds of short jobs, and every task of a forest sends a histogram for each of its many nodes.
+# Smaller tasks would spend their time on that.
+LEAST_ENSEMBLE_ROWS_PER_TASK = 25_000
 
 _VECTOR = "_vector"
 
@@ -75,7 +76,7 @@ def fit_forest(
         numTrees=n_trees, bootstrap=resample, featureSubsetStrategy=feature_share or str(_features_per_node(examples)),
         **_tree_settings(depth, FOREST_BINS, leaf_rows),
     )
-    return SparkModel(estimator.fit(_vectors(examples)))
+    return SparkModel(estimator.fit(_vectors(examples, LEAST_ENSEMBLE_ROWS_PER_TASK)))
 
 
 def fit_bagging(examples: Examples, depth: int = TREE_DEPTH, leaf_rows: int = FOREST_LEAF_ROWS) -> SparkModel:
@@ -112,7 +113,7 @@ def fit_boosting(
 ) -> Model:
     """Gradient-boosted trees. More than two classes are boosted one against the rest, side by side."""
     settings = {"maxIter": n_trees, **_tree_settings(depth, FINE_BINS, leaf_rows)}
-    vectors = _vectors(examples, LEAST_BOOSTED_ROWS_PER_TASK)
+    vectors = _vectors(examples, LEAST_ENSEMBLE_ROWS_PER_TASK)
     if not examples.classes:
         # Spark fits each tree to twice the residuals.
         return SparkModel(GBTRegressor(stepSize=rate / 2, **settings).fit(vectors))

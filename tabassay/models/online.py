@@ -17,6 +17,8 @@ from tabassay.models.linear import LinearModel, OneAgainstRest
 from tabassay.settings import SEED
 
 MAX_PASSES = 1000
+# Weights never come to rest on noisy labels, so training ends after some passes without this gain in mean error.
+LEAST_PROGRESS, PATIENCE = 1e-3, 5
 ROWS_PER_STEP = 16
 WEIGHT_DECAY = 1e-4
 # Errors under this share of the target's deviation cost nothing.
@@ -48,7 +50,7 @@ def epsilon_insensitive(scores, targets, lengths, rate):
 
 
 def fit_online(examples: Examples, rule: Rule) -> Model:
-    """Train on standardised values until the mixed weights settle. Classes are learned one against the rest."""
+    """Train on standardised values while the error still falls. Classes are learned one against the rest."""
     mean, spread = examples.moments.mean, examples.moments.spread
     n_classes = len(examples.classes or ())
 
@@ -65,13 +67,22 @@ def fit_online(examples: Examples, rule: Rule) -> Model:
             pulls = rule(batch @ weights, targets[rows], lengths[rows], rate)
             weights += batch.T @ pulls / len(batch) - rate * WEIGHT_DECAY * weights
             total += len(batch) * weights
-        return total
+        scores = design @ start
+        return total, np.sum(targets * scores <= 0 if n_classes else np.abs(targets - scores))
 
-    weights = np.zeros((len(mean), n_classes or 1))
+    mixed = weights = np.zeros((len(mean), n_classes or 1))
+    least_error, last_progress = np.inf, 0
     for pass_no in until_converged("an online learner", MAX_PASSES):
-        before, weights = weights, examples.blocks.reduce(partial(one_pass, pass_no, weights)) / examples.size
-        if np.linalg.norm(weights - before) <= 0.005 * np.linalg.norm(weights):
+        following, error = (
+            total / examples.size for total in examples.blocks.reduce(partial(one_pass, pass_no, mixed))
+        )
+        if error < least_error - LEAST_PROGRESS:
+            last_progress = pass_no
+        if error < least_error:
+            weights, least_error = mixed, error
+        if pass_no - last_progress >= PATIENCE:
             break
+        mixed = following
 
     if not n_classes:
         weights = weights * spread[-1]

@@ -21,9 +21,9 @@ from tabassay.functions.frames import aggregate
 from tabassay.llm.batches import as_one_list, long_id, run_sums, text_batches, whole_text
 from tabassay.llm.storage import store
 from tabassay.llm.tallies import FAN_OUT_BITS, corpus_totals, pack, pack_sorted, unpack, unpack_sorted
-from tabassay.llm.words import Words, split_words
+from tabassay.llm.words import SortedKeys, Words, split_words
 
-BLOCK_BYTES = 6 * 2**20
+BLOCK_BYTES = 3 * 2**20
 MAX_ORDER = 4
 # The hash of the token that ends every document.
 END = np.uint64(1)
@@ -38,7 +38,9 @@ BLOCKS = (
     "doc_ids array<long>, held_out array<boolean>, lengths array<long>, vocabulary binary, codes binary,"
     " train_documents long, train_tokens long"
 )
-SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 @dataclass(frozen=True)
@@ -131,12 +133,13 @@ def mixture_weights(probabilities: np.ndarray, events: np.ndarray) -> np.ndarray
 
 
 class _Block(NamedTuple):
-    """`counts` has, for each order, the training count of the n-gram that ends at each token."""
+    """`ngrams` has, for each order, the n-gram that ends at each token, and `counts` its training count."""
 
     number: int
     doc_ids: pa.Array
     held_out: np.ndarray
     tokens: Words
+    ngrams: list[SortedKeys]
     counts: list[np.ndarray]
 
     def in_training(self) -> np.ndarray:
@@ -146,7 +149,8 @@ class _Block(NamedTuple):
 def _pack_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches, block_bytes):
         words = split_words(batch["text"])
-        vocabulary, codes = np.unique(np.insert(words.hashes, np.cumsum(words.per_text), END), return_inverse=True)
+        tokens = SortedKeys.of(np.insert(words.hashes, np.cumsum(words.per_text), END))
+        vocabulary, codes = tokens.distinct, tokens.spread(np.arange(len(tokens.distinct)))
         lengths, trains = words.per_text + 1, ~batch["held_out"].to_numpy(zero_copy_only=False)
         yield pa.record_batch({
             "doc_ids": as_one_list(batch["doc_id"]), "held_out": as_one_list(batch["held_out"]),
@@ -158,22 +162,19 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
 def _unpacked(batches: Iterator[pa.RecordBatch], counted_orders: int) -> Iterator[_Block]:
     for batch in batches:
         for row in batch.to_struct_array():
-            tokens = Words(unpack_sorted(row["vocabulary"])[codes := unpack(row["codes"])], row["lengths"].values.to_numpy())
-            counts = [
-                unpack(row[f"totals_{n}"])[codes if n == 1 else np.unique(tokens.ngrams(n), return_inverse=True)[1]]
-                for n in range(1, counted_orders + 1)
-            ]
+            hashes = unpack_sorted(row["vocabulary"])[unpack(row["codes"])]
+            tokens = Words(hashes, row["lengths"].values.to_numpy())
+            ngrams = [SortedKeys.of(tokens.ngrams(n)) for n in range(1, counted_orders + 1)]
+            counts = [own.spread(unpack(row[f"totals_{n}"])) for n, own in enumerate(ngrams, 1)]
             held_out = row["held_out"].values.to_numpy(zero_copy_only=False)
-            yield _Block(row["block"].as_py(), row["doc_ids"].values, held_out, tokens, counts)
+            yield _Block(row["block"].as_py(), row["doc_ids"].values, held_out, tokens, ngrams, counts)
 
 
 def _tally(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     """Every n-gram of a block with its training count there, which is 0 if only held-out documents have it."""
     for block in _unpacked(batches, 0):
-        ngrams = block.tokens.ngrams(order)
-        keys, counts = np.unique(ngrams, return_counts=True)
-        held_keys, held_counts = np.unique(ngrams[~block.in_training()], return_counts=True)
-        counts[np.searchsorted(keys, held_keys)] -= held_counts
+        ngrams = SortedKeys.of(block.tokens.ngrams(order))
+        keys, counts = ngrams.distinct, ngrams.sums(block.in_training())
         yield pa.record_batch({"block": [block.number], "keys": [pack_sorted(keys)], "counts": [pack(counts)]})
 
 
@@ -194,7 +195,9 @@ def _estimates(
 
     Every word is followed by a token, so a context is as frequent as the shorter n-gram that ends one token earlier.
     """
-    contexts = [np.broadcast_to(n_tokens, len(tokens.hashes)), *(tokens.previous(own, n_documents) for own in counts[:-1])]
+    contexts = [
+        np.broadcast_to(n_tokens, len(tokens.hashes)), *(tokens.previous(own, n_documents) for own in counts[:-1])
+    ]
     buckets = np.zeros(len(tokens.hashes), np.int64)
     for order, context in enumerate(contexts, 1):
         buckets = np.where(context > 0, order * BUCKETS_PER_ORDER + np.frexp(context)[1] - 1, buckets)
@@ -204,7 +207,7 @@ def _estimates(
 def _held_out_cells(block: _Block, size: TrainingSize) -> pa.RecordBatch:
     """Count a block's training tokens by bucket and by the estimates that all other documents give them."""
     tokens, trains = block.tokens, block.in_training()
-    deleted = [(own - tokens.repeats(tokens.ngrams(n))) * trains for n, own in enumerate(block.counts, 1)]
+    deleted = [(own - tokens.repeats(ngrams)) * trains for ngrams, own in zip(block.ngrams, block.counts)]
     other_tokens = size.tokens - np.repeat(tokens.per_text, tokens.per_text)
     estimates, cells = _estimates(tokens, deleted, other_tokens, size.documents - 1)
     for estimate in estimates:
@@ -228,8 +231,12 @@ def _fit_weights(counted: DataFrame, size: TrainingSize, order: int) -> np.ndarr
     cells = counted.mapInArrow(
         lambda batches: (_held_out_cells(block, size) for block in _unpacked(batches, order)), "cell long, events long"
     )
-    buckets = aggregate(cells, ["cell"], events="sum(events)").withColumn("bucket", F.shiftright("cell", GRID_BITS * order))
-    fitted = dict(store(buckets.groupBy("bucket").applyInArrow(fit_bucket, "bucket long, weights array<double>")).collect())
+    buckets = aggregate(cells, ["cell"], events="sum(events)").withColumn(
+        "bucket", F.shiftright("cell", GRID_BITS * order)
+    )
+    fitted = dict(
+        store(buckets.groupBy("bucket").applyInArrow(fit_bucket, "bucket long, weights array<double>")).collect()
+    )
 
     table = np.zeros(((order + 1) * BUCKETS_PER_ORDER, order + 1))
     for bucket, row in enumerate(table):

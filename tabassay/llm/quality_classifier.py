@@ -17,7 +17,7 @@ from tabassay.functions.frames import aggregate
 from tabassay.functions.joins import lookup_join
 from tabassay.functions.sql import quoted
 from tabassay.llm.batches import long_id, text_batches, text_bytes, text_spans, whole_text
-from tabassay.llm.words import split_words
+from tabassay.llm.words import SortedKeys, split_words
 
 # Kinds of characters, by the first byte of their UTF-8 form.
 CHARACTER_KINDS = {
@@ -46,13 +46,13 @@ def text_features(texts: pa.Array) -> np.ndarray:
     characters = sizes - kinds["not_first_byte"] - kinds["space"] - kinds["line_break"] + PADDING_CHARACTERS
 
     words = split_words(texts)
-    n_words, copies = words.per_text + PADDING_WORDS, words.repeats(words.hashes)
+    n_words, copies = words.per_text + PADDING_WORDS, words.repeats(SortedKeys.of(words.hashes))
     lengths = [n_words, characters / n_words, n_words / (kinds["line_break"] + 1)]
     shares = [
         *(kinds[name] / characters for name in ("capital", "digit", "stop", "symbol")),
         words.sums(1 - 1 / copies) / n_words,
         words.sums(copies - 1) / n_words**2,
-        words.sums(words.repeats(words.ngrams(3)) > 1) / n_words,
+        words.sums(words.repeats(SortedKeys.of(words.ngrams(3))) > 1) / n_words,
     ]
     return np.column_stack([*np.log(lengths), *np.arcsin(np.sqrt(shares))])
 

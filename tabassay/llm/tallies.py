@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabassay.llm.storage import store
+from tabassay.llm.words import SortedKeys
 
 TALLIES = "block long, span long, keys binary, counts binary"
 TOTALS = "block long, span long, totals binary"
 FAN_OUT_BITS = 10
+# In the last exchange a span has the keys of up to this many blocks, which makes for fewer and larger parts.
+BLOCKS_PER_SPAN = 4
 
 
 def corpus_totals(tallies: DataFrame, n_blocks: int, fan_out_bits: int = FAN_OUT_BITS) -> DataFrame:
@@ -50,8 +53,8 @@ def unpack_sorted(packed: pa.Scalar) -> np.ndarray:
 
 def _totals(tallies: DataFrame, n_blocks: int, span_bits: int, fan_out_bits: int) -> DataFrame:
     """Totals for tallies that each cover one span: the keys whose top `span_bits` bits equal `span`."""
-    step = min(fan_out_bits, max(1, (n_blocks - 1).bit_length()))
-    n_groups = math.ceil(n_blocks / 2**step)
+    n_groups = math.ceil(n_blocks / 2**fan_out_bits)
+    step = fan_out_bits if n_groups > 1 else max(1, ((n_blocks - 1) // BLOCKS_PER_SPAN).bit_length())
     parts = tallies.mapInArrow(lambda batches: _cut(batches, span_bits + step), TALLIES)
     if n_groups <= 1:
         answers = parts.groupBy("span").applyInArrow(lambda asked: _answer(asked, None), TOTALS)
@@ -77,27 +80,25 @@ def _cut(batches: Iterator[pa.RecordBatch], span_bits: int) -> Iterator[pa.Recor
             })
 
 
-def _add_up(parts: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The distinct keys of some parts, their summed counts, and the places of each part's keys among them."""
-    asked = [unpack_sorted(keys) for keys in parts["keys"]]
-    keys, places = np.unique(np.concatenate(asked), return_inverse=True)
-    sums = np.zeros(len(keys), np.int64)
-    np.add.at(sums, places, np.concatenate([unpack(counts) for counts in parts["counts"]]))
-    return keys, sums, np.split(places, np.cumsum([len(part) for part in asked])[:-1])
+def _add_up(parts: pa.Table) -> tuple[SortedKeys, np.ndarray, list[int]]:
+    """The keys of some parts, the summed count of each distinct one, and the number of keys in each part."""
+    keys = SortedKeys.of(np.concatenate([unpack_sorted(own) for own in parts["keys"]]))
+    counts = [unpack(own) for own in parts["counts"]]
+    return keys, keys.sums(np.concatenate(counts)), [len(own) for own in counts]
 
 
 def _merge(parts: pa.Table) -> pa.Table:
     keys, sums, _ = _add_up(parts)
-    return pa.table({
-        "block": parts["team"][:1], "span": parts["span"][:1], "keys": [pack_sorted(keys)], "counts": [pack(sums)]
-    })
+    merged = {"keys": [pack_sorted(keys.distinct)], "counts": [pack(sums)]}
+    return pa.table({"block": parts["team"][:1], "span": parts["span"][:1], **merged})
 
 
 def _answer(parts: pa.Table, known: pa.Table | None) -> pa.Table:
     """Give each part its keys' totals: those `known` for the merged parts, or else the parts' own sums."""
-    _, sums, places = _add_up(parts)
-    totals = sums if known is None else unpack(known["totals"][0])
-    return pa.table({"block": parts["block"], "span": parts["span"], "totals": [pack(totals[own]) for own in places]})
+    keys, sums, sizes = _add_up(parts)
+    totals = keys.spread(sums if known is None else unpack(known["totals"][0]))
+    answers = [pack(own) for own in np.split(totals, np.cumsum(sizes)[:-1])]
+    return pa.table({"block": parts["block"], "span": parts["span"], "totals": answers})
 
 
 def _reassemble(answers: pa.Table) -> pa.Table:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tabassay.llm.batches import offsets_of, run_indices, text_bytes
+from tabassay.llm.batches import offsets_of, run_indices, run_sums, text_bytes
 
 # The odd multipliers of the SplitMix64 generator.
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -45,11 +45,42 @@ class Words(NamedTuple):
             keys = mixed(self.previous(keys, 0) * GOLDEN_RATIO + self.hashes)
         return keys
 
-    def repeats(self, keys: np.ndarray) -> np.ndarray:
+    def repeats(self, keys: "SortedKeys") -> np.ndarray:
         """Given a hash at each word, how often that hash occurs in the word's own text."""
-        tagged = keys + self.owners().astype(np.uint64) * GOLDEN_RATIO
-        _, inverse, counts = np.unique(tagged, return_inverse=True, return_counts=True)
-        return counts[inverse]
+        is_first = np.diff(self.owners()[keys.order], prepend=-1) != 0
+        is_first[offsets_of(keys.counts)[:-1]] = True
+        counts = np.diff(np.flatnonzero(is_first), append=len(is_first))
+        return keys._replace(counts=counts).spread(counts)
+
+
+class SortedKeys(NamedTuple):
+    """The `distinct` ones of some hashes, ascending, with their `counts`. `order` is the stable sort of the hashes."""
+
+    distinct: np.ndarray
+    counts: np.ndarray
+    order: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray) -> "SortedKeys":
+        """Sorting hashes with their index in the low bits is several times faster than `argsort`, and nearly right."""
+        index_mask = np.uint64(2 ** len(keys).bit_length() - 1)
+        order = (np.sort(keys & ~index_mask | np.arange(len(keys), dtype=np.uint64)) & index_mask).view(np.int64)
+        ordered = keys[order]
+        if (ordered[1:] < ordered[:-1]).any():
+            correction = np.argsort(ordered, kind="stable")
+            order, ordered = order[correction], ordered[correction]
+        starts = np.flatnonzero(np.append(len(keys) > 0, ordered[1:] != ordered[:-1]))
+        return cls(ordered[starts], np.diff(starts, append=len(keys)), order)
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Add up an integer at each hash, by distinct hash."""
+        return run_sums(values[self.order], self.counts)
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """Give each hash the value of its distinct hash."""
+        spread = np.empty(len(self.order), values.dtype)
+        spread[self.order] = np.repeat(values, self.counts)
+        return spread
 
 
 def split_words(texts: pa.Array) -> Words:

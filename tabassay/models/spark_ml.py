@@ -30,6 +30,7 @@ RANDOM_CUT_SETS = 4
 # Boosting runs hundreds of short jobs, and every task of a forest sends a histogram for each of its many nodes.
 # Smaller tasks would spend their time on that.
 LEAST_ENSEMBLE_ROWS_PER_TASK = 25_000
+LEAST_FOREST_TASKS = 6
 
 _VECTOR = "_vector"
 
@@ -68,17 +69,30 @@ def fit_tree(examples: Examples, depth: int = TREE_DEPTH, leaf_rows: int = LEAF_
 
 def fit_forest(
     examples: Examples, n_trees: int = N_TREES, feature_share: str | None = None, resample: bool = True,
-    depth: int = TREE_DEPTH, leaf_rows: int = FOREST_LEAF_ROWS,
+    depth: int = TREE_DEPTH, leaf_rows: int = FOREST_LEAF_ROWS, seed: int = SEED,
 ) -> SparkModel:
     """A random forest. Each node tries the root of the number of features for classes, and a third for values."""
     kind = RandomForestClassifier if examples.classes else RandomForestRegressor
     estimator = kind(
         numTrees=n_trees, bootstrap=resample, featureSubsetStrategy=feature_share or str(_features_per_node(examples)),
-        **_tree_settings(depth, FOREST_BINS, leaf_rows),
+        cacheNodeIds=True, **_tree_settings(depth, FOREST_BINS, leaf_rows) | {"seed": seed},
     )
     return SparkModel(estimator.fit(_vectors(examples, LEAST_ENSEMBLE_ROWS_PER_TASK)))
 
 
+def impurity_importances(examples: Examples, n_trees: int) -> np.ndarray:
+    """Each feature's share of the impurity decrease in a forest that tries a third of the features per node.
+
+    Spark searches the cuts of all trees in as many tasks as hold the rows. Where those are few, the trees are grown
+    in groups side by side.
+    """
+    n_groups = min(n_trees, max(1, LEAST_FOREST_TASKS // math.ceil(examples.size / LEAST_ENSEMBLE_ROWS_PER_TASK)))
+    sizes = [len(group) for group in np.array_split(range(n_trees), n_groups)]
+    steps = {no: partial(fit_forest, examples, size, "onethird", seed=SEED + no) for no, size in enumerate(sizes)}
+    totals = sum(sizes[no] * forest.importances for no, forest in run_all(examples.spark, steps).items())
+    return totals / (totals.sum() or 1)
+
+
 def fit_bagging(examples: Examples, depth: int = TREE_DEPTH, leaf_rows: int = FOREST_LEAF_ROWS) -> SparkModel:
     """Trees on resampled rows, each trying all features."""
     return fit_forest(examples, feature_share="all", depth=depth, leaf_rows=leaf_rows)
@@ -160,7 +174,7 @@ def _vectors(examples: Examples, least_rows_per_task: int = 1) -> DataFrame:
     """Spark ML's input. The metadata saves it a pass, and fixes the classes even where a fold lacks one."""
     rows, tasks = examples.frame, math.ceil(examples.size / least_rows_per_task)
     if tasks < rows.rdd.getNumPartitions():
-        rows = materialize(dealt_by_id(rows, tasks))
+        rows = examples.shared(("dealt", tasks), lambda: materialize(dealt_by_id(examples.frame, tasks)))
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(examples.classes)}} if examples.classes else {}
     return rows.select(
         array_to_vector("features").alias(_VECTOR, metadata={"ml_attr": {"num_attrs": len(examples.names)}}),

@@ -19,7 +19,7 @@ from tabassay.llm.near_duplicates import duplicate_groups
 from tabassay.llm.packing import pack_documents
 from tabassay.llm.quality_classifier import QualityModel, fit_quality_model
 from tabassay.llm.quality_rules import judge_documents
-from tabassay.llm.sentence_pieces import decode_pieces, encode_pieces
+from tabassay.llm.sentence_pieces import encode_pieces
 from tabassay.llm.storage import new_folder
 from tabassay.llm.token_shards import write_token_shards
 
@@ -76,7 +76,7 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives its text back."""
     model_file = vocabulary_file(SENTENCE_PIECE_FILE, tokenizer_dir)
-    decoded = decode_pieces(encode_pieces(read_table(spark, sf_dir, "documents"), model_file), model_file)
+    decoded = encode_pieces(read_table(spark, sf_dir, "documents"), model_file, decode_again=True)
     return decoded.selectExpr(
         "doc_id", "bigint(size(piece_ids)) AS n_pieces", "piece_ids", "crc32(text) AS decoded_crc32",
         "crc32(text) = text_crc32 AS round_trip",

@@ -38,19 +38,23 @@ NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 SPACE_MARK, UNKNOWN_TEXT = "▁", " ⁇ "
 
 
-def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
+def encode_pieces(documents: DataFrame, model_file: str, decode_again: bool = False) -> DataFrame:
     """One row (doc_id, text_crc32, piece_ids) per input row. A null or empty text has no pieces.
 
-    `text_crc32` is the checksum of the text's UTF-8 bytes, against which a decoded text can be held.
+    `text_crc32` is the checksum of the text's UTF-8 bytes. `decode_again` adds the `text` that the ids decode to, in
+    the same task, to be held against it.
     """
     model = once_per_worker(documents.sparkSession, PieceModel, model_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            yield batch.drop_columns("text").append_column("piece_ids", list_runs(*model().encode(batch["text"])))
+            pieces = model().encode(batch["text"])
+            encoded = batch.drop_columns("text").append_column("piece_ids", list_runs(*pieces))
+            yield encoded.append_column("text", model().decode(*pieces)) if decode_again else encoded
 
     texts = documents.select(long_id(), F.crc32(whole_text()).alias("text_crc32"), whole_text())
-    return texts.mapInArrow(encode, "doc_id long, text_crc32 long, piece_ids array<int>")
+    schema = "doc_id long, text_crc32 long, piece_ids array<int>"
+    return texts.mapInArrow(encode, f"{schema}, text string" if decode_again else schema)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:

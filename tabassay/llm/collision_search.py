@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabassay.functions.matrices import to_numpy
+from tabassay.functions.matrices import chunks, to_numpy
 from tabassay.functions.sql import quoted
 from tabassay.session import materialize
 from tabassay.settings import SEED
@@ -25,8 +25,10 @@ from tabassay.settings import SEED
 FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 # Queries whose windows are moved together.
 QUERIES_PER_SWEEP = 128
-# The first radius, relative to the query's largest component.
-FIRST_RADIUS = 2.0**-30
+# Vectors whose collisions are counted together, which keeps the work in the processor's cache.
+VECTORS_AT_ONCE = 256
+# The first radius, relative to the query's distance from the middle of the shard, and at least relative to its size.
+FIRST_RADIUS, LEAST_RADIUS = 2.0**-5, 2.0**-30
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,7 @@ def nearest_neighbors(
 
 
 class CollisionIndex:
-    """One shard's vectors, sorted along each random direction. `verified` counts the distances computed so far."""
+    """One shard's sorted projections, and each vector's rank in each. `verified` counts the distances computed."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: SearchSettings = SearchSettings()):
         self._ids, self._vectors, self._settings = ids, vectors, settings
@@ -103,7 +105,9 @@ class CollisionIndex:
         self._directions = np.random.default_rng(settings.seed).normal(size=(settings.projections, vectors.shape[1]))
         projected = self._directions @ vectors.T
         order = np.argsort(projected, axis=1)
-        self._sorted, self._rows = np.take_along_axis(projected, order, axis=1), order.ravel()
+        self._sorted = np.take_along_axis(projected, order, axis=1)
+        self._ranks = np.empty(order.T.shape, np.min_scalar_type(len(ids)))
+        np.put_along_axis(self._ranks.T, order, np.arange(len(ids)), axis=1)
         self.verified = 0
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -115,34 +119,36 @@ class CollisionIndex:
     def _sweep(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """Widen each query's windows until `k` verified vectors lie within its radius, or none is left to verify."""
         centres = queries @ self._directions.T
-        radii = np.maximum(FIRST_RADIUS * np.abs(queries).max(axis=1), np.finfo(float).tiny)
-        lows = highs = self._places(centres, "left")
-        collisions = np.zeros((len(queries), len(self._ids)), np.int32)
+        from_middle = np.median(np.abs(centres - self._sorted[:, len(self._ids) // 2]), axis=1)
+        radii = np.fmax(FIRST_RADIUS * from_middle, LEAST_RADIUS * np.abs(queries).max(axis=1) + np.finfo(float).tiny)
         pending = query_ids[:, None] != self._ids
         best = [(np.zeros(0, np.int64), np.zeros(0))] * len(queries)
         searching = np.ones(len(queries), bool)
         while searching.any():
             reach = self._settings.half_width * radii[:, None]
-            new_lows, new_highs = self._places(centres - reach, "left"), self._places(centres + reach, "right")
+            lows, highs = self._places(centres - reach, "left"), self._places(centres + reach, "right")
             for q in np.flatnonzero(searching):
-                collisions[q] += self._tally(np.append(new_lows[q], highs[q]), np.append(lows[q], new_highs[q]))
-                ripe = np.flatnonzero(pending[q] & ((collisions[q] >= self._threshold) | np.isinf(radii[q])))
+                collisions = self._collisions(lows[q], highs[q])
+                ripe = np.flatnonzero(pending[q] & ((collisions >= self._threshold) | np.isinf(radii[q])))
                 pending[q, ripe] = False
                 best[q] = self._verify(queries[q], ripe, best[q], k)
                 searching[q] = pending[q].any() and np.count_nonzero(best[q][1] <= radii[q]) < k
-                radii[q] *= self._growth(collisions[q], k)
-            lows, highs = new_lows, new_highs
+                radii[q] *= self._growth(collisions, k)
         return best
 
     def _places(self, values: np.ndarray, side: str) -> np.ndarray:
-        """Where each query's value falls in each sorted array, counted through all arrays."""
+        """Where each query's value falls in each sorted array."""
         places = [np.searchsorted(line, column, side) for line, column in zip(self._sorted, values.T)]
-        return np.column_stack(places) + len(self._ids) * np.arange(len(self._sorted))
-
-    def _tally(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """How often each vector lies in the stretches that the windows have newly covered."""
-        covered = np.concatenate([self._rows[start:end] for start, end in zip(starts.tolist(), ends.tolist())])
-        return np.bincount(covered, minlength=len(self._ids))
+        return np.column_stack(places).astype(self._ranks.dtype)
+
+    def _collisions(self, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        """In how many arrays each vector lies inside the window. Ranks below a window wrap around to large ones."""
+        starts, widths = (np.tile(own, (VECTORS_AT_ONCE, 1)) for own in (lows, highs - lows))
+        inside = np.empty(self._ranks.shape, bool)
+        for some in chunks(len(self._ids), VECTORS_AT_ONCE):
+            ranks = self._ranks[some]
+            np.less(ranks - starts[: len(ranks)], widths[: len(ranks)], out=inside[some])
+        return np.einsum("ij->i", inside.view(np.uint8), dtype=np.min_scalar_type(len(lows))).astype(np.int32)
 
     def _verify(self, query: np.ndarray, rows: np.ndarray, best: tuple, k: int) -> tuple[np.ndarray, np.ndarray]:
         self.verified += len(rows)

@@ -60,7 +60,7 @@ def labelled_texts(generator: np.random.Generator, n_texts: int) -> tuple[list[s
     corruptions = [
         lambda text: text.replace(" ", "$$$ "),
         lambda text: text.upper().replace(" ", "!! "),
-        lambda text: " | ".join(text.split()),
+        lambda text: "| ".join(text.split()),
     ]
     good = (generator.random(n_texts) > 0.25).astype(np.int32)
     texts = [prose(generator, length) for length in generator.integers(60, 400, n_texts)]

@@ -19,7 +19,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     defaults = CleaningOptions()
     parser = argparse.ArgumentParser(prog="tabassay", description="Profile, clean, explore and model tables on Spark.")
     parser.add_argument("inputs", nargs="+", help="paths ending in .csv, .parquet, .orc or .json")
-    parser.add_argument("--output", required=True, help="the folder for all results; a rerun replaces them")
+    parser.add_argument("--output", required=True, help="the folder for all results; a rerun adds newer versions")
     parser.add_argument("--target", help="the column to predict; without one, only phases that need none are run")
     parser.add_argument("--id-column", help="a unique integer key of the first input")
     parser.add_argument("--series-column", help="the column that tells time series apart")

@@ -48,4 +48,4 @@ def _log_skipped(parsed: DataFrame, outputs: OutputFolder) -> None:
     skipped = skipped_files(parsed)
     outputs.save_csv(skipped_files=skipped)
     for reason, count in skipped.groupBy("reason").count().collect():
-        log.warning("skipped %d file(s): %s; see %s", count, reason, outputs.path("skipped_files"))
+        log.warning("skipped %d file(s): %s; see %s", count, reason, outputs.current("skipped_files"))

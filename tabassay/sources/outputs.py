@@ -1,6 +1,7 @@
 """Where jobs save their tables and reports."""
 
 import json
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -14,23 +15,28 @@ from tabassay.session import shared_folder
 from tabassay.sources.folders import locate
 
 OUTPUT_SETTING = "spark.tabassay.outputDir"
-
-# The subfolder with an empty file for each result that was saved.
-_SAVED = "_saved"
 # RFC 4180 quoting, with text kept verbatim.
-_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+_VERSION = re.compile(r"v([1-9][0-9]*)")
+# The marker of a finished write is what makes a version count, so it is asked for even where a cluster turns it off.
+_MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 @dataclass(frozen=True)
 class OutputFolder:
-    """A folder of named results. Saving a result again replaces that result and touches nothing else."""
+    """A folder of named results, each with its versions in subfolders v1, v2 and so on.
+
+    Saving a result again adds a version, which takes the place of the earlier ones once it is written to the end.
+    Nothing is deleted, so a job that stops halfway leaves the last good result current.
+    """
 
     spark: SparkSession
     root: str
 
     @classmethod
     def for_job(cls, spark: SparkSession, job: str) -> "OutputFolder":
-        """The job's folder below `spark.tabassay.outputDir`, where a rerun replaces its results and a stream resumes.
+        """The job's folder below `spark.tabassay.outputDir`, where a rerun renews its results and a stream resumes.
 
         Only a local session may leave the setting out. Each call then gets a new folder in the shared one.
         """
@@ -47,57 +53,65 @@ class OutputFolder:
         return OutputFolder(self.spark, self.path(name))
 
     def exists(self, name: str) -> bool:
-        files, path = self._locate(name)
+        files, path = locate(self.spark, self.path(name))
         return files.exists(path)
 
-    def finished(self) -> list[str]:
-        """The names of the results that were saved to the end."""
-        files, pattern = self._locate("*/_SUCCESS")
-        return [status.getPath().getParent().getName() for status in files.globStatus(pattern) or ()]
+    def is_saved(self, name: str) -> bool:
+        return self._current_version(name) is not None
+
+    def subfolders(self) -> list[str]:
+        files, root = locate(self.spark, self.root)
+        entries = files.listStatus(root) if files.exists(root) else ()
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+    def current(self, name: str) -> str:
+        """The path of a result's newest version that was saved to the end."""
+        if (version := self._current_version(name)) is None:
+            raise FileNotFoundError(f"{self.path(name)} has no finished version")
+        return self.path(f"{name}/v{version}")
 
     def stored_bytes(self, name: str) -> int:
-        files, path = self._locate(name)
+        files, path = locate(self.spark, self.current(name))
         return files.getContentSummary(path).getLength()
 
-    def claim(self, name: str) -> str:
-        """The path of a result that may be replaced. Anything there that no job saved is an error, and is kept."""
-        files, marker = self._locate(f"{_SAVED}/{name}")
-        if not files.exists(marker):
-            if self.exists(name):
-                raise FileExistsError(f"{self.path(name)} was not saved by this library and is not replaced")
-            files.create(marker).close()
-        return self.path(name)
-
     def save_csv(self, **tables: DataFrame) -> None:
         """Save each table, under its keyword, as CSV with a header."""
 
         def save(name: str) -> None:
-            table = tables[name].coalesce(1) if tables[name].isLocal() else tables[name]
-            table.write.csv(self.claim(name), mode="overwrite", **_CSV_OPTIONS)
+            self._save(name, tables[name].coalesce(1) if tables[name].isLocal() else tables[name], "csv", **CSV_OPTIONS)
 
         run_all(self.spark, {name: partial(save, name) for name in tables})
 
     def save_parquet(self, name: str, table: DataFrame) -> DataFrame:
         """Save a table and return the saved copy."""
-        table.write.parquet(self.claim(name), mode="overwrite")
-        return self.spark.read.schema(table.schema).parquet(self.path(name))
+        return self.spark.read.schema(table.schema).parquet(self._save(name, table, "parquet"))
 
     def save_json_lines(self, name: str, table: DataFrame) -> None:
-        table.write.json(self.claim(name), mode="overwrite", ignoreNullFields=False)
+        self._save(name, table, "json", ignoreNullFields=False)
 
     def save_report(self, name: str, report: dict) -> None:
         """Save one JSON document, on whichever file system the folder lies."""
         document = small_table(self.spark, [(json.dumps(report, indent=2, default=str),)], "value string")
-        document.write.mode("overwrite").text(self.claim(name))
+        self._save(name, document, "text")
 
     def load_report(self, name: str) -> dict:
-        return json.loads(self.spark.read.text(self.path(name), wholetext=True).first().value)
+        return json.loads(self.spark.read.text(self.current(name), wholetext=True).first().value)
 
     def keep_report(self, name: str, make: Callable[[], dict]) -> dict:
         """Load a document, after making and saving it if no earlier run has."""
-        if not self.exists(f"{name}/_SUCCESS"):
+        if not self.is_saved(name):
             self.save_report(name, make())
         return self.load_report(name)
 
-    def _locate(self, name: str) -> tuple:
-        return locate(self.spark, self.path(name))
+    def _save(self, name: str, table: DataFrame, file_format: str, **options) -> str:
+        path = self.path(f"{name}/v{max(self._versions(name), default=0) + 1}")
+        table.write.options(**_MARK_FINISHED, **options).save(path, file_format)
+        return path
+
+    def _current_version(self, name: str) -> int | None:
+        return next((no for no in self._versions(name) if self.exists(f"{name}/v{no}/_SUCCESS")), None)
+
+    def _versions(self, name: str) -> list[int]:
+        """All versions that were begun, newest first."""
+        matches = map(_VERSION.fullmatch, self.folder(name).subfolders())
+        return sorted((int(match[1]) for match in matches if match), reverse=True)

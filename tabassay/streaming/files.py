@@ -27,10 +27,12 @@ def keep_files_current(
         return rows.join(newest_uploads(rows.where("record_no = 0")), "upload_id", "left_semi")
 
     table = ChangeLog(outputs, stored_form(parse_uploads(uploads)).schema, newest)
+    skipped = outputs.folder("skipped_files")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(parse_uploads(batch))
-        outputs.folder("skipped_files").save_csv(**{f"batch={batch_id}": skipped_files(parsed)})
+        if not skipped.is_saved(str(batch_id)):
+            skipped.save_csv(**{str(batch_id): skipped_files(parsed)})
         table.append(stored_form(parsed), batch_id)
 
     query = start(named_like(uploads, layout).writeStream.foreachBatch(apply), outputs, every)

@@ -62,7 +62,7 @@ class ChangeLog:
 
     def append(self, changes: DataFrame, batch_id: int) -> None:
         log, snapshots = self.outputs.folder("changes"), self.outputs.folder("snapshots")
-        if not log.exists(f"{batch_id}/_SUCCESS"):
+        if not log.is_saved(str(batch_id)):
             log.save_parquet(str(batch_id), changes)
         base, later = self._parts()
         if later and len(later) % LEAST_BATCHES_TO_COMPACT == 0:
@@ -71,15 +71,17 @@ class ChangeLog:
                 snapshots.save_parquet(str(batch_id), self.read())
 
     def read(self) -> DataFrame:
-        paths = [self.outputs.path(name) for names in self._parts() for name in names]
+        paths = [self.outputs.current(name) for names in self._parts() for name in names]
         if not paths:
             return small_table(self.outputs.spark, [], self.schema.simpleString())
         return self.resolve(self.outputs.spark.read.schema(self.schema).parquet(*paths))
 
     def _parts(self) -> tuple[list[str], list[str]]:
         """The latest snapshot, if any, and the changes after it."""
-        snapshots, changes = (
-            sorted(map(int, self.outputs.folder(kind).finished())) for kind in ("snapshots", "changes")
-        )
-        covered = max(snapshots, default=-1)
-        return [f"snapshots/{no}" for no in snapshots[-1:]], [f"changes/{no}" for no in changes if no > covered]
+        snapshots = self._finished("snapshots")[-1:]
+        changes = self._finished("changes", after=max(snapshots, default=-1))
+        return [f"snapshots/{no}" for no in snapshots], [f"changes/{no}" for no in changes]
+
+    def _finished(self, kind: str, after: int = -1) -> list[int]:
+        folder = self.outputs.folder(kind)
+        return sorted(no for no in map(int, folder.subfolders()) if no > after and folder.is_saved(str(no)))

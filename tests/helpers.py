@@ -47,7 +47,7 @@ class Tables:
         return read_csv(self.output_dir / query.__name__ / name)
 
     def saved_parquet(self, query, name: str) -> pd.DataFrame:
-        return pd.read_parquet(self.output_dir / query.__name__ / name)
+        return pd.read_parquet(current_parts(self.output_dir / query.__name__ / name))
 
     def saved_report(self, query, name: str) -> dict:
         return read_report(self.output_dir / query.__name__ / name)
@@ -78,13 +78,20 @@ def as_points(spark: SparkSession, values: np.ndarray) -> Examples:
     return make_points(to_spark(spark, id=np.arange(len(values)), **columns), "id", list(columns))
 
 
+def current_parts(folder: str | Path) -> list[Path]:
+    """The files of the newest finished version of every result in or below a folder."""
+    versions = sorted((marker.parent for marker in Path(folder).glob("**/_SUCCESS")), key=lambda v: int(v.name[1:]))
+    newest = {version.parent: version for version in versions}
+    return sorted(part for version in newest.values() for part in version.glob("part-*"))
+
+
 def read_csv(folder: str | Path) -> pd.DataFrame:
-    parts = sorted(Path(folder).glob("**/part-*"))
+    parts = current_parts(folder)
     return pd.concat([pd.read_csv(part, keep_default_na=False, na_values=[""]) for part in parts], ignore_index=True)
 
 
 def read_report(folder: str | Path) -> dict:
-    (part,) = Path(folder).glob("part-*")
+    (part,) = current_parts(folder)
     return json.loads(part.read_text())
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 
 from tabassay.functions import components, joins, statistics
 from tabassay.functions.blocks import Blocks
@@ -114,15 +115,25 @@ def test_a_failing_step_does_not_stop_the_others(spark):
     assert outcomes["good"].value == 3
 
 
-def test_saving_replaces_earlier_results_but_nothing_else(outputs):
+def test_saving_again_gives_a_new_current_result_and_deletes_nothing(outputs):
     outputs.save_report("report", {"run": 1})
+    Path(outputs.path("report/notes")).write_text("kept")
+    before = {path: path.read_bytes() for path in Path(outputs.root).rglob("*") if path.is_file()}
     outputs.save_report("report", {"run": 2})
     assert outputs.load_report("report") == {"run": 2}
-
-    Path(outputs.path("notes")).write_text("kept")
-    with pytest.raises(FileExistsError):
-        outputs.save_report("notes", {})
-    assert Path(outputs.path("notes")).read_text() == "kept"
+    assert {path: path.read_bytes() for path in before} == before
+
+
+def test_a_save_that_fails_leaves_the_last_good_result_current(spark, outputs):
+    with pytest.raises(FileNotFoundError):
+        outputs.current("numbers")
+    Path(outputs.path("numbers/v8")).mkdir(parents=True)
+    outputs.save_parquet("numbers", spark.range(3))
+    with pytest.raises(PySparkException, match="stopped"):
+        outputs.save_parquet("numbers", spark.range(8).selectExpr("if(id < 7, id, raise_error('stopped')) AS id"))
+    assert outputs.current("numbers") == outputs.path("numbers/v9")
+    outputs.save_parquet("numbers", spark.range(5))
+    assert spark.read.parquet(outputs.current("numbers")).count() == 5
 
 
 def test_lost_blocks_are_rebuilt_unchanged(spark):

@@ -94,6 +94,16 @@ def test_a_small_batch_writes_little_and_compaction_changes_no_row(spark, output
     table = sinks.ChangeLog(outputs, batch(0).schema, lambda rows: rows.groupBy("key").sum("n").toDF("key", "n"))
     for batch_id, n_keys in [(0, 20_000), (1, 5), (1, 5), (2, 5), (3, 5)]:
         table.append(batch(n_keys), batch_id)
-    assert outputs.folder("snapshots").finished() == ["1"]
+    assert outputs.folder("snapshots").subfolders() == ["1"]
     assert outputs.stored_bytes("changes/3") < outputs.stored_bytes("snapshots/1") / 50
     assert dict(table.read().groupBy("n").count().collect()) == {4: 5, 1: 19_995}
+
+
+def test_a_batch_that_stopped_while_writing_is_not_read_and_is_written_again(spark, outputs):
+    table = sinks.ChangeLog(outputs, spark.range(0).schema, lambda rows: rows)
+    table.append(spark.range(2), 0)
+    unmarked = spark.range(2, 3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.parquet(outputs.path("changes/1/v1"))
+    assert table.read().count() == 2
+    table.append(spark.range(2, 5), 1)
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3, 4]

@@ -1,11 +1,14 @@
 """Packing tokenised documents into training sequences of a fixed length, with little padding and no needless cuts.
 
 A document fills as many whole sequences as it can, and what is left of it stays in one piece. Each task packs those
-pieces by multiway differencing, a bounded group of documents at a time, so no token is ever shuffled. To mix sources
-within sequences, repartition the documents by a hash of their id first.
+pieces by multiway differencing, a bounded group of documents at a time, so no token is ever shuffled. Only where
+their lengths do not fit together, as when all are just over half a sequence, are some of them cut again. To mix
+sources within sequences, repartition the documents by a hash of their id first.
 """
 
-from collections.abc import Iterator
+import math
+from collections import deque
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -23,30 +26,57 @@ TOKENS_PER_GROUP = 2**23
 
 def pack_documents(
     documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048, pad_id: int = 0,
-    tokens_per_group: int = TOKENS_PER_GROUP,
+    tokens_per_group: int = TOKENS_PER_GROUP, least_fill: float = 0.98,
 ) -> DataFrame:
     """One row per sequence: a unique `sequence_id`, its `n_tokens` before padding, its `ids`, and its `pieces`.
 
     `ids` are little-endian unsigned 32-bit integers, padded to `capacity` unless `n_tokens` is a power of two. A
     piece has the `length` ids from `start` on of the document `doc_id`, which has `doc_tokens` with its `end_id`, and
-    lies at `offset` in the sequence. Every id is in exactly one piece.
+    lies at `offset` in the sequence. Every id is in exactly one piece. Whatever the lengths of the documents, a group
+    takes at most one more sequence than it would if each were filled to the share `least_fill`.
 
     A null or empty text is the end id alone. Repeated rows and rows without an id are packed like any other. The
     result depends on how the input is partitioned but not on the order within partitions, so a retried task repeats it.
     """
+    if not 0 < least_fill <= 1:
+        raise ValueError("least_fill must be above 0 and at most 1")
     encoder = once_per_worker(documents.sparkSession, TextEncoder, tokenizer_file)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, ids, lengths in encoder().encode_groups(batches, end_id, tokens_per_group):
-            yield _pack_group(doc_ids, ids, lengths, capacity, pad_id)
+            yield _pack_group(doc_ids, ids, lengths, capacity, pad_id, least_fill)
 
     texts = documents.select(long_id(), whole_text()).sortWithinPartitions("doc_id", "text")
     sequences = texts.mapInArrow(pack, f"n_tokens long, ids binary, pieces array<{PIECE}>")
     return sequences.selectExpr("monotonically_increasing_id() AS sequence_id", "*")
 
 
+def dissolve_surplus(
+    windows: Sequence[Sequence[int]], sizes: Sequence[int], capacity: int, most_windows: int
+) -> list[list[tuple[int, int, int]]]:
+    """The parts (item, start, length) in each of at most `most_windows` windows, which must have room for all items.
+
+    The emptiest windows are given up, and their items go into the widest gaps of the others. An item is cut only where
+    it fills a window, so there are no more cuts than windows.
+    """
+    loads = [sum(sizes[item] for item in items) for items in windows]
+    receivers = deque(sorted(range(len(windows)), key=loads.__getitem__))
+    given_up = [windows[receivers.popleft()] for _ in range(len(windows) - most_windows)]
+    parts = {no: [(item, 0, sizes[item]) for item in windows[no]] for no in sorted(receivers)}
+    for item in chain.from_iterable(given_up):
+        start = 0
+        while start < sizes[item]:
+            no = receivers[0]
+            length = min(sizes[item] - start, capacity - loads[no])
+            parts[no].append((item, start, length))
+            start, loads[no] = start + length, loads[no] + length
+            if loads[no] == capacity:
+                receivers.popleft()
+    return list(parts.values())
+
+
 def _pack_group(
-    doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, capacity: int, pad_id: int
+    doc_ids: pa.Array, ids: np.ndarray, doc_tokens: np.ndarray, capacity: int, pad_id: int, least_fill: float
 ) -> pa.RecordBatch:
     per_document = -(-doc_tokens // capacity)
     owners = np.repeat(np.arange(len(doc_tokens)), per_document)
@@ -56,8 +86,11 @@ def _pack_group(
     partial = np.flatnonzero(lengths < capacity)
     windows = [partial[items] for items in pack_windows(lengths[partial].tolist(), capacity)]
     windows += list(np.flatnonzero(lengths == capacity)[:, None])
-    order, per_window = np.fromiter(chain.from_iterable(windows), np.int64), np.fromiter(map(len, windows), np.int64)
-    owners, starts, lengths = owners[order], starts[order], lengths[order]
+    enough = math.ceil(len(ids) / (least_fill * capacity))
+    # Saving a single sequence is not worth cutting documents.
+    parts = dissolve_surplus(windows, lengths.tolist(), capacity, enough if len(windows) > enough + 1 else len(windows))
+    order, skipped, lengths = np.array(list(chain.from_iterable(parts)), np.int64).T
+    owners, starts, per_window = owners[order], starts[order] + skipped, np.fromiter(map(len, parts), np.int64)
 
     loads = run_sums(lengths, per_window)
     widths = np.where(np.bitwise_count(loads) == 1, loads, capacity)

@@ -7,15 +7,18 @@ from typing import NamedTuple
 
 # Elements whose content is never shown as text, and those that hold the furniture of a site.
 UNSHOWN = {"script", "style", "title", "template", "noscript", "iframe", "object", "svg", "canvas", "audio", "video"}
-FURNITURE = {"nav", "menu", "footer", "aside", "dialog", "form", "button", "select", "textarea", "label"}
-# Words in a class, id or role that mark furniture.
+FURNITURE = {"nav", "menu", "footer", "aside", "dialog", "button", "select", "textarea", "label"}
+# Words in a class, id or role that mark any element as an advert, and those that mark a block as furniture.
+ADVERT_NAME = re.compile(r"ads?|adsense|adsbygoogle|advert\w*|sponsor\w*")
 FURNITURE_NAME = re.compile(
-    r"ads?|adsense|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|newsletter|subscribe|signup"
-    r"|popup|modal|share|sharing|social|related|sidebar|widget|complementary|menu|menubar|nav|navbar|navigation"
-    r"|breadcrumbs?|pagination|footer|contentinfo|masthead|comments?|reply|replies"
+    ADVERT_NAME.pattern + r"|promo\w*|banner|cookies?|consent|gdpr|notice|alert|newsletter|subscribe|signup|popup"
+    r"|modal|dialog|share|sharing|social|related|sidebar|widget|complementary|menu|menubar|nav|navbar|navigation"
+    r"|breadcrumbs?|pagination|footer|contentinfo|masthead|comments?|disqus|reply|replies"
 )
-# Words that make a name describe the layout around the content, as in "has-sidebar".
-LAYOUT_WORDS = {"has", "with", "without", "no", "layout"}
+# Words that make a name describe the layout around the content, as in "has-sidebar" or "menu-open".
+LAYOUT_WORDS = {"has", "with", "without", "no", "layout", "open", "closed"}
+# Words that make an article's name give its topic, as in "tag-social".
+TOPIC_WORDS = {"tag", "category", "topic"}
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 CONTENT = {"article", "main"}
@@ -55,7 +58,10 @@ def page_lines(html: str, gap: int) -> list[Line]:
 
 
 class _Element(NamedTuple):
-    """An open element, with what it inherits. `block` is the innermost block element around its text."""
+    """An open element, with what it inherits. `block` is the innermost block element around its text.
+
+    An article is never `in_header` or `in_form`, since some sites wrap their whole page in one.
+    """
 
     tag: str = ""
     block: str = ""
@@ -63,6 +69,7 @@ class _Element(NamedTuple):
     depth: int = 0
     in_link: bool = False
     in_header: bool = False
+    in_form: bool = False
     removed: bool = False
 
 
@@ -84,9 +91,9 @@ class _Stripper(HTMLParser):
         if tag in VOID:
             return
         parent, attributes = self._open[-1], {name: value or "" for name, value in attrs}
-        names = _names(attributes) if attributes and tag in BLOCKS and tag not in HEADINGS else set()
+        names = _names(tag, attributes) if attributes else set()
         removed = tag != "main" and (parent.removed or _is_removed(tag, attributes, names))
-        if removed and not parent.removed and tag in BLOCKS and not parent.depth:
+        if (removed or tag == "form") and tag in BLOCKS and not (parent.removed or parent.in_form or parent.depth):
             self.blanks[len(self.lines)] += 1
         self._open_tags[tag] += 1
         self._open.append(_Element(
@@ -94,6 +101,7 @@ class _Stripper(HTMLParser):
             depth=max(parent.depth, 2 if tag == "article" else int("main" in (tag, attributes.get("role")))),
             in_link=tag == "a" or (parent.in_link and tag not in CONTENT),
             in_header=tag not in CONTENT and (parent.in_header or "header" in {tag, *names}),
+            in_form=tag == "form" or (parent.in_form and tag not in CONTENT),
             removed=removed,
         ))
 
@@ -106,7 +114,7 @@ class _Stripper(HTMLParser):
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
         is_headline = element.depth and element.block in HEADINGS
-        if not element.removed and (is_headline or not element.in_header):
+        if not (element.removed or element.in_form) and (is_headline or not element.in_header):
             self._parts.append(data)
             self._link_chars += len(data.strip()) * element.in_link
 
@@ -139,11 +147,19 @@ class _Stripper(HTMLParser):
         self._parts, self._link_chars = [], 0
 
 
-def _names(attributes: dict[str, str]) -> set[str]:
-    """The words of an element's classes, id and role."""
+def _names(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words of an element's classes, id and role that say what it is.
+
+    Names of headings and of the whole page tell of their content. Within a line only those of adverts count, because
+    a span called "comment" is highlighted code.
+    """
+    if tag in HEADINGS or tag in ("html", "body"):
+        return set()
     names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
     each = ({word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)} for name in names)
-    return {word for words in each if not words & LAYOUT_WORDS for word in words}
+    qualifiers = LAYOUT_WORDS | TOPIC_WORDS if tag in CONTENT else LAYOUT_WORDS
+    telling = {word for words in each if not words & qualifiers for word in words}
+    return telling if tag in BLOCKS else set(filter(ADVERT_NAME.fullmatch, telling))
 
 
 def _is_removed(tag: str, attributes: dict[str, str], names: set[str]) -> bool:

@@ -20,11 +20,23 @@ HEAD = '<head><title>Site</title><style>p{margin:0}</style><script>var t="</p>";
     f'<body class="sidebar"><form><main class="has-sidebar">{BODY}</main></form>',
     f"<article>{BODY.replace('<h1>Flood</h1>', '<header><h1><a href=/>Flood</a></h1><p>Posted today</p></header>')}",
     f"<article>{BODY.replace('<p>Why?', '<p class=adSlot>Buy now<p hidden>x<p style=display:none>y<p>Why?')}</article>",
+    f'<article>{BODY}<span class="ad">Buy now</span><ins class="adsbygoogle">Buy more</ins></article>',
+    f'<article>{BODY}<div id="disqus_thread">First!</div><div role="dialog">Sign in</div></article>',
 ])
 def test_marked_furniture_is_left_out(page):
     assert LineBlocks().extract(page) == STORY
 
 
+@pytest.mark.parametrize("page", [
+    f"<form><p>Search this site<input></p><article>{BODY}</article><p>{FIRST}</p></form>",
+    f'<article class="post tag-social category-ads comments-closed">{BODY}</article>',
+    f'<html class="ads"><body class="ads"><div class="page modal-open"><article>{BODY}</article></div>',
+    f"<article>{BODY.replace('Why?', '<code><span class=comment>Why?</span></code>')}</article>",
+])
+def test_an_article_is_not_mistaken_for_furniture(page):
+    assert LineBlocks().extract(page) == STORY
+
+
 @pytest.mark.parametrize("page", [
     f"<div>Welcome</div><div>{LINKS}</div><div>{BODY}</div>"
     "<div><p>About us</p><p>We are a small paper.</p></div><div>Legal</div>",

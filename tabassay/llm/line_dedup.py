@@ -46,13 +46,14 @@ def drop_shared_lines(documents: DataFrame, least_documents: int = 10, index: "L
         raise ValueError(f"least_documents must be from 1 to {MAX_COUNT}")
     probes = line_probes(documents)
     shared = (index or LineIndex.build(probes)).probe(probes, least_documents)
-    dropped = aggregate(shared, ROW_KEY, dropped="flatten(collect_set(numbers))")
+    dropped = aggregate(shared, ROW_KEY, dropped="sort_array(flatten(collect_set(numbers)))")
     rows = documents.select(*_row_key(), whole_row(documents)).join(dropped, ROW_KEY, "left")
-    split = rows.select("document", "dropped", F.split(whole_text("document.text"), "\n").alias("lines"))
-    kept = "array_except(sequence(0, size(lines) - 1), coalesce(dropped, array()))"
-    return split.selectExpr(
-        "document", "bigint(size(lines)) AS n_lines", "bigint(coalesce(array_size(dropped), 0)) AS n_dropped",
-        f"concat_ws('\\n', transform({kept}, number -> lines[number])) AS kept_text",
+    text, numbers = whole_text("document.text"), F.col("dropped")
+    return rows.select(
+        "document",
+        F.size(F.split(text, "\n")).cast("long").alias("n_lines"),
+        F.coalesce(F.array_size(numbers), F.lit(0)).cast("long").alias("n_dropped"),
+        F.when(numbers.isNull(), text).otherwise(_without_lines(text, numbers)).alias("kept_text"),
     )
 
 
@@ -127,6 +128,20 @@ def _row_key() -> list[Column]:
     return [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64(whole_text()).alias("text_hash")]
 
 
+def _without_lines(text: Column, numbers: Column) -> Column:
+    """A text without the lines that have the ascending `numbers`.
+
+    The lines are zipped with a mask. Looking each one up by its number would split the text once per line as soon as
+    a caller's filter is pushed into the lookup.
+    """
+    earlier = F.slice(F.array_prepend(numbers, -1), 1, F.size(numbers))
+    runs = F.zip_with(
+        numbers, earlier, lambda number, last: F.array_append(F.array_repeat(F.lit(False), number - last - 1), True)
+    )
+    kept = F.zip_with(F.split(text, "\n"), F.flatten(runs), lambda line, goes: F.when(~goes.eqNullSafe(True), line))
+    return F.concat_ws("\n", kept)
+
+
 def _routed(probes: DataFrame, n_shards: int) -> DataFrame:
     return probes.withColumn("shard", F.pmod("route", F.lit(n_shards)))
 

@@ -38,6 +38,13 @@ def test_results_match_a_dictionary_of_lines(spark, texts, many_partitions):
     )
 
 
+def test_a_filter_on_the_kept_text_copes_with_very_many_lines(spark):
+    own = [f"line {i}" for i in range(100_000)]
+    long_text = "\n".join(["shared", *own[:500], "shared", "shared", *own[500:]])
+    cut = drop_shared_lines(documents(spark, [long_text, *["shared"] * 9]))
+    assert cut.where("kept_text != ''").select("n_dropped", "kept_text").collect() == [(3, "\n".join(own))]
+
+
 def test_an_index_of_one_corpus_cleans_another(spark):
     index = LineIndex.build(line_probes(documents(spark, [f"notice {i % 200}" for i in range(600)])))
     assert index.shards.selectExpr("sum(length(counts)) / 2").first()[0] == 200

@@ -2,9 +2,10 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from tabassay.llm.html_tags import EndTag, StartTag, tags_and_text
+
 # Elements whose content is never shown as text, and those that hold the furniture of a site.
 UNSHOWN = {"script", "style", "title", "template", "noscript", "iframe", "object", "svg", "canvas", "audio", "video"}
 FURNITURE = {"nav", "menu", "footer", "aside", "dialog", "button", "select", "textarea", "label"}
@@ -49,8 +50,15 @@ def page_lines(html: str, gap: int) -> list[Line]:
     before and after it. Nothing leaves blank lines inside an article.
     """
     stripper = _Stripper(gap)
-    stripper.feed(html)
-    stripper.close()
+    for part in tags_and_text(html):
+        match part:
+            case StartTag(name, attributes):
+                stripper.start(name, attributes)
+            case EndTag(name):
+                stripper.end(name)
+            case text:
+                stripper.add_text(text)
+    stripper.finish()
     lines = []
     for number, line in enumerate(stripper.lines):
         lines += [Line("")] * min(stripper.blanks[number], gap) + [line]
@@ -73,16 +81,15 @@ class _Element(NamedTuple):
     removed: bool = False
 
 
-class _Stripper(HTMLParser):
+class _Stripper:
     def __init__(self, gap: int):
-        super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.blanks: Counter[int] = Counter()
         self._gap, self._open, self._open_tags = gap, [_Element()], Counter()
         self._parts: list[str] = []
         self._link_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in BLOCKS or tag == "br":
             self._end_line()
         enclosing = self._open[-1].block
@@ -90,8 +97,7 @@ class _Stripper(HTMLParser):
             self._close(enclosing)
         if tag in VOID:
             return
-        parent, attributes = self._open[-1], {name: value or "" for name, value in attrs}
-        names = _names(tag, attributes) if attributes else set()
+        parent, names = self._open[-1], _names(tag, attributes) if attributes else set()
         removed = tag != "main" and (parent.removed or _is_removed(tag, attributes, names))
         if (removed or tag == "form") and tag in BLOCKS and not (parent.removed or parent.in_form or parent.depth):
             self.blanks[len(self.lines)] += 1
@@ -105,25 +111,20 @@ class _Stripper(HTMLParser):
             removed=removed,
         ))
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_line()
         if self._open_tags[tag]:
             self._close(tag)
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         element = self._open[-1]
         is_headline = element.depth and element.block in HEADINGS
         if not (element.removed or element.in_form) and (is_headline or not element.in_header):
             self._parts.append(data)
             self._link_chars += len(data.strip()) * element.in_link
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read <![...> as a comment, where the base class rejects the page."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
+    def finish(self) -> None:
         self._end_line()
         while len(self._open) > 1:
             self._close(self._open[-1].tag)

@@ -1,5 +1,7 @@
 """Main-text extraction from pages that are made up for the tests."""
 
+import time
+
 import pytest
 
 from tabassay.llm.main_text import LineBlocks, main_text
@@ -60,11 +62,23 @@ def test_every_hill_that_surges_is_kept():
     ("plain  text", "plain text"),
     (LINKS, ""),
     ("<script>never closed", ""),
+    ("<p>Kept.<!-- never closed <p>hidden", "Kept."),
+    ('<p>Kept.<a href="/cut-off', "Kept."),
+    ("<P title='a > b' CLASS = story>Kept<!-->, too.</P><SCRIPT>a</scripts>b</Script ><P CLASS = 'ad'>x", "Kept, too."),
+    ('<script src="x"/><p>Kept.', "Kept."),
+    pytest.param(f"&#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000};", "\ufffd A \ufffd", id="overlong references"),
 ])
 def test_references_white_space_and_broken_markup(page, text):
     assert LineBlocks().extract(page) == text
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<a b='", "<a b=", "<!--", "</a ", "<?", "<![", "<script>", "<a/"])
+def test_markup_that_is_never_closed_takes_linear_time(opening):
+    started = time.process_time()
+    assert LineBlocks().extract(f"<article>{BODY}{opening * 200_000}") == STORY
+    assert time.process_time() - started < 10
+
+
 def test_null_repeated_deep_and_very_long_pages_on_spark(spark):
     pages = [None, "", BODY, BODY, "<div><b>" * 20_000 + "deep", f"<article>{BODY * 5000}</article>"]
     found = to_spark(spark, html=pages, text=["extra"] * 6).select(main_text()).collect()

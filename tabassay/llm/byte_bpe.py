@@ -20,6 +20,8 @@ PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ž]+$"
 # The byte 0, and its spelling in a byte-level vocabulary.
 SEPARATOR, SEPARATOR_TOKEN = "\0", "Ā"
 WORDS_PER_PART, PARTS_PER_CALL = 32, 256
+# A document costs memory even if it has next to no tokens.
+DOCUMENTS_PER_GROUP = 2**17
 
 BYTES = np.arange(256)
 IS_LETTER = np.isin(BYTES, list(string.ascii_letters.encode()))
@@ -51,7 +53,7 @@ class TextEncoder:
     ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """Encode batches of (doc_id, text) into groups of whole documents: their doc ids, ids, and ids per document.
 
-        A group ends with the batch that brings it to `tokens_per_group`.
+        A group ends with the batch that brings it to `tokens_per_group` ids or `DOCUMENTS_PER_GROUP` documents.
         """
 
         def joined(group: list[tuple]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -62,7 +64,8 @@ class TextEncoder:
         held = []
         for batch in text_batches(batches, min(BATCH_BYTES, tokens_per_group)):
             held.append((batch["doc_id"], *self.encode(batch["text"], end_id)))
-            if sum(len(ids) for _, ids, _ in held) >= tokens_per_group:
+            n_documents, n_tokens, _ = (sum(map(len, parts)) for parts in zip(*held))
+            if n_tokens >= tokens_per_group or n_documents >= DOCUMENTS_PER_GROUP:
                 yield joined(held)
         if held:
             yield joined(held)

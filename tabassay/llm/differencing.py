@@ -1,6 +1,7 @@
 """Packing items into windows of a fixed capacity by multiway differencing (Karmarkar and Karp, 1982)."""
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from heapq import heapify, heappop, heappush
 
@@ -19,7 +20,7 @@ def pack_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
     them exceeds the capacity. Well-filled windows are set aside first, so the extra room goes only where it is needed.
     """
     items, packed = list(range(len(sizes))), []
-    n_windows = math.ceil(sum(sizes) / capacity)
+    n_windows = fewest_windows(sizes, capacity)
     while True:
         windows = largest_differencing(sizes, items, n_windows)
         if all(load <= capacity for load, _ in windows):
@@ -34,6 +35,15 @@ def pack_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
         n_windows += math.ceil(WINDOW_GROWTH * n_windows)
 
 
+def fewest_windows(sizes: Sequence[int], capacity: int) -> int:
+    """A lower bound on the windows: by total size, and by the number of items of which at most k fit in one."""
+    fewest, n_large = math.ceil(sum(sizes) / capacity), 0
+    for per_window, n_items in sorted(Counter(capacity // size for size in sizes).items()):
+        n_large += n_items
+        fewest = max(fewest, math.ceil(n_large / per_window))
+    return fewest
+
+
 def largest_differencing(sizes: Sequence[int], items: Sequence[int], n_windows: int) -> list[Window]:
     """Spread `items`, which index `sizes`, over at most `n_windows` windows of near-equal load, as (load, items).
 

@@ -5,10 +5,10 @@ import pytest
 
 from tabassay.functions.blocks import Blocks
 from tabassay.models import convex, spark_ml
-from tabassay.models.catalog import KERNEL_CLASSIFIERS
+from tabassay.models.catalog import KERNEL_CLASSIFIERS, KERNEL_REGRESSORS
 from tabassay.models.examples import Examples, make_examples
 from tabassay.models.kernels import into_kernel_space, radial
-from tests.helpers import to_pandas, to_spark
+from tests.helpers import r2, to_pandas, to_spark
 
 
 def rings(spark, classify: bool) -> Examples:
@@ -32,6 +32,14 @@ def test_kernel_classifiers_store_no_kernel_values(spark, monkeypatch, name):
     assert (predicted["prediction"] == predicted["label"]).mean() > 0.93
 
 
+@pytest.mark.parametrize("name", KERNEL_REGRESSORS)
+def test_kernel_regressors_store_no_kernel_values(spark, monkeypatch, name):
+    with rings(spark, classify=False) as examples:
+        forbid_further_copies(monkeypatch, examples)
+        predicted = to_pandas(KERNEL_REGRESSORS[name](examples)(examples.frame))
+    assert r2(predicted["label"], predicted["prediction"]) > 0.9
+
+
 def test_logistic_fit_in_kernel_space_equals_that_of_spark_ml(spark):
     with rings(spark, classify=True) as examples:
         _, embedded = into_kernel_space(examples, radial, 8)

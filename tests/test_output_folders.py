@@ -23,6 +23,7 @@ class FolderChosen(Exception):
 @pytest.mark.parametrize("query", [
     benchmarks.auto_run_classification,
     baskets.association_rules_report,
+    benchmarks.auto_run_regression,
 ], ids=lambda query: query.__name__)
 def test_jobs_on_a_cluster_need_no_output_setting(spark, sample_dir, monkeypatch, query):
     def stop(_folder, _spark, root):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tabassay.queries import anomalies, baskets, benchmarks, ingestion
+from tabassay.queries import anomalies, baskets, benchmarks, clustering, ingestion
 from tabassay.session import shared_folder
 from tabassay.sources.outputs import OutputFolder
 
@@ -26,6 +26,7 @@ class FolderChosen(Exception):
     benchmarks.auto_run_regression,
     benchmarks.auto_run_unsupervised,
     ingestion.auto_run_setup,
+    clustering.clustering_benchmark,
 ], ids=lambda query: query.__name__)
 def test_jobs_on_a_cluster_need_no_output_setting(spark, sample_dir, monkeypatch, query):
     def stop(_folder, _spark, root):

@@ -27,6 +27,7 @@ class FolderChosen(Exception):
     benchmarks.auto_run_unsupervised,
     ingestion.auto_run_setup,
     clustering.clustering_benchmark,
+    ingestion.csv_ingest_table,
 ], ids=lambda query: query.__name__)
 def test_jobs_on_a_cluster_need_no_output_setting(spark, sample_dir, monkeypatch, query):
     def stop(_folder, _spark, root):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tabassay.queries import anomalies, baskets, benchmarks, clustering, ingestion
+from tabassay.queries import anomalies, baskets, benchmarks, cleaning, clustering, ingestion
 from tabassay.session import shared_folder
 from tabassay.sources.outputs import OutputFolder
 
@@ -28,6 +28,7 @@ class FolderChosen(Exception):
     ingestion.auto_run_setup,
     clustering.clustering_benchmark,
     ingestion.csv_ingest_table,
+    cleaning.clean_table,
 ], ids=lambda query: query.__name__)
 def test_jobs_on_a_cluster_need_no_output_setting(spark, sample_dir, monkeypatch, query):
     def stop(_folder, _spark, root):

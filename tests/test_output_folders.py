@@ -31,6 +31,7 @@ class FolderChosen(Exception):
     cleaning.clean_table,
     benchmarks.classification_benchmark,
     ingestion.csv_load_report,
+    benchmarks.ensemble_regression_benchmark,
 ], ids=lambda query: query.__name__)
 def test_jobs_on_a_cluster_need_no_output_setting(spark, sample_dir, monkeypatch, query):
     def stop(_folder, _spark, root):

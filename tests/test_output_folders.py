@@ -2,7 +2,7 @@
 
 import pytest
 
-from tabassay.queries import anomalies, baskets, benchmarks, cleaning, clustering, ingestion
+from tabassay.queries import anomalies, baskets, benchmarks, cleaning, clustering, exploration, ingestion
 from tabassay.session import shared_folder
 from tabassay.sources.outputs import OutputFolder
 
@@ -32,6 +32,7 @@ class FolderChosen(Exception):
     benchmarks.classification_benchmark,
     ingestion.csv_load_report,
     benchmarks.ensemble_regression_benchmark,
+    exploration.eda_report,
 ], ids=lambda query: query.__name__)
 def test_jobs_on_a_cluster_need_no_output_setting(spark, sample_dir, monkeypatch, query):
     def stop(_folder, _spark, root):

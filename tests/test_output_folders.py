@@ -34,6 +34,7 @@ class FolderChosen(Exception):
     benchmarks.ensemble_regression_benchmark,
     exploration.eda_report,
     benchmarks.ensemble_classification_benchmark,
+    cleaning.encode_categoricals,
 ], ids=lambda query: query.__name__)
 def test_jobs_on_a_cluster_need_no_output_setting(spark, sample_dir, monkeypatch, query):
     def stop(_folder, _spark, root):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tabassay.queries import anomalies, baskets, benchmarks, cleaning, clustering, exploration, ingestion
+from tabassay.queries import anomalies, baskets, benchmarks, cleaning, clustering, exploration, forecasting, ingestion
 from tabassay.session import shared_folder
 from tabassay.sources.outputs import OutputFolder
 
@@ -35,6 +35,7 @@ class FolderChosen(Exception):
     exploration.eda_report,
     benchmarks.ensemble_classification_benchmark,
     cleaning.encode_categoricals,
+    forecasting.forecast_ahead,
 ], ids=lambda query: query.__name__)
 def test_jobs_on_a_cluster_need_no_output_setting(spark, sample_dir, monkeypatch, query):
     def stop(_folder, _spark, root):

@@ -37,6 +37,7 @@ class FolderChosen(Exception):
     cleaning.encode_categoricals,
     forecasting.forecast_ahead,
     exploration.feature_analysis_report,
+    forecasting.forecast_benchmark,
 ], ids=lambda query: query.__name__)
 def test_jobs_on_a_cluster_need_no_output_setting(spark, sample_dir, monkeypatch, query):
     def stop(_folder, _spark, root):

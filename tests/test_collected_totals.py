@@ -7,11 +7,13 @@ import pytest
 from pyspark import RDD
 
 from tabassay.anomalies.boundary import boundary_distances
+from tabassay.models.adaboost import fit_adaboost_regressor
 from tabassay.models.examples import Examples
 from tests.helpers import to_spark
 
 FITS = {
     "boundary": partial(boundary_distances, n_landmarks=3),
+    "adaboost": partial(fit_adaboost_regressor, n_trees=2),
 }
 
 

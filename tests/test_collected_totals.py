@@ -7,6 +7,7 @@ import pytest
 from pyspark import RDD
 
 from tabassay.anomalies.boundary import boundary_distances
+from tabassay.models import adaboost
 from tabassay.models.adaboost import fit_adaboost_regressor
 from tabassay.models.examples import Examples
 from tests.helpers import to_spark
@@ -30,3 +31,21 @@ def test_executors_merge_the_totals_of_many_tasks(spark, monkeypatch, name):
     with Examples(rows.repartition(12, "row_id"), 600, ["a", "b"]) as examples:
         FITS[name](examples)
     assert set(sizes) == {1}
+
+
+def test_adaboost_hears_from_few_tasks_and_fits_alike_in_many(spark, monkeypatch):
+    values, partition_by, tasks = np.random.default_rng(0).normal(size=(600, 2)), RDD.partitionBy, []
+    rows = to_spark(spark, row_id=np.arange(600), features=values.tolist(), label=values.sum(axis=1))
+
+    def counted(rdd, *arguments):
+        tasks.append(rdd.getNumPartitions())
+        return partition_by(rdd, *arguments)
+
+    monkeypatch.setattr(RDD, "partitionBy", counted)
+    with Examples(rows.repartition(12, "row_id"), 600, ["a", "b"]) as examples:
+        in_few = fit_adaboost_regressor(examples, n_trees=2)
+        assert set(tasks) == {1}
+        monkeypatch.setattr(adaboost, "MOST_BINS_PER_TASK", 240)
+        in_many = fit_adaboost_regressor(examples, n_trees=2)
+    assert set(tasks) == {1, 5}
+    np.testing.assert_equal(in_few, in_many)
